@@ -9,23 +9,32 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_root, duck, rows_equal
-from starmart.plans import warehouse
+from starmart.plans import estimates, feed, quality, warehouse
 from starmart.plans.sql import available, reference_sql
 
-NAMES = [n for n in available() if hasattr(warehouse, n)]
+MODULES = (warehouse, quality, feed, estimates)
+
+
+def query(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise KeyError(name)
+
+
+NAMES = [n for n in available() if any(hasattr(m, n) for m in MODULES)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, name, folder):
     data_dir = str(data_root() / folder)
-    got_df = getattr(warehouse, name)(spark, data_dir)
+    got_df = query(name)(spark, data_dir)
     expected = duck(data_dir).execute(reference_sql(name)).fetchall()
     got = [tuple(r) for r in got_df.collect()]
     ok, why = rows_equal(got, expected)
     assert ok, f"{name} on {folder}: {why}"
 
 
-def test_every_query_module_function_has_sql_or_is_known():
-    missing = [n for n in NAMES if not reference_sql(n).strip()]
-    assert not missing
+def test_every_sql_file_belongs_to_a_query():
+    assert sorted(NAMES) == available()
