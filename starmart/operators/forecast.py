@@ -71,4 +71,4 @@ def forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:
     return out.select(
         "year", "month", cal.month_name("month", from_month_number=True).alias("month_name"),
         "trend_value", factor.alias("seasonal_factor"), (F.col("trend_value") * factor).alias("forecast_value"),
-    )
+    ).orderBy("year", "month")
