@@ -45,7 +45,11 @@ def _in_year(records: DataFrame, year: int) -> Column:
     t = records.schema["tdate"].dataType
     lo = F.lit(f"{year:04d}-01-01 00:00:00").cast(t)
     hi = F.lit(f"{year + 1:04d}-01-01 00:00:00").cast(t)
-    return (F.col("tdate") >= lo) & (F.col("tdate") < hi)
+    cond = (F.col("tdate") >= lo) & (F.col("tdate") < hi)
+    if "year" in records.columns:
+        # A star stored by year: the same filter on the partition column prunes files.
+        cond = cond & (F.col("year") == F.lit(year))
+    return cond
 
 
 def _dated() -> Column:

@@ -63,3 +63,25 @@ FEED_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in FEED_FIELDS])
 
 # Parsed feed records: source columns followed by the 13 typed fields.
 FEED_RECORD_COLUMNS: tuple[str, ...] = ("file_name", "line_no", "received_at") + FLAT_COLUMNS
+
+# Column types of the stored star tables, for reading text exports back.
+STAR_DDL: dict[str, str] = {
+    "Fact": "tid bigint, pid int, cid bigint, ttc int, mcc int, date_key int, tdate timestamp_ntz, amount double",
+    "DimCustomers": "pid int, pname string, age int, gender string",
+    "DimDate": "date_key int, date date, year int, quarter int, month int, month_name string, day int",
+    "DimTransTypes": "ttc int, trans_type string",
+    "DimCards": "cid bigint, cardno string, card_brand string, card_type string",
+    "DimMerchants": "mcc int, merchant_city string",
+}
+
+# Column types of the seven exported reports.
+REPORT_DDL: dict[str, str] = {
+    "TotalByCity": "merchant_city string, TotalTransactionValue double",
+    "TotalByYearGender": "year int, gender string, TotalTransactionValue double",
+    "ByCardBrandType": "card_brand string, card_type string, NumTransactions bigint, TotalTransactionValue double",
+    "Quarterly2019": "quarter int, trans_type string, TotalTransactionValue double",
+    "CubeTransactions": "year int, card_brand string, gender string, NumTransactions bigint",
+    "MonthlyTrends": "year int, month int, month_name string, NumTransactions bigint, "
+                     "TotalTransactionValue double, AvgTransactionValue double",
+    "CustomerValueDecile": "Decile int, NumCustomers bigint, TotalTransactions bigint, TotalTransactionValue double",
+}
