@@ -27,7 +27,7 @@ def assign_tiles(totals: DataFrame, key: str = "pid", tiles: int = 10, **numberi
     """Add ``rank`` (v descending, NULL last, ties by key) and ``Decile``."""
     n = totals.count()
     ranked = number_rows(
-        totals, [desc_nulls_last("v"), asc(key)], "rank", collapse_duplicates=False, **numbering
+        totals, [desc_nulls_last("v"), asc(key)], "rank", collapse_duplicates=False, n_rows=n, **numbering
     )
     return ranked.withColumn("Decile", tile_of_rank(F.col("rank"), F.lit(n), tiles))
 

@@ -49,6 +49,7 @@ def card_dimension(flat: DataFrame, **numbering) -> DataFrame:
     is the same whatever the partitioning.
     """
     triples = flat.select(*CARD_TRIPLE).distinct()
+    numbering.setdefault("n_rows", flat.count())  # the record count bounds the card count
     return number_rows(triples, list(CARD_TRIPLE), "cid", collapse_duplicates=False, **numbering)
 
 
@@ -114,11 +115,32 @@ def key_conflicts(flat: DataFrame, dims: tuple[Dimension, ...] = NATURAL_DIMENSI
     return out
 
 
-def check_conflicts(flat: DataFrame, on_conflict: str = "keep") -> None:
-    """Warn (``keep``) or fail (``error``) when a dimension key has several rows."""
+def conflicting_keys(tables: dict[Dimension, DataFrame]) -> DataFrame:
+    """Keys with two or more rows in built dimension tables: dimension, key_value, versions."""
+    parts = [
+        t.groupBy(d.key).agg(F.count(F.lit(1)).alias("versions")).where("versions > 1").select(
+            F.lit(d.table).alias("dimension"), F.col(d.key).cast("bigint").alias("key_value"),
+            F.col("versions").cast("bigint"),
+        )
+        for d, t in tables.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_conflicts(flat: DataFrame, on_conflict: str = "keep", tables: dict[Dimension, DataFrame] | None = None) -> None:
+    """Warn (``keep``) or fail (``error``) when a dimension key has several rows.
+
+    Pass already built dimension ``tables`` to check them instead of
+    deriving them from ``flat`` again.
+    """
     if on_conflict not in ("keep", "error"):
         raise ValueError("on_conflict must be 'keep' or 'error'")
-    found = key_conflicts(flat).limit(20).collect()
+    if tables is None:
+        tables = {d: natural_dimension(flat, d) for d in NATURAL_DIMENSIONS}
+    found = conflicting_keys(tables).limit(20).collect()
     if not found:
         return
     msg = ", ".join(f"{r.dimension}[{r.key_value}]x{r.versions}" for r in found)

@@ -125,6 +125,7 @@ def number_rows(
     rows_per_bucket: int = 1 << 20,
     max_buckets: int = 4096,
     seed: int = 7,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows start, start+1, ... in ``order``.
 
@@ -133,6 +134,9 @@ def number_rows(
     ``collapse_duplicates=False`` the caller promises that rows are
     distinct on the order (e.g. one row per customer), which skips the
     collapse and expansion steps. The id column is placed first.
+
+    ``n_rows`` may pass a known row count (or an upper bound) of ``df`` to
+    save counting it; it only sizes the buckets.
     """
     keys = _as_keys(order)
     cols = list(df.columns)
@@ -141,7 +145,8 @@ def number_rows(
     enc_names = [f"__k{i}" for i in range(len(enc))]
     enc_cols = [e.alias(n) for e, n in zip(enc, enc_names)]
 
-    n_rows = df.count()
+    if n_rows is None:
+        n_rows = df.count()
     n_buckets = max(1, min(max_buckets, -(-n_rows // rows_per_bucket)))
     chunk = max(1, rows_per_bucket)
 
@@ -150,7 +155,9 @@ def number_rows(
     fraction = min(1.0, _SAMPLES_PER_BUCKET / rows_per_bucket)
     bounds: list[Column] = []
     hot = False
-    if n_rows > 0 and (n_buckets > 1 or collapse_duplicates):
+    # With fewer rows than a chunk no group of copies can need spreading, and
+    # with one bucket there are no boundaries to take: skip the sample.
+    if n_rows > 0 and n_buckets > 1:
         sample_df = df.select(*enc_cols).sample(False, fraction, seed).orderBy(*enc_names)
         enc_types = [f.dataType for f in sample_df.schema.fields]
         sample = [tuple(r) for r in sample_df.collect()]
@@ -178,20 +185,22 @@ def number_rows(
     key = F.struct(*[F.col(n) for n in enc_names])
     keyed = keyed.withColumn(_BUCKET, _bucket_of(key, bounds) if bounds else F.lit(0))
 
-    per_bucket = keyed.groupBy(_BUCKET).agg(F.sum(_COPIES).alias("__n"))
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        _BUCKET, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET)
-    )
-
     within = (
         Window.partitionBy(_BUCKET)
         .orderBy(*[F.col(n).asc_nulls_first() for n in enc_names])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    numbered = keyed.withColumn(_END, F.sum(_COPIES).over(within)).join(
-        F.broadcast(offsets), _BUCKET
-    )
+    numbered = keyed.withColumn(_END, F.sum(_COPIES).over(within))
+    if bounds:
+        # Rows in earlier buckets: a window over at most max_buckets rows.
+        per_bucket = keyed.groupBy(_BUCKET).agg(F.sum(_COPIES).alias("__n"))
+        before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_bucket.select(
+            _BUCKET, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET)
+        )
+        numbered = numbered.join(F.broadcast(offsets), _BUCKET)
+    else:
+        numbered = numbered.withColumn(_OFFSET, F.lit(0).cast("long"))
     first = F.col(_OFFSET) + F.col(_END) - F.col(_COPIES) + F.lit(start)
     numbered = numbered.select(*cols, _COPIES, first.alias(_FIRST))
 

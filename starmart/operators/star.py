@@ -99,6 +99,7 @@ def build_star(flat: DataFrame, on_conflict: str | None = None, null_safe: bool
     """
     if on_conflict is not None:
         check_conflicts(flat, on_conflict)
+    numbering.setdefault("n_rows", flat.count())
     cards = card_dimension(flat, **numbering)
     numbered = number_records(flat, **numbering)
     return Star(

@@ -9,13 +9,16 @@ tables (``<folder>/<Name>``) and nothing else.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.model import CUSTOMERS, MERCHANTS, TRANS_TYPES
 from starmart.operators import star as st
-from starmart.operators.dimensions import date_dimension, natural_dimension
+from starmart.operators.dimensions import card_dimension, check_conflicts, date_dimension, natural_dimension
 from starmart.operators.numbering import asc, number_rows
 from starmart.operators.upsert import max_key
 from starmart.plans import reports as rep
@@ -24,6 +27,18 @@ from starmart.sources import store
 from starmart.sources.delimited import read_delimited, read_flat_delimited, write_delimited
 
 log = logging.getLogger(__name__)
+T = TypeVar("T")
+
+# Independent writes of small tables are submitted together so that their
+# jobs share the cluster instead of queueing one after another.
+MAX_CONCURRENT_WRITES = 8
+
+
+def run_together(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions from driver threads; returns results by name."""
+    with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_WRITES, max(1, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def read_input(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -47,9 +62,34 @@ def _counts(parts: list[tuple[str, DataFrame]], label: str) -> DataFrame:
 def build_and_store(
     spark: SparkSession, flat: DataFrame, folder: str, fmt: str = "parquet", on_conflict: str | None = "keep", **numbering
 ) -> DataFrame:
-    """Split flat records into the star, write its six tables, and count them back."""
-    star = st.build_star(flat, on_conflict=on_conflict, **numbering)
-    store.save_star(star, folder, fmt)
+    """Split flat records into the star, write its six tables, and count them back.
+
+    Dimensions are written first and checked for keys with several
+    attribute rows (``on_conflict``: "keep" warns, "error" stops before the
+    fact is written, None skips the check). The fact then looks its card
+    keys up in the stored card dimension, so fact and dimension keys agree
+    and the card numbering runs once. Every step reads only the columns it
+    needs from the (columnar) input.
+    """
+    numbering.setdefault("n_rows", flat.count())
+    dims = {
+        "DimCustomers": natural_dimension(flat, CUSTOMERS),
+        "DimDate": date_dimension(flat),
+        "DimTransTypes": natural_dimension(flat, TRANS_TYPES),
+        "DimCards": card_dimension(flat, **numbering).select("cid", *CARD_TRIPLE),
+        "DimMerchants": natural_dimension(flat, MERCHANTS),
+    }
+    run_together({name: (lambda n=name, d=df: store.write_table(d, folder, n, fmt)) for name, df in dims.items()})
+    if on_conflict is not None:
+        stored = {
+            CUSTOMERS: store.read_table(spark, folder, "DimCustomers", fmt),
+            TRANS_TYPES: store.read_table(spark, folder, "DimTransTypes", fmt),
+            MERCHANTS: store.read_table(spark, folder, "DimMerchants", fmt),
+        }
+        check_conflicts(flat, on_conflict, stored)
+    cards = store.read_table(spark, folder, "DimCards", fmt)
+    fact = st.build_fact(st.number_records(flat, **numbering), cards).select(*FACT_COLUMNS)
+    store.write_table(fact, folder, "Fact", fmt)
     return store.stored_counts(spark, folder, fmt)
 
 
@@ -61,10 +101,10 @@ def export_reports(
     Returns the written paths and (report_name, row_count) read back.
     """
     reports = rep.standard_reports(view, year, **numbering)
-    paths = {
-        name: write_delimited(df, folder, name, single_file=True, order=rep.report_file_order(name))
+    paths = run_together({
+        name: (lambda n=name, d=df: write_delimited(d, folder, n, single_file=True, order=rep.report_file_order(n)))
         for name, df in reports.items()
-    }
+    })
     back = [(name, read_delimited(spark, paths[name], REPORT_DDL[name])) for name in reports]
     return paths, _counts(back, "report_name")
 
@@ -93,6 +133,11 @@ def full_refresh(
     """
     out = output_folder.rstrip("/")
     flat = read_input(spark, input_path, input_format)
+    if input_format == "csv":
+        # Parse the text once into a columnar staging table; every later
+        # step reads only the columns it needs from there.
+        flat.write.mode("overwrite").parquet(f"{out}/staging/flat")
+        flat = spark.read.parquet(f"{out}/staging/flat")
     log.info("building star from %s", input_path)
     star_counts = build_and_store(spark, flat, f"{out}/schema", star_format, on_conflict, **numbering)
     stored = store.load_star(spark, f"{out}/schema", star_format)
