@@ -106,13 +106,13 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = 64) -> Non
 
 def merge_bucketed(
     spark: SparkSession, path: str, updates: DataFrame, key: str, staging: str, buckets: int = 64
-) -> DataFrame:
+) -> int:
     """Upsert rows by key into a bucketed table, rewriting only touched buckets.
 
     Rows of ``updates`` replace stored rows with the same key; other rows
     of the touched buckets are kept. The new bucket contents are staged
     first (a table cannot be overwritten while it is read), then swapped in
-    with dynamic partition overwrite. Returns the changed rows.
+    with dynamic partition overwrite. Returns the number of changed rows.
     """
     stored = spark.read.parquet(path)
     cols = [c for c in stored.columns if c != "bucket"]
@@ -126,10 +126,14 @@ def merge_bucketed(
     kept = stored.join(touched, "bucket", "left_semi").join(
         changed.select(F.col(key).alias("__k")), F.col(key) == F.col("__k"), "left_anti"
     )
-    new_content = kept.unionByName(changed.select(*cols, "bucket"))
+    new_content = kept.select(*cols, "bucket", F.lit(False).alias("__changed")).unionByName(
+        changed.select(*cols, "bucket", F.lit(True).alias("__changed"))
+    )
     new_content.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    staged = spark.read.parquet(staging)
+    n_changed = staged.where(F.col("__changed")).count()
     (
-        spark.read.parquet(staging).write.mode("overwrite")
+        staged.drop("__changed").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
     )
-    return spark.read.parquet(staging).join(changed.select(F.col(key).alias("__c")), F.col(key) == F.col("__c"), "left_semi")
+    return n_changed
