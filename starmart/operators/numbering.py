@@ -140,15 +140,17 @@ def number_rows(
     """
     keys = _as_keys(order)
     cols = list(df.columns)
-    spark = df.sparkSession
     enc = _encode(df.schema, keys)
     enc_names = [f"__k{i}" for i in range(len(enc))]
     enc_cols = [e.alias(n) for e, n in zip(enc, enc_names)]
 
     if n_rows is None:
         n_rows = df.count()
-    n_buckets = max(1, min(max_buckets, -(-n_rows // rows_per_bucket)))
+    wanted_buckets = max(1, -(-n_rows // rows_per_bucket))
     chunk = max(1, rows_per_bucket)
+    if wanted_buckets > max_buckets:
+        return _number_rows_frozen(df, enc_cols, enc_names, id_col, collapse_duplicates, start, wanted_buckets, chunk)
+    n_buckets = wanted_buckets
 
     # Bounded sample of the encoded key: boundaries and detection of large
     # groups of identical rows. Expected size is _SAMPLES_PER_BUCKET per bucket.
@@ -206,17 +208,60 @@ def number_rows(
 
     if not collapse_duplicates:
         return numbered.select(F.col(_FIRST).alias(id_col), *cols)
+    return _expand(numbered, cols, id_col, chunk, hot)
 
-    # Expand copies: chunks of at most `chunk` ids per generated array.
+
+def _expand(numbered: DataFrame, cols: list[str], id_col: str, chunk: int, spread: bool) -> DataFrame:
+    """One row per copy, ids first..first+copies-1, generated in chunks of at most ``chunk``.
+
+    With ``spread`` the chunk rows are redistributed before expansion, so a
+    very large group of identical rows is generated by many tasks.
+    """
     n_chunks = F.floor((F.col(_COPIES) - 1) / F.lit(chunk)).cast("long")
     chunked = numbered.withColumn(_CHUNK, F.explode(F.sequence(F.lit(0).cast("long"), n_chunks)))
-    if hot:
-        chunked = chunked.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), _FIRST, _CHUNK)
+    if spread:
+        parts = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        chunked = chunked.repartition(parts, _FIRST, _CHUNK)
     lo = F.col(_FIRST) + F.col(_CHUNK) * F.lit(chunk)
     hi = F.least(F.col(_FIRST) + F.col(_COPIES), lo + F.lit(chunk)) - F.lit(1)
     return chunked.select(F.explode(F.sequence(lo, hi)).alias(id_col), *cols)
 
 
+def _number_rows_frozen(
+    df: DataFrame, enc_cols, enc_names, id_col: str, collapse_duplicates: bool, start: int, n_buckets: int, chunk: int
+) -> DataFrame:
+    """Numbering for more rows than literal boundaries can split finely enough.
+
+    Spark's range partitioner (binary search over sampled bounds, any number
+    of partitions) assigns the buckets, and a reliable checkpoint to the
+    shared checkpoint folder freezes that assignment, so the per-bucket
+    counts and the numbering see the same buckets. Groups of copies are
+    always spread before expansion here.
+    """
+    cols = list(df.columns)
+    if collapse_duplicates:
+        base = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
+    else:
+        base = df.withColumn(_COPIES, F.lit(1).cast("long"))
+    keyed = base.select(*cols, _COPIES, *enc_cols)
+    frozen = keyed.repartitionByRange(n_buckets, *[F.col(n).asc_nulls_first() for n in enc_names]).checkpoint(eager=True)
+    frozen = frozen.withColumn(_BUCKET, F.spark_partition_id())
+    per_bucket = frozen.groupBy(_BUCKET).agg(F.sum(_COPIES).alias("__n"))
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(_BUCKET, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))
+    within = (
+        Window.partitionBy(_BUCKET)
+        .orderBy(*[F.col(n).asc_nulls_first() for n in enc_names])
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    numbered = frozen.withColumn(_END, F.sum(_COPIES).over(within)).join(offsets, _BUCKET)
+    first = F.col(_OFFSET) + F.col(_END) - F.col(_COPIES) + F.lit(start)
+    numbered = numbered.select(*cols, _COPIES, first.alias(_FIRST))
+    if not collapse_duplicates:
+        return numbered.select(F.col(_FIRST).alias(id_col), *cols)
+    return _expand(numbered, cols, id_col, chunk, True)
+
+
 def number_within(
     df: DataFrame,
     partition_cols: list[str],

@@ -27,6 +27,15 @@ def test_transaction_ids_do_not_depend_on_partitioning(spark, partitions, rows_p
     assert ids == list(range(1, len(ids) + 1))
 
 
+def test_more_buckets_than_literal_boundaries_use_frozen_ranges(spark):
+    folder = str(data_root() / "odd")
+    flat = read_transactions(spark, folder).repartition(7)
+    got = [tuple(r) for r in number_records(flat, rows_per_bucket=2000, max_buckets=4).collect()]
+    expected = duck(folder).execute(reference_sql("transaction_ids")).fetchall()
+    ok, why = rows_equal(got, expected)
+    assert ok, why
+
+
 def test_large_group_of_identical_rows_is_numbered_densely(spark):
     # Made-up rows: one row repeated 3000 times among 1000 distinct rows.
     rows = [(1, "a")] * 3000 + [(i, f"r{i}") for i in range(2, 1002)]
