@@ -22,7 +22,7 @@ SPLIT_OUTSIDE_QUOTES = r'\|(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 INT_PATTERN = r"^-?[0-9]+$"
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
 
 
 def strip_line_break(line: Column) -> Column:
@@ -31,8 +31,13 @@ def strip_line_break(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Raw fields of a line (quotes still present), trailing empty fields kept."""
-    return F.split(line, SPLIT_OUTSIDE_QUOTES, -1)
+    """Raw fields of a line (quotes still present), trailing empty fields kept.
+
+    Lines without a quote take the plain split; only quoted lines pay for
+    the quote-aware pattern.
+    """
+    quoted = F.instr(line, '"') > 0
+    return F.when(quoted, F.split(line, SPLIT_OUTSIDE_QUOTES, -1)).otherwise(F.split(line, r"\|", -1))
 
 
 def field(fields: Column, position: int) -> Column:
@@ -50,15 +55,12 @@ def parse_amount(text: Column) -> Column:
 
 
 def parse_time(text: Column) -> Column:
-    """Wall-clock timestamp of ``yyyy-MM-dd HH:mm:ss``; NULL when not a real instant."""
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIME_PATTERN, i).try_cast("int")
+    """Wall-clock timestamp of ``yyyy-MM-dd HH:mm:ss``; NULL when not a real instant.
 
-    return F.when(
-        text.rlike(TIME_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    The pattern fixes the layout; the cast then rejects impossible dates
+    and hours, without any time zone.
+    """
+    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def is_bad(text: Column, parsed: Column) -> Column:
