@@ -5,8 +5,9 @@ task, and ``monotonically_increasing_id()`` is neither dense nor stable
 across partitionings. This module numbers rows 1..N in a stated order with
 a plan that stays parallel:
 
-1. Identical rows are collapsed into one row with a ``copies`` count
-   (map-side combine, so a hot group of copies costs one row per task).
+1. When the sample shows a group of identical rows large enough to
+   unbalance a bucket, identical rows are collapsed into one row with a
+   ``copies`` count (map-side combine, so the group costs one row per task).
 2. Range boundaries on the encoded sort key are taken from a bounded
    sample and fixed as literals, so the bucket of a row is a pure function
    of the row: recomputing any stage gives the same buckets.
@@ -179,7 +180,11 @@ def number_rows(
             for row in picked
         ]
 
-    if collapse_duplicates:
+    # Collapsing identical rows only pays when a group of copies is large
+    # enough to unbalance a bucket; otherwise rows are numbered as they are
+    # (identical rows are interchangeable, so their order does not matter).
+    collapse = collapse_duplicates and hot
+    if collapse:
         base = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
     else:
         base = df.withColumn(_COPIES, F.lit(1).cast("long"))
@@ -206,9 +211,9 @@ def number_rows(
     first = F.col(_OFFSET) + F.col(_END) - F.col(_COPIES) + F.lit(start)
     numbered = numbered.select(*cols, _COPIES, first.alias(_FIRST))
 
-    if not collapse_duplicates:
+    if not collapse:
         return numbered.select(F.col(_FIRST).alias(id_col), *cols)
-    return _expand(numbered, cols, id_col, chunk, hot)
+    return _expand(numbered, cols, id_col, chunk, True)
 
 
 def _expand(numbered: DataFrame, cols: list[str], id_col: str, chunk: int, spread: bool) -> DataFrame:
