@@ -96,3 +96,25 @@ def shared_cards(flat: DataFrame) -> DataFrame:
     return out.where(F.col("customers") >= 2).select(
         "cardno", F.col("customers").cast("bigint"), F.col("records").cast("bigint"), F.col("main_pid").cast("int")
     )
+
+
+def registry_coverage(flat: DataFrame, registry: DataFrame) -> DataFrame:
+    """Reconcile card numbers of the records with a card registry.
+
+    One row per status: ``matched`` (in both), ``missing_from_registry``
+    (used in records, not registered) and ``never_used`` (registered, no
+    record), with the number of distinct cards and of records. NULL card
+    numbers are left out.
+    """
+    used = flat.where(F.col("cardno").isNotNull()).groupBy("cardno").agg(F.count(F.lit(1)).alias("__n"))
+    known = registry.where(F.col("cardno").isNotNull()).select(F.col("cardno").alias("__r")).distinct()
+    j = used.join(known, F.col("cardno") == F.col("__r"), "full_outer")
+    status = (
+        F.when(F.col("cardno").isNull(), "never_used")
+        .when(F.col("__r").isNull(), "missing_from_registry")
+        .otherwise("matched")
+    )
+    return j.groupBy(status.alias("status")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("cards"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("records"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import quality as q
-from starmart.sources.tables import read_codes, read_transactions
+from starmart.sources.tables import read_codes, read_registry, read_transactions
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +26,7 @@ def trans_type_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cards_with_several_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.shared_cards(read_transactions(spark, data_dir))
+
+
+def card_registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return q.registry_coverage(read_transactions(spark, data_dir), read_registry(spark, data_dir))

@@ -296,3 +296,19 @@ def report_file_order(name: str) -> list[Column]:
         "MonthlyTrends": [a("year"), a("month")],
         "CustomerValueDecile": [a("Decile")],
     }[name]
+
+
+def merchant_value_deciles(view: StarView, **numbering) -> DataFrame:
+    """Merchants ranked by yearly value into ten groups (1 earns most), per year.
+
+    Merchants are the merchant keys of dated records (NULL one merchant);
+    ranking is by value descending, NULL last, ties by key.
+    """
+    dated = view.records.where(_dated()).withColumn("year", cal.year("tdate"))
+    totals = conc.entity_totals(dated, "mcc", ["year"])
+    tiled = conc.assign_tiles_within(totals, ["year"], "mcc", 10, **numbering)
+    out = conc.tile_summary(tiled, ["year"])
+    return out.select(
+        "year", "Decile", F.col("NumCustomers").cast("bigint").alias("NumMerchants"), "TotalTransactions",
+        money.as_double("__value").alias("TotalTransactionValue"),
+    )

@@ -174,3 +174,7 @@ def monthly_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_merchants_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.top_merchants_per_year(_view(spark, data_dir))
+
+
+def merchant_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.merchant_value_deciles(_view(spark, data_dir))
