@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from starmart.operators import star as st
 from starmart.operators.summary import StarView
+from starmart.operators.upsert import append_new_cards, latest_customers, max_key, merge_bucketed, write_bucketed
 from starmart.plans import jobs
 from starmart.plans import reports as rep
 from starmart.schema import REPORT_DDL, STAR_DDL
 from starmart.session import fresh_dir
 from starmart.sources import store
-from starmart.operators.upsert import append_new_cards, latest_customers, max_key, merge_bucketed, write_bucketed
 from starmart.sources.delimited import read_delimited, write_delimited
 from starmart.sources.feed import redelivery_dedup
 from starmart.sources.tables import TRANSACTIONS, read_feed, read_registry, read_transactions, table_path
@@ -36,7 +36,8 @@ def csv_roundtrip_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact written as pipe-delimited text by many tasks and read back."""
     folder = fresh_dir(spark, "fact-text")
     fact = st.build_star(read_transactions(spark, data_dir)).fact
-    path = write_delimited(fact, folder, "Fact")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = write_delimited(fact, folder, "Fact", partitions=parts)
     return read_delimited(spark, path, STAR_DDL["Fact"])
 
 

@@ -59,12 +59,14 @@ def write_delimited(
     name: str,
     single_file: bool = False,
     order: list[Column] | None = None,
+    partitions: int | None = None,
 ) -> str:
     """Write ``df`` to ``<folder>/<name>.csv``, replacing what was there.
 
     ``single_file`` writes one part file (for small results such as
     reports), sorted by ``order`` when given; otherwise every task writes
-    its own part. Returns the written folder path.
+    its own part, and ``partitions`` spreads the rows over that many
+    writers first. Returns the written folder path.
     """
     path = f"{folder.rstrip('/')}/{name}.csv"
     out = df
@@ -72,6 +74,8 @@ def write_delimited(
         out = out.repartition(1)
         if order:
             out = out.sortWithinPartitions(*order)
+    elif partitions:
+        out = out.repartition(partitions)
     (
         out.write.mode("overwrite")
         .options(**_TEXT_OPTIONS)
