@@ -23,7 +23,7 @@ from starmart.functions import calendar as cal
 from starmart.functions import money
 from starmart.sources.feed import ingest
 from starmart.streaming.feed_stream import FileLedger, _run
-from starmart.streaming.state import read_deltas, write_delta
+from starmart.streaming.state import committed, read_deltas, write_delta
 
 SUMS = "__n bigint, __s decimal(38,4), __nn bigint"
 
@@ -36,6 +36,13 @@ def _partials(records: DataFrame, by: list) -> DataFrame:
     )
 
 
+def _sums(spark: SparkSession, state_path: str, ddl: str) -> DataFrame:
+    """Partial sums of the batches that finished (their ledger delta landed)."""
+    state = state_path.rstrip("/")
+    deltas = read_deltas(spark, f"{state}/sums", ddl)
+    return committed(deltas, read_deltas(spark, f"{state}/files", FileLedger.DDL))
+
+
 def _totals(deltas: DataFrame, keys: list[str]) -> DataFrame:
     return deltas.groupBy(*keys).agg(
         F.sum("__n").alias("__n"), money.resum("__s").alias("__s"), F.sum("__nn").alias("__nn")
@@ -59,7 +66,7 @@ def start_city_totals(
 
 
 def city_totals(spark: SparkSession, state_path: str) -> DataFrame:
-    d = read_deltas(spark, f"{state_path.rstrip('/')}/sums", f"merchant_city string, {SUMS}")
+    d = _sums(spark, state_path, f"merchant_city string, {SUMS}")
     t = _totals(d, ["merchant_city"])
     return t.select("merchant_city", F.col("__n").cast("bigint").alias("records"), money.rounded("__s").alias("total_value"))
 
@@ -83,7 +90,7 @@ def start_monthly_trends(
 
 
 def monthly_trends(spark: SparkSession, state_path: str) -> DataFrame:
-    d = read_deltas(spark, f"{state_path.rstrip('/')}/sums", f"year int, month int, {SUMS}")
+    d = _sums(spark, state_path, f"year int, month int, {SUMS}")
     t = _totals(d, ["year", "month"])
     return t.select(
         "year", "month", cal.month_name("month", from_month_number=True).alias("month_name"),
@@ -130,7 +137,7 @@ def start_daily_city_totals(
 
 
 def daily_city_totals(spark: SparkSession, state_path: str) -> DataFrame:
-    d = read_deltas(spark, f"{state_path.rstrip('/')}/sums", f"day date, merchant_city string, {SUMS}")
+    d = _sums(spark, state_path, f"day date, merchant_city string, {SUMS}")
     t = _totals(d, ["day", "merchant_city"])
     return t.select(
         "day", "merchant_city", F.col("__n").cast("bigint").alias("records"), money.rounded("__s").alias("total_value")

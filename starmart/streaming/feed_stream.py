@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.schema import FEED_RECORD_COLUMNS, FEED_SCHEMA
 from starmart.sources.feed import parse_lines
-from starmart.streaming.state import BATCH, read_deltas, write_delta
+from starmart.streaming.state import BATCH, committed, read_deltas, write_delta
 
 RECORD_DDL = (
     "file_name string, line_no int, received_at timestamp_ntz, pid int, pname string, age int, "
@@ -115,10 +115,16 @@ def start_ingest(
     return _run(lines, handle, checkpoint, available_now, processing_time)
 
 
-def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    """The typed table written by the ingest."""
-    return read_deltas(spark, table_path, RECORD_DDL).drop(BATCH)
+def _finished(spark: SparkSession, deltas: DataFrame, ledger_path: str | None) -> DataFrame:
+    if ledger_path is None:
+        return deltas
+    return committed(deltas, read_deltas(spark, ledger_path, FileLedger.DDL))
 
 
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return read_deltas(spark, quarantine_path, QUARANTINE_DDL).drop(BATCH)
+def read_ingested(spark: SparkSession, table_path: str, ledger_path: str | None = None) -> DataFrame:
+    """The typed table written by the ingest; with the ledger, finished batches only."""
+    return _finished(spark, read_deltas(spark, table_path, RECORD_DDL), ledger_path).drop(BATCH)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str, ledger_path: str | None = None) -> DataFrame:
+    return _finished(spark, read_deltas(spark, quarantine_path, QUARANTINE_DDL), ledger_path).drop(BATCH)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.operators.numbering import number_rows
 from starmart.sources.feed import ingest
 from starmart.streaming.feed_stream import FileLedger, _run
-from starmart.streaming.state import BATCH, read_deltas, write_delta
+from starmart.streaming.state import BATCH, committed, read_deltas, write_delta
 
 CARD_DDL = "cid bigint, cardno string, card_brand string, card_type string"
 
@@ -58,5 +58,7 @@ def start_registry_stream(
 def registry_after_stream(spark: SparkSession, registry_path: str, state_path: str) -> DataFrame:
     """The registry with the stream's additions; ``is_new`` marks added cards."""
     base = spark.read.parquet(registry_path).select("cid", "cardno", "card_brand", "card_type")
-    added = read_deltas(spark, f"{state_path.rstrip('/')}/cards", CARD_DDL).drop(BATCH)
+    state = state_path.rstrip("/")
+    deltas = read_deltas(spark, f"{state}/cards", CARD_DDL)
+    added = committed(deltas, read_deltas(spark, f"{state}/files", FileLedger.DDL)).drop(BATCH)
     return base.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))

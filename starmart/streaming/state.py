@@ -2,10 +2,11 @@
 
 Each micro-batch writes what it adds (records, file names seen, partial
 sums, new cards) into its own ``batch=<id>`` folder of a delta table, with
-overwrite. Structured Streaming replays a failed batch with the same id
-and the same input, so a replay rewrites that folder with the same rows:
-every batch lands exactly once. Later batches and readers see the table
-as the union of its batch folders, optionally only those before a batch.
+overwrite, and writes its file ledger last, which marks the batch done.
+Structured Streaming replays a failed batch with the same id and the same
+input, so a replay rewrites those folders with the same rows: every batch
+lands exactly once. Later batches see the union of earlier batch folders;
+readers see the batches whose ledger landed.
 """
 
 from __future__ import annotations
@@ -31,3 +32,13 @@ def read_deltas(spark: SparkSession, path: str, schema: str, before: int | None
     if before is not None:
         df = df.where(F.col(BATCH) < F.lit(int(before)))
     return df
+
+
+def committed(deltas: DataFrame, marker: DataFrame) -> DataFrame:
+    """Rows of batches whose last write (the ``marker`` delta) has landed.
+
+    A batch that stopped part-way has written some deltas but not its
+    marker; its rows stay invisible until the replay finishes the batch.
+    """
+    done = marker.select(F.col(BATCH).alias("__done")).distinct()
+    return deltas.join(done, F.col(BATCH) == F.col("__done"), "left_semi")
