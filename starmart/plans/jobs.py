@@ -9,12 +9,14 @@ tables (``<folder>/<Name>``) and nothing else.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from starmart.model import CUSTOMERS, MERCHANTS, TRANS_TYPES
 from starmart.operators import star as st
@@ -146,9 +148,6 @@ def full_refresh(
     return star_counts.unionByName(report_counts.withColumnRenamed("report_name", "table_name"))
 
 
-LOADED_LINES = "LoadedLines"
-
-
 def _anti_all(new: DataFrame, old: DataFrame) -> DataFrame:
     """Rows of ``new`` with no equal row in ``old`` (NULLs equal)."""
     o = old.select(*[F.col(c).alias(f"__o_{c}") for c in new.columns])
@@ -164,20 +163,23 @@ def incremental_load(spark: SparkSession, star_folder: str, records: DataFrame,
 
     ``records`` are parsed feed records (file_name, line_no, received_at and
     the 13 flat columns), one row per file line. Lines already loaded (kept
-    in the ``LoadedLines`` table beside the star) are skipped, so loading
+    in the ``LoadedLines`` ledger beside the star) are skipped, so loading
     the same files again adds nothing. New records get tids after the
     largest existing tid in (received_at, file_name, line_no) order; new
     card triples get cids after the largest existing cid in triple order.
-    Dimensions gain only their new distinct rows. Every table only gets
-    files appended; existing rows are untouched. Returns the row count of
-    each star table after the load.
+    Dimensions gain only their new distinct rows. Tables only get files
+    appended, all tagged with this attempt's load id; the ledger rows are
+    written last and make the load visible, so a load that stops part-way
+    is invisible and a retry numbers the same records the same way.
+    Returns the row count of each star table after the load.
     """
     folder = star_folder.rstrip("/")
     star = store.load_star(spark, folder, "parquet")
-    loaded_path = f"{folder}/{LOADED_LINES}"
+    attempt = f"load-{uuid.uuid4().hex}"
+    loaded_path = f"{folder}/{store.LOADED_LINES}"
     try:
-        loaded = spark.read.parquet(loaded_path)
-    except Exception:
+        loaded = spark.read.parquet(loaded_path).select("file_name", "line_no")
+    except AnalysisException:
         loaded = spark.createDataFrame([], "file_name string, line_no int")
     fresh = records.join(loaded, ["file_name", "line_no"], "left_anti")
 
@@ -194,9 +196,12 @@ def incremental_load(spark: SparkSession, star_folder: str, records: DataFrame,
         new_triples, list(CARD_TRIPLE), "cid", collapse_duplicates=False,
         start=max_key(star.cards, "cid") + 1, **numbering,
     ).select("cid", *CARD_TRIPLE)
-    store.write_table(new_cards, folder, "DimCards", "parquet", mode="append")
+    cards_path = store.table_location(folder, "DimCards", "parquet")
+    new_cards.withColumn(store.LOAD_ID, F.lit(attempt)).write.mode("append").parquet(cards_path)
 
-    cards = store.read_table(spark, folder, "DimCards", "parquet")
+    cards = star.cards.unionByName(
+        spark.read.parquet(cards_path).where(F.col(store.LOAD_ID) == attempt).select("cid", *CARD_TRIPLE)
+    )
     fact_new = st.build_fact(flat_new, cards).select(*FACT_COLUMNS)
     dims_new = {
         "DimCustomers": _anti_all(natural_dimension(flat_new, CUSTOMERS), star.customers),
@@ -205,7 +210,7 @@ def incremental_load(spark: SparkSession, star_folder: str, records: DataFrame,
         "DimDate": _anti_all(date_dimension(flat_new), star.dates),
     }
     for name, df in dims_new.items():
-        store.write_table(df, folder, name, "parquet", mode="append")
-    store.write_table(fact_new, folder, "Fact", "parquet", mode="append")
-    fresh.select("file_name", "line_no").write.mode("append").parquet(loaded_path)
+        store.write_table(df, folder, name, "parquet", mode="append", load_id=attempt)
+    store.write_table(fact_new, folder, "Fact", "parquet", mode="append", load_id=attempt)
+    fresh.select("file_name", "line_no", F.lit(attempt).alias(store.LOAD_ID)).write.mode("append").parquet(loaded_path)
     return store.stored_counts(spark, folder, "parquet", STAR_TABLES)

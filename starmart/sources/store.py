@@ -5,6 +5,10 @@ Two layouts:
 * ``parquet`` (for reporting at scale): columnar files; the fact is
   partitioned by the year of its time (a NULL year is its own partition),
   so a year filter reads only that part, and dimensions are unpartitioned.
+  Every row carries the ``load_id`` that wrote it: ``base`` for a full
+  build, or the attempt id of an incremental load. Readers see the base
+  rows and the rows of loads recorded in the ``LoadedLines`` ledger, which
+  a load writes last, so a load that stopped part-way stays invisible.
 * ``csv``: pipe-delimited text with a header, one folder per table named
   ``<Name>.csv``, as the warehouse has always exported it.
 
@@ -15,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from starmart.functions import calendar as cal
 from starmart.functions import money
@@ -23,6 +28,9 @@ from starmart.schema import FACT_COLUMNS, STAR_DDL, STAR_TABLES
 from starmart.sources.delimited import read_delimited, write_delimited
 
 FACT_PARTITION = "year"
+LOAD_ID = "load_id"
+BASE_LOAD = "base"
+LOADED_LINES = "LoadedLines"
 
 
 def table_location(folder: str, name: str, fmt: str) -> str:
@@ -31,7 +39,13 @@ def table_location(folder: str, name: str, fmt: str) -> str:
 
 
 def write_table(
-    df: DataFrame, folder: str, name: str, fmt: str = "parquet", partition_fact: bool = True, mode: str = "overwrite"
+    df: DataFrame,
+    folder: str,
+    name: str,
+    fmt: str = "parquet",
+    partition_fact: bool = True,
+    mode: str = "overwrite",
+    load_id: str = BASE_LOAD,
 ) -> str:
     """Write one star table (replace it, or ``mode="append"`` to add files); returns its location."""
     if fmt == "csv":
@@ -39,9 +53,9 @@ def write_table(
     if fmt != "parquet":
         raise ValueError("fmt must be parquet or csv")
     path = table_location(folder, name, fmt)
-    writer = df
+    writer = df.withColumn(LOAD_ID, F.lit(load_id))
     if name == "Fact" and partition_fact:
-        writer = df.withColumn(FACT_PARTITION, cal.year("tdate"))
+        writer = writer.withColumn(FACT_PARTITION, cal.year("tdate"))
         writer.write.mode(mode).partitionBy(FACT_PARTITION).parquet(path)
     else:
         writer.write.mode(mode).parquet(path)
@@ -59,12 +73,23 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     if fmt == "csv":
         return read_delimited(spark, path, STAR_DDL[name])
     df = spark.read.parquet(path)
+    if LOAD_ID in df.columns:
+        df = df.where(F.col(LOAD_ID).isin(committed_loads(spark, folder)))
     cols = list(STAR_TABLES[name])
     if name == "Fact" and FACT_PARTITION in df.columns:
         return df.select(*cols, F.col(FACT_PARTITION).cast("int").alias(FACT_PARTITION))
     return df.select(*cols)
 
 
+def committed_loads(spark: SparkSession, folder: str) -> list[str]:
+    """The base build and every incremental load recorded in the ledger."""
+    try:
+        ledger = spark.read.parquet(f"{folder.rstrip('/')}/{LOADED_LINES}")
+    except AnalysisException:
+        return [BASE_LOAD]
+    return [BASE_LOAD] + [r[0] for r in ledger.select(LOAD_ID).distinct().collect()]
+
+
 def load_star(spark: SparkSession, folder: str, fmt: str = "parquet") -> Star:
     """A stored star. The Parquet fact keeps its ``year`` partition column."""
     t = {name: read_table(spark, folder, name, fmt) for name in STAR_TABLES}

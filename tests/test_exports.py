@@ -199,3 +199,34 @@ def test_incremental_load_keeps_keys_and_is_idempotent(spark, odd, scratch_dir):
     assert len(cids) == len(set(cids))
     again = {r.table_name: r.row_count for r in jobs.incremental_load(spark, folder, records).collect()}
     assert again == counts
+
+
+def test_incremental_load_that_stops_before_its_ledger_is_invisible(spark, odd, scratch_dir, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    folder = f"{scratch_dir}/incremental-crash"
+    jobs.build_and_store(spark, read_transactions(spark, odd), folder, on_conflict=None)
+    before = {r.table_name: r.row_count for r in store.stored_counts(spark, folder).collect()}
+    records = redelivery_dedup(read_feed(spark, odd))
+    real = DataFrameWriter.parquet
+
+    def crash_on_ledger(self, path, *args, **kwargs):
+        if path.endswith(store.LOADED_LINES):
+            raise RuntimeError("made-up crash before the ledger write")
+        return real(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", crash_on_ledger)
+    with pytest.raises(RuntimeError):
+        jobs.incremental_load(spark, folder, records)
+    monkeypatch.setattr(DataFrameWriter, "parquet", real)
+    assert {r.table_name: r.row_count for r in store.stored_counts(spark, folder).collect()} == before
+
+    after = {r.table_name: r.row_count for r in jobs.incremental_load(spark, folder, records).collect()}
+    clean = f"{scratch_dir}/incremental-clean"
+    jobs.build_and_store(spark, read_transactions(spark, odd), clean, on_conflict=None)
+    expected = {r.table_name: r.row_count for r in jobs.incremental_load(spark, clean, records).collect()}
+    assert after == expected
+    got = collect(store.read_table(spark, folder, "Fact"))
+    want = collect(store.read_table(spark, clean, "Fact"))
+    ok, why = rows_equal(got, want)
+    assert ok, why
