@@ -53,26 +53,27 @@ def approximate_tiles(totals: DataFrame, value: str = "v", tiles: int = 10, accu
 
 
 def _misra_gries(column: str, k: int):
-    """Per-partition Misra-Gries summary with at most k counters in memory.
+    """Per-partition Misra-Gries summary with at most k counters kept between batches.
 
-    Emits (key, count) for surviving counters and one row with a NULL key
-    carrying the partition's row total.
+    Each Arrow batch is counted with ``value_counts`` and added to the
+    counters; when more than k remain, the (k+1)-th largest count is
+    subtracted from all and non-positive counters are dropped. Emits (key,
+    count) for surviving counters and one row with a NULL key carrying the
+    partition's row total.
     """
 
     def summarise(batches):
-        counters: dict = {}
+        counters = pd.Series(dtype="int64")
         total = 0
         for pdf in batches:
-            keys = pdf[column]
-            total += len(keys)
-            for key, c in keys.value_counts().items():
-                counters[key] = counters.get(key, 0) + int(c)
+            total += len(pdf)
+            counters = counters.add(pdf[column].value_counts(), fill_value=0).astype("int64")
             if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: c - cut for key, c in counters.items() if c > cut}
-        keys = list(counters.keys()) + [None]
-        counts = list(counters.values()) + [total]
-        yield pd.DataFrame({"key": pd.array(keys, dtype="Int64"), "count": pd.array(counts, dtype="int64")})
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        keys = pd.array(list(counters.index) + [None], dtype="Int64")
+        counts = pd.array(list(counters.values) + [total], dtype="int64")
+        yield pd.DataFrame({"key": keys, "count": counts})
 
     return summarise
 

@@ -110,3 +110,15 @@ def test_forecast_query_shape(spark, folder):
     assert len(out) == 12
     assert [(r.year, r.month) for r in out] == sorted((r.year, r.month) for r in out)
     assert all(r.forecast_value > 0 for r in out)
+
+
+def test_misra_gries_keeps_its_error_bound_when_counters_overflow(spark):
+    from starmart.operators.approx import heavy_hitters
+
+    # Made-up keys: key 1 holds 30 %, key 2 holds 20 %, 300 light keys share the rest.
+    keys = [1] * 3000 + [2] * 2000 + [100 + i % 300 for i in range(5000)]
+    df = spark.createDataFrame([(k,) for k in keys], "key int").repartition(4)
+    n, k = len(keys), 10
+    got = {r.key: r.est_records for r in heavy_hitters(df, "key", support=0.15, k=k).collect()}
+    assert set(got) == {1, 2}
+    assert abs(got[1] - 3000) <= n / (k + 1) and abs(got[2] - 2000) <= n / (k + 1)
