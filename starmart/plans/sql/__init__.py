@@ -21,5 +21,5 @@ def available() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL text of one query."""
+    """The SQL text of one query."""
     return (_HERE / f"{name}.sql").read_text()

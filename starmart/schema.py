@@ -1,7 +1,7 @@
 """Column lists and types of the warehouse's tables.
 
 The flat record layout is fixed: 13 nullable columns bound by position.
-The star keeps the reference layout of one fact and five dimensions; the
+The star has one fact and five dimensions; the
 card surrogate key is a 64-bit integer so that it cannot overflow.
 """
 
