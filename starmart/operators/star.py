@@ -21,6 +21,7 @@ from starmart.operators.dimensions import (
     natural_dimension,
 )
 from starmart.operators.numbering import number_rows
+from starmart.operators.skew import _is_hot, frequent_keys_by_column_set, salted_join
 from starmart.schema import CARD_TRIPLE, FACT_COLUMNS, FLAT_COLUMNS, TID_ORDER
 
 
@@ -45,26 +46,44 @@ def card_match(left: DataFrame, cards: DataFrame, null_safe: bool = False):
     return [left[c] == cards[c] for c in CARD_TRIPLE]
 
 
-def build_fact(numbered: DataFrame, cards: DataFrame, null_safe: bool = False) -> DataFrame:
+def build_fact(
+    numbered: DataFrame, cards: DataFrame, null_safe: bool = False, hot_triples: list[tuple] | None = None
+) -> DataFrame:
     """Fact rows from numbered records and the card dimension.
 
-    A left join keeps every record; a hot card is split by adaptive skew
-    join handling rather than landing in one task.
+    A left join keeps every record. With ``hot_triples`` (card triples that
+    hold a large share of the records, see :func:`hot_keys`) those cards are
+    spread over many tasks by a salted join instead of one.
     """
     c = cards.select("cid", *CARD_TRIPLE)
-    joined = numbered.join(c, card_match(numbered, c, null_safe), "left")
+    if hot_triples is None:
+        joined = numbered.join(c, card_match(numbered, c, null_safe), "left")
+        cid = c["cid"]
+    else:
+        joined = salted_join(numbered, c, list(CARD_TRIPLE), "left", "tid", hot_triples, null_safe=null_safe)
+        cid = F.col("cid")
     return joined.select(
-        numbered["tid"],
-        numbered["pid"],
-        c["cid"],
-        numbered["ttc"],
-        numbered["mcc"],
-        cal.date_key(numbered["tdate"]).alias("date_key"),
-        numbered["tdate"],
-        numbered["amount"],
+        F.col("tid"),
+        F.col("pid"),
+        cid,
+        F.col("ttc"),
+        F.col("mcc"),
+        cal.date_key(F.col("tdate")).alias("date_key"),
+        F.col("tdate"),
+        F.col("amount"),
     )
 
 
+def hot_keys(flat: DataFrame, n_rows: int | None = None, share: float | None = None) -> dict[str, list[tuple]]:
+    """Join keys of the records that hold more rows than one task should, by key name.
+
+    Taken from one bounded sample; used to salt record-level joins. Small
+    inputs have none and take no sample.
+    """
+    triple, pid, mcc = frequent_keys_by_column_set(flat, [list(CARD_TRIPLE), ["pid"], ["mcc"]], share, n_rows=n_rows)
+    return {"triple": triple, "pid": pid, "mcc": mcc}
+
+
 @dataclass
 class Star:
     """The six star tables as DataFrames."""
@@ -75,6 +94,7 @@ class Star:
     trans_types: DataFrame
     cards: DataFrame
     merchants: DataFrame
+    hot: dict[str, list[tuple]] | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         """Tables by their written names, in writing order."""
@@ -100,10 +120,12 @@ def build_star(flat: DataFrame, on_conflict: str | None = None, null_safe: bool
     if on_conflict is not None:
         check_conflicts(flat, on_conflict)
     numbering.setdefault("n_rows", flat.count())
+    hot = hot_keys(flat, numbering["n_rows"])
     cards = card_dimension(flat, **numbering)
     numbered = number_records(flat, **numbering)
     return Star(
-        fact=build_fact(numbered, cards, null_safe).select(*FACT_COLUMNS),
+        hot=hot,
+        fact=build_fact(numbered, cards, null_safe, hot["triple"]).select(*FACT_COLUMNS),
         customers=natural_dimension(flat, CUSTOMERS),
         dates=date_dimension(flat),
         trans_types=natural_dimension(flat, TRANS_TYPES),
@@ -117,24 +139,25 @@ def join_back(star: Star) -> DataFrame:
 
     NULL keys match nothing and give NULL attributes; a key with k rows
     repeats the fact row k times. On conflict-free, NULL-free input this
-    returns the flat records plus tid.
+    returns the flat records plus tid. Keys found hot when the star was
+    built are spread by salted joins.
     """
-    f = star.fact.alias("f")
-    cu = star.customers.alias("cu")
-    ca = star.cards.alias("ca")
-    tt = star.trans_types.alias("tt")
-    me = star.merchants.alias("me")
-    c = F.col
-    j = (
-        f.join(cu, c("f.pid") == c("cu.pid"), "left")
-        .join(ca, c("f.cid") == c("ca.cid"), "left")
-        .join(tt, c("f.ttc") == c("tt.ttc"), "left")
-        .join(me, c("f.mcc") == c("me.mcc"), "left")
-    )
+    hot = star.hot or {}
+    f = star.fact.select(*FACT_COLUMNS)
+    cu = star.customers.select("pid", "pname", "age", "gender")
+    ca = star.cards.select("cid", *CARD_TRIPLE)
+    tt = star.trans_types.select("ttc", "trans_type")
+    me = star.merchants.select("mcc", "merchant_city")
+    hot_cids = []
+    if hot.get("triple"):
+        hot_cids = [(r.cid,) for r in ca.where(_is_hot(ca, list(CARD_TRIPLE), hot["triple"])).select("cid").collect()]
+    j = salted_join(f, cu, ["pid"], "left", "tid", hot.get("pid", []))
+    j = salted_join(j, ca, ["cid"], "left", "tid", hot_cids)
+    j = salted_join(j, F.broadcast(tt), ["ttc"], "left", "tid", [])
+    j = salted_join(j, me, ["mcc"], "left", "tid", hot.get("mcc", []))
     return j.select(
-        c("f.tid"), c("f.pid"), c("cu.pname"), c("cu.age"), c("cu.gender"),
-        c("ca.cardno"), c("ca.card_brand"), c("ca.card_type"),
-        c("f.tdate"), c("f.amount"), c("f.ttc"), c("tt.trans_type"), c("f.mcc"), c("me.merchant_city"),
+        "tid", "pid", "pname", "age", "gender", "cardno", "card_brand", "card_type",
+        "tdate", "amount", "ttc", "trans_type", "mcc", "merchant_city",
     )
 
 

@@ -90,7 +90,8 @@ def build_and_store(
         }
         check_conflicts(flat, on_conflict, stored)
     cards = store.read_table(spark, folder, "DimCards", fmt)
-    fact = st.build_fact(st.number_records(flat, **numbering), cards).select(*FACT_COLUMNS)
+    hot = st.hot_keys(flat, numbering["n_rows"])["triple"]
+    fact = st.build_fact(st.number_records(flat, **numbering), cards, hot_triples=hot).select(*FACT_COLUMNS)
     store.write_table(fact, folder, "Fact", fmt)
     return store.stored_counts(spark, folder, fmt)
 
