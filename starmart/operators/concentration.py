@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import money
-from starmart.operators.numbering import asc, desc_nulls_last, number_rows, number_within, tile_of_rank
+from starmart.operators.numbering import (
+    MAX_BROADCAST_GROUPS,
+    asc,
+    desc_nulls_last,
+    group_count,
+    number_rows,
+    number_within,
+    tile_of_rank,
+)
 
 
 def entity_totals(records: DataFrame, key: str = "pid", extra_keys: list[str] | None = None) -> DataFrame:
@@ -33,13 +41,22 @@ def assign_tiles(totals: DataFrame, key: str = "pid", tiles: int = 10, **numberi
 
 
 def assign_tiles_within(totals: DataFrame, group: list[str], key: str = "pid", tiles: int = 10, **numbering) -> DataFrame:
-    """Tiles computed separately within each group (e.g. per year)."""
+    """Tiles computed separately within each group (e.g. per year).
+
+    Group sizes are a small table (one row per group), broadcast to the
+    ranked rows when it is small enough, so a big group is not gathered in
+    one task.
+    """
+    n_groups = group_count(totals, group)
     ranked = number_within(
-        totals, group, [desc_nulls_last("v"), asc(key)], "rank", collapse_duplicates=False, **numbering
+        totals, group, [desc_nulls_last("v"), asc(key)], "rank",
+        n_groups=n_groups, collapse_duplicates=False, **numbering,
     )
     sizes = totals.groupBy(*group).agg(F.count(F.lit(1)).alias("__size")).select(
         *[F.col(g).alias(f"__s_{g}") for g in group], "__size"
     )
+    if n_groups <= MAX_BROADCAST_GROUPS:
+        sizes = F.broadcast(sizes)
     joined = ranked.join(sizes, [F.col(g).eqNullSafe(F.col(f"__s_{g}")) for g in group]).drop(
         *[f"__s_{g}" for g in group]
     )

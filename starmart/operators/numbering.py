@@ -267,23 +267,40 @@ def _number_rows_frozen(
     return _expand(numbered, cols, id_col, chunk, True)
 
 
+# Group tables up to this many rows are broadcast to the rows they label.
+MAX_BROADCAST_GROUPS = 100_000
+
+
+def group_count(df: DataFrame, partition_cols: list[str]) -> int:
+    """Number of distinct groups (a cheap aggregate with map-side combine)."""
+    return df.select(*partition_cols).distinct().count()
+
+
 def number_within(
     df: DataFrame,
     partition_cols: list[str],
     order,
     id_col: str = "rank",
+    n_groups: int | None = None,
     **kwargs,
 ) -> DataFrame:
     """Number rows 1..n within each group of ``partition_cols``.
 
     A global numbering over (group, order) followed by subtracting the
     first id of each group, so a large group is still split over buckets.
+    The per-group table is broadcast when it has at most
+    ``MAX_BROADCAST_GROUPS`` rows (counted unless ``n_groups`` is given), so
+    rows of a big group are not shuffled into one task to get it.
     """
     keys = [asc(c) for c in partition_cols] + _as_keys(order)
     g = number_rows(df, keys, "__gid", **kwargs)
     firsts = g.groupBy(*partition_cols).agg(F.min("__gid").alias("__gfirst")).select(
         *[F.col(c).alias(f"__p_{c}") for c in partition_cols], "__gfirst"
     )
+    if n_groups is None:
+        n_groups = group_count(df, partition_cols)
+    if n_groups <= MAX_BROADCAST_GROUPS:
+        firsts = F.broadcast(firsts)
     joined = g.join(firsts, [F.col(c).eqNullSafe(F.col(f"__p_{c}")) for c in partition_cols])
     return joined.select(
         (F.col("__gid") - F.col("__gfirst") + F.lit(1)).alias(id_col),
