@@ -23,7 +23,7 @@ from starmart.functions import calendar as cal
 from starmart.functions import money
 from starmart.sources.feed import ingest
 from starmart.streaming.feed_stream import FileLedger, _run
-from starmart.streaming.state import committed, read_deltas, write_delta
+from starmart.streaming.state import committed, maybe_snapshot, read_deltas, write_delta
 
 SUMS = "__n bigint, __s decimal(38,4), __nn bigint"
 
@@ -129,6 +129,7 @@ def start_daily_city_totals(
             F.count(F.when(~on_time, 1)).cast("bigint").alias("dropped"),
         )
         write_delta(progress, f"{state}/progress", batch_id)
+        maybe_snapshot(spark, f"{state}/progress", progress_ddl, batch_id)
         ledger.record(kept, batch_id)
         recs.unpersist()
         kept.unpersist()

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.schema import FEED_RECORD_COLUMNS, FEED_SCHEMA
 from starmart.sources.feed import parse_lines
-from starmart.streaming.state import BATCH, committed, read_deltas, write_delta
+from starmart.streaming.state import BATCH, committed, maybe_snapshot, read_deltas, write_delta
 
 RECORD_DDL = (
     "file_name string, line_no int, received_at timestamp_ntz, pid int, pname string, age int, "
@@ -66,6 +66,7 @@ class FileLedger:
 
     def record(self, kept: DataFrame, batch_id: int) -> None:
         write_delta(kept.select("file_name", "received_at").distinct(), self.path, batch_id)
+        maybe_snapshot(kept.sparkSession, self.path, self.DDL, batch_id)
 
 
 def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:

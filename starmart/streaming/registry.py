@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.operators.numbering import number_rows
 from starmart.sources.feed import ingest
 from starmart.streaming.feed_stream import FileLedger, _run
-from starmart.streaming.state import BATCH, committed, read_deltas, write_delta
+from starmart.streaming.state import BATCH, committed, maybe_snapshot, read_deltas, write_delta
 
 CARD_DDL = "cid bigint, cardno string, card_brand string, card_type string"
 
@@ -49,6 +49,7 @@ def start_registry_stream(
         )
         numbered = number_rows(fresh, ["cardno"], "cid", collapse_duplicates=False, start=int(largest) + 1)
         write_delta(numbered.select("cid", "cardno", "card_brand", "card_type"), f"{state}/cards", batch_id)
+        maybe_snapshot(spark, f"{state}/cards", CARD_DDL, batch_id)
         ledger.record(kept, batch_id)
         kept.unpersist()
 

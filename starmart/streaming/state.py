@@ -23,15 +23,61 @@ def write_delta(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={int(batch_id)}")
 
 
-def read_deltas(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """All batches' rows (with their ``batch`` column), or only batches before ``before``."""
+# Every this many batches a stream state table gets a snapshot of all rows
+# so far, so a batch reads one snapshot plus the deltas after it.
+SNAPSHOT_EVERY = 32
+UPTO = "upto"
+
+
+def _snapshot_path(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def read_deltas(
+    spark: SparkSession, path: str, schema: str, before: int | None = None, snapshots_below: int | None = None
+) -> DataFrame:
+    """All batches' rows (with their ``batch`` column), or only batches before ``before``.
+
+    With ``before``, rows up to the latest snapshot at or below it (and
+    below ``snapshots_below``, if given) come from that snapshot, and only
+    later batch folders are read.
+    """
     try:
         df = spark.read.schema(f"{schema}, {BATCH} long").parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], f"{schema}, {BATCH} long")
-    if before is not None:
-        df = df.where(F.col(BATCH) < F.lit(int(before)))
-    return df
+    if before is None:
+        return df
+    df = df.where(F.col(BATCH) < F.lit(int(before)))
+    limit = before if snapshots_below is None else min(before, snapshots_below - 1)
+    upto = _latest_snapshot(spark, path, limit)
+    if upto is None:
+        return df
+    snap = spark.read.schema(f"{schema}, {BATCH} long, {UPTO} long").parquet(_snapshot_path(path))
+    snap = snap.where(F.col(UPTO) == F.lit(upto)).drop(UPTO)
+    return snap.unionByName(df.where(F.col(BATCH) >= F.lit(upto)))
+
+
+def _latest_snapshot(spark: SparkSession, path: str, before: int) -> int | None:
+    try:
+        snaps = spark.read.parquet(_snapshot_path(path)).select(UPTO).distinct()
+    except AnalysisException:
+        return None
+    v = snaps.where(F.col(UPTO) <= F.lit(int(before))).agg(F.max(UPTO)).first()[0]
+    return int(v) if v is not None else None
+
+
+def maybe_snapshot(spark: SparkSession, path: str, schema: str, batch_id: int, every: int = SNAPSHOT_EVERY) -> None:
+    """After batch ``batch_id``, on every ``every``-th batch, snapshot all rows so far.
+
+    The snapshot holds the rows of batches up to and including this one and
+    is written with overwrite, so a replayed batch rewrites the same one.
+    """
+    upto = int(batch_id) + 1
+    if upto % every:
+        return
+    rows = read_deltas(spark, path, schema, before=upto, snapshots_below=upto)
+    rows.write.mode("overwrite").parquet(f"{_snapshot_path(path)}/{UPTO}={upto}")
 
 
 def committed(deltas: DataFrame, marker: DataFrame) -> DataFrame:
