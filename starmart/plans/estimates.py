@@ -33,6 +33,7 @@ def approx_distinct_customers_by_city(spark: SparkSession, data_dir: str) -> Dat
 
 
 def approx_amount_quantiles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amounts per month."""
     r = read_transactions(spark, data_dir).where(F.col("tdate").isNotNull() & F.col("amount").isNotNull())
     q = approx.quantiles(
         r, [cal.year("tdate").alias("year"), cal.month("tdate").alias("month")], "amount", [0.5, 0.9, 0.99]
@@ -52,6 +53,7 @@ def approx_customer_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly count and value estimated from a 10 % Bernoulli sample."""
     r = read_transactions(spark, data_dir).where(F.col("tdate").isNotNull())
     return approx.sampled_sums(
         r, [cal.year("tdate").alias("year"), cal.month("tdate").alias("month")], fraction=0.1, seed=42
@@ -59,6 +61,7 @@ def sampled_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant keys with the most records, from mergeable Misra-Gries summaries."""
     hh = approx.heavy_hitters(read_transactions(spark, data_dir), "mcc", support=0.015, k=1000)
     return hh.select(F.col("key").cast("int").alias("mcc"), "est_records")
 

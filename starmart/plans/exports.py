@@ -42,6 +42,7 @@ def csv_roundtrip_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six star tables written as pipe-delimited text by name; rows read back."""
     star = st.build_star(read_transactions(spark, data_dir))
     return jobs.export_warehouse(spark, star, fresh_dir(spark, "warehouse-export"))
 
@@ -54,6 +55,7 @@ def parquet_star_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star built and stored as Parquet; rows each table holds when read back."""
     return jobs.build_and_store(spark, read_transactions(spark, data_dir), fresh_dir(spark, "star"), "parquet")
 
 
@@ -67,6 +69,7 @@ def report_suite_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full-refresh job over the records; rows of every written table."""
     return jobs.full_refresh(spark, table_path(data_dir, TRANSACTIONS), fresh_dir(spark, "refresh"))
 
 

@@ -20,12 +20,15 @@ def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header status and data line count of every delivered file copy."""
     return fd.header_check(read_feed(spark, data_dir))
 
 
 def feed_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of each delivered file once: earliest copy, resent copies dropped."""
     return fd.redelivery_dedup(read_feed(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file day: records, records dated before that day, and the largest lag."""
     return fd.late_arrivals(fd.redelivery_dedup(read_feed(spark, data_dir)))

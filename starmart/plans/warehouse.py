@@ -25,6 +25,7 @@ def _view(spark: SparkSession, data_dir: str) -> StarView:
 # Dimensional model -----------------------------------------------------------
 
 def transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with a dense tid 1..N in time order (ties by the other columns)."""
     return st.number_records(read_transactions(spark, data_dir))
 
 
@@ -35,146 +36,182 @@ def dimension_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customer attribute rows (pid, pname, age, gender)."""
     return dims.natural_dimension(read_transactions(spark, data_dir), CUSTOMERS)
 
 
 def dim_trans_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct transaction-type code and label pairs."""
     return dims.natural_dimension(read_transactions(spark, data_dir), TRANS_TYPES)
 
 
 def dim_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct merchant key and city pairs."""
     return dims.natural_dimension(read_transactions(spark, data_dir), MERCHANTS)
 
 
 def dim_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct card triples with a dense surrogate key cid in triple order."""
     return dims.card_dimension(read_transactions(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per observed calendar date with key, year, quarter, month, name and day."""
     return dims.date_dimension(read_transactions(spark, data_dir))
 
 
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction fact: tid, customer, card, type and merchant keys, date key, time, amount."""
     return st.build_star(read_transactions(spark, data_dir)).fact
 
 
 def fact_null_safe_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """tid and card key when NULL card attributes match NULL."""
     return st.build_star(read_transactions(spark, data_dir), null_safe=True).fact.select("tid", "cid")
 
 
 def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact joined back to every dimension row with an equal key (fan-out kept)."""
     return st.join_back(st.build_star(read_transactions(spark, data_dir)))
 
 
 def dimension_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each of the five dimensions."""
     return st.dimension_counts(st.build_star(read_transactions(spark, data_dir)))
 
 
 def dim_customers_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer key with the attributes of its latest record."""
     return dims.latest_by_key(read_transactions(spark, data_dir), "pid", CUSTOMERS.attributes)
 
 
 def dim_merchants_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per merchant key with the city of its latest record."""
     return dims.latest_by_key(read_transactions(spark, data_dir), "mcc", MERCHANTS.attributes)
 
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension keys with two or more attribute rows, and the records they multiply."""
     return dims.key_conflicts(read_transactions(spark, data_dir))
 
 
 # Reports ---------------------------------------------------------------------
 
 def total_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total value per merchant city."""
     return rep.total_by_city(_view(spark, data_dir))
 
 
 def total_by_year_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total value per year and customer gender."""
     return rep.total_by_year_gender(_view(spark, data_dir))
 
 
 def total_by_card_brand_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and value per card brand and card type."""
     return rep.total_by_card_brand_type(_view(spark, data_dir))
 
 
 def quarterly_by_trans_type(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
+    """Value per quarter and transaction type for one year (2019 by default)."""
     return rep.quarterly_by_trans_type(_view(spark, data_dir), year)
 
 
 def transaction_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts for all eight groupings of year, card brand and gender."""
     return rep.transaction_cube(_view(spark, data_dir))
 
 
 def transaction_cube_grouping_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction cube with a grouping marker."""
     return rep.transaction_cube(_view(spark, data_dir), with_grouping_id=True)
 
 
 def value_cube_year_brand_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and value for all groupings of year, card brand and gender, with a marker."""
     return rep.value_cube_year_brand_gender(_view(spark, data_dir))
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, total and mean value per calendar month."""
     return rep.monthly_trends(_view(spark, data_dir))
 
 
 def monthly_trends_by_card_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, total and mean value per month and card brand."""
     return rep.monthly_trends_by_card_brand(_view(spark, data_dir))
 
 
 def total_by_city_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total value per merchant city and year."""
     return rep.total_by_city_year(_view(spark, data_dir))
 
 
 def rollup_year_quarter_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and value at grand-total, year, quarter and month levels."""
     return rep.rollup_year_quarter_month(_view(spark, data_dir))
 
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and value per customer key, from the records alone."""
     return rep.customer_totals(_view(spark, data_dir))
 
 
 def customer_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers ranked by spend into ten near-equal groups, totalled per group."""
     return rep.customer_value_deciles(_view(spark, data_dir))
 
 
 def customer_value_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spend decile's share of all value."""
     return rep.customer_value_share(_view(spark, data_dir))
 
 
 def customer_decile_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: count, value and spend decile."""
     return rep.customer_decile_membership(_view(spark, data_dir))
 
 
 def customer_value_deciles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend deciles computed within each year."""
     return rep.customer_value_deciles_by_year(_view(spark, data_dir))
 
 
 def city_value_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant city's share of the value of all cities."""
     return rep.city_value_share(_view(spark, data_dir))
 
 
 def year_over_year_city_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and year: value, previous year's value and growth."""
     return rep.year_over_year_city_growth(_view(spark, data_dir))
 
 
 def card_type_share_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within each card brand, each card type's share of transactions."""
     return rep.card_type_share_by_brand(_view(spark, data_dir))
 
 
 def refunds_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refund count and value per month against gross positive value."""
     return rep.refunds_by_month(_view(spark, data_dir))
 
 
 def trans_type_mix_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value per quarter spread over the listed transaction types."""
     return rep.trans_type_mix_by_quarter(_view(spark, data_dir), read_codes(spark, data_dir))
 
 
 def monthly_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal index per calendar month over complete years."""
     return rep.monthly_seasonal_index(_view(spark, data_dir))
 
 
 def top_merchants_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten merchants with the highest value in each year."""
     return rep.top_merchants_per_year(_view(spark, data_dir))
 
 
 def merchant_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants ranked by yearly value into ten groups per year."""
     return rep.merchant_value_deciles(_view(spark, data_dir))
