@@ -11,6 +11,8 @@ readers see the batches whose ledger landed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -59,12 +61,14 @@ def read_deltas(
 
 
 def _latest_snapshot(spark: SparkSession, path: str, before: int) -> int | None:
+    """Latest snapshot at or below ``before``, from the file listing (no Spark job)."""
     try:
-        snaps = spark.read.parquet(_snapshot_path(path)).select(UPTO).distinct()
+        files = spark.read.parquet(_snapshot_path(path)).inputFiles()
     except AnalysisException:
         return None
-    v = snaps.where(F.col(UPTO) <= F.lit(int(before))).agg(F.max(UPTO)).first()[0]
-    return int(v) if v is not None else None
+    found = [int(m.group(1)) for f in files if (m := re.search(rf"/{UPTO}=(\d+)/", f))]
+    eligible = [u for u in found if u <= int(before)]
+    return max(eligible) if eligible else None
 
 
 def maybe_snapshot(spark: SparkSession, path: str, schema: str, batch_id: int, every: int = SNAPSHOT_EVERY) -> None:
