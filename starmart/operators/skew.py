@@ -77,7 +77,7 @@ def frequent_keys_by_column_set(
 _INLINE_HOT = 16
 
 
-def _is_hot(df: DataFrame, keys: list[str], hot: list[tuple]) -> Column:
+def is_hot(df: DataFrame, keys: list[str], hot: list[tuple]) -> Column:
     cond = F.lit(False)
     for values in hot:
         match = F.lit(True)
@@ -90,7 +90,7 @@ def _is_hot(df: DataFrame, keys: list[str], hot: list[tuple]) -> Column:
 def _with_hot_flag(df: DataFrame, keys: list[str], hot: list[tuple], flag: str) -> DataFrame:
     """``df`` with a boolean column marking rows whose key is hot."""
     if len(hot) <= _INLINE_HOT:
-        return df.withColumn(flag, _is_hot(df, keys, hot))
+        return df.withColumn(flag, is_hot(df, keys, hot))
     schema = ", ".join(f"__h_{k} {df.schema[k].dataType.simpleString()}" for k in keys)
     table = df.sparkSession.createDataFrame(hot, schema).withColumn(flag, F.lit(True))
     cond = None

@@ -21,7 +21,7 @@ from starmart.operators.dimensions import (
     natural_dimension,
 )
 from starmart.operators.numbering import number_rows
-from starmart.operators.skew import _is_hot, frequent_keys_by_column_set, salted_join
+from starmart.operators.skew import is_hot, frequent_keys_by_column_set, salted_join
 from starmart.schema import CARD_TRIPLE, FACT_COLUMNS, FLAT_COLUMNS, TID_ORDER
 
 
@@ -150,7 +150,7 @@ def join_back(star: Star) -> DataFrame:
     me = star.merchants.select("mcc", "merchant_city")
     hot_cids = []
     if hot.get("triple"):
-        hot_cids = [(r.cid,) for r in ca.where(_is_hot(ca, list(CARD_TRIPLE), hot["triple"])).select("cid").collect()]
+        hot_cids = [(r.cid,) for r in ca.where(is_hot(ca, list(CARD_TRIPLE), hot["triple"])).select("cid").collect()]
     j = salted_join(f, cu, ["pid"], "left", "tid", hot.get("pid", []))
     j = salted_join(j, ca, ["cid"], "left", "tid", hot_cids)
     j = salted_join(j, F.broadcast(tt), ["ttc"], "left", "tid", [])
