@@ -90,7 +90,8 @@ def _encode(schema: T.StructType, keys: list[SortKey]) -> list[Column]:
     return out
 
 
-def _literal(value, dtype: T.DataType) -> Column:
+def typed_literal(value, dtype: T.DataType) -> Column:
+    """A literal of exactly ``dtype`` for a value collected from a column of that type."""
     if value is None:
         return F.lit(None).cast(dtype)
     if isinstance(dtype, T.TimestampNTZType):
@@ -176,7 +177,7 @@ def number_rows(
             if not picked or cand != picked[-1]:
                 picked.append(cand)
         bounds = [
-            F.struct(*[_literal(v, t).alias(n) for v, t, n in zip(row, enc_types, enc_names)])
+            F.struct(*[typed_literal(v, t).alias(n) for v, t, n in zip(row, enc_types, enc_names)])
             for row in picked
         ]
 

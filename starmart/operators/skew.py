@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.numbering import _literal
+from starmart.operators.numbering import typed_literal
 
 _SALT = "__salt"
 
@@ -82,7 +82,7 @@ def is_hot(df: DataFrame, keys: list[str], hot: list[tuple]) -> Column:
     for values in hot:
         match = F.lit(True)
         for k, v in zip(keys, values):
-            match = match & F.col(k).eqNullSafe(_literal(v, df.schema[k].dataType))
+            match = match & F.col(k).eqNullSafe(typed_literal(v, df.schema[k].dataType))
         cond = cond | match
     return cond
 

@@ -21,7 +21,7 @@ from starmart.operators.dimensions import (
     natural_dimension,
 )
 from starmart.operators.numbering import number_rows
-from starmart.operators.skew import is_hot, frequent_keys_by_column_set, salted_join
+from starmart.operators.skew import frequent_keys_by_column_set, is_hot, salted_join
 from starmart.schema import CARD_TRIPLE, FACT_COLUMNS, FLAT_COLUMNS, TID_ORDER
 
 
