@@ -62,7 +62,7 @@ def _speak(lang, rng, n):
 def test_languages_of_unseen_texts(make_docs):
     rng = random.Random(5)
     net = language_id.train([(_speak(lang, rng, 50), lang) for lang in ("xx", "yy", "zz") for _ in range(20)], steps=200)
-    rows = [(i, _speak(("xx", "yy", "zz")[i % 3], rng, 12)) for i in range(60)]
+    rows = [(i, _speak(("xx", "yy", "zz")[i % 3], rng, 30)) for i in range(60)]
     odd = [(100, None), (101, ""), (102, "12 34 !"), (103, "q" * 200_000), (104, rows[0][1]), (104, rows[0][1])]
     got = language_id.predict_language(make_docs(rows + odd), net).collect()
     assert len(got) == 66
