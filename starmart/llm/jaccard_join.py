@@ -131,10 +131,13 @@ def follow_leaders(sketch: np.ndarray, similar: float) -> tuple[np.ndarray, np.n
 
 
 def _link_bucket(similar: float):
+    """One link for each text that is joined to others of its bucket, however many those are."""
+
     def run(bucket: pa.Table) -> pa.Table:
         keys = bucket["text_key"].to_numpy()
-        member, leader = follow_leaders(_matrix(bucket["sketch"]), similar)
-        return pa.table({"u": keys[member], "v": keys[leader]})
+        root = _local_roots(len(keys), *follow_leaders(_matrix(bucket["sketch"]), similar))
+        joined = np.flatnonzero(root != np.arange(len(keys)))
+        return pa.table({"u": keys[joined], "v": keys[root[joined]]})
 
     return run
 
