@@ -25,73 +25,61 @@ ALL_WORDS = np.uint64(0)
 SCORES = "doc_id long, n_words long, log_score double, mean_log_score double, backed_off double"
 
 
-def _grams(words: Words, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each n up to order: the n-grams' keys and the index of their last words."""
-    out = [(mix(words.hashes, 1), np.arange(len(words.hashes)))]
-    for n in range(2, order + 1):
-        keys, start = windows(words, n)
-        out.append((keys, start + n - 1))
-    return out
+def _grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams' keys and the index of their last words. Keys have 56 bits, which move more cheaply."""
+    keys, start = windows(words, n) if n > 1 else (mix(words.hashes, 1), np.arange(len(words.hashes)))
+    return keys & np.uint64(0xFFFFFFFFFFFFFF00), start + n - 1
 
 
-def _collect(group: int, texts: pa.Table, order: int, parts: int) -> pa.Table:
-    found = []
-    for piece in tallies.slices(texts):
-        words = hash_words(piece["text"])
-        found.append(np.concatenate([k for k, _ in _grams(words, order)] + [np.full(len(words.hashes), ALL_WORDS)]))
-    return tallies.send(group, *distinct(np.concatenate(found)), parts)
+def _tally(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of all n-grams and their counts, with that of all words."""
+    every = [_grams(words, n)[0] for n in range(1, order + 1)]
+    return distinct(np.concatenate([*every, np.full(len(words.hashes), ALL_WORDS)]))
 
 
 def _elsewhere(keys: np.ndarray, doc: np.ndarray, table: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """How often each n-gram occurs in other documents than its own."""
-    at = np.searchsorted(table, keys)
-    code = doc * np.int64(len(table)) + at
-    order = np.argsort(code)
-    ranked = code[order]
-    edge = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1]))) if len(code) else np.zeros(0, np.int64)
-    size = np.diff(np.append(edge, len(code)))
-    own = np.empty(len(code), dtype=np.int64)
-    own[order] = np.repeat(size, size)
-    return total[at] - own
-
-
-def _score(piece: pa.Table, table: np.ndarray, total: np.ndarray, order: int, backoff: float) -> pa.Table:
-    words = hash_words(piece["text"])
-    n = len(words.hashes)
-    n_words = np.diff(words.first)
-    doc = np.repeat(np.arange(piece.num_rows), n_words)
-    others = (int(total[0]) if n else 0) - n_words
-    grams = _grams(words, order)
-    counts = []
-    for keys, last in grams:
-        c = np.zeros(n, dtype=np.int64)
-        c[last] = _elsewhere(keys, doc[last], table, total)
-        counts.append(c)
-    unigrams = np.maximum(others, 1)[doc]
-    share = np.maximum(counts[0], backoff) / unigrams
-    log_score, settled = np.log(share), np.zeros(n, dtype=bool)
-    penalty = np.zeros(n)
-    for k in range(order - 1, 0, -1):
-        known = ~settled & (counts[k] > 0)
-        at = np.flatnonzero(known)
-        log_score[at] = penalty[at] + np.log(counts[k][at] / counts[k - 1][at - 1])
-        settled |= known
-        possible = np.zeros(n, dtype=bool)
-        possible[grams[k][1]] = True
-        penalty[possible & ~settled] += np.log(backoff)
-    log_score[~settled] += penalty[~settled]
+    """How often each n-gram occurs in other documents than its own. doc rises along the keys."""
+    order = np.argsort(keys, kind="stable")
+    keys, doc = keys[order], doc[order]
+    edge = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1]))))[: len(keys)]
+    own = np.diff(np.append(edge, len(keys)))
+    out = np.empty(len(keys), dtype=np.int64)
+    out[order] = np.repeat(total[np.searchsorted(table, keys[edge])] - own, own)
+    return out
+
+
+def _score(texts: pa.Table, words: Words, table: np.ndarray, total: np.ndarray, order: int, backoff: float) -> pa.Table:
+    n, n_words = len(words.hashes), np.diff(words.first)
+    doc = np.repeat(np.arange(len(n_words), dtype=np.int32), n_words)
+    log_score, penalty, settled = np.zeros(n), np.zeros(n, dtype=np.int8), np.zeros(n, dtype=bool)
+    longer = None
+    for k in range(order, 0, -1):
+        keys, last = _grams(words, k)
+        count = np.zeros(n, dtype=np.int64)
+        count[last] = _elsewhere(keys, doc[last], table, total)
+        if longer is not None:
+            at = np.flatnonzero(~settled & (longer > 0))
+            log_score[at] = np.log(longer[at] / count[at - 1]) + penalty[at] * np.log(backoff)
+            settled[at] = True
+            possible = np.zeros(n, dtype=bool)
+            possible[before] = True
+            penalty[possible & ~settled] += 1
+        longer, before = count, last
+    rest = np.flatnonzero(~settled)
+    others = np.maximum((int(total[0]) if n else 0) - n_words, 1)
+    log_score[rest] = np.log(np.maximum(longer[rest], backoff) / others[doc[rest]]) + penalty[rest] * np.log(backoff)
     full = n_words > 0
-    sums, backed = np.zeros(piece.num_rows), np.zeros(piece.num_rows)
+    sums, backed = np.zeros(len(n_words)), np.zeros(len(n_words))
     if n:
         sums[full] = np.add.reduceat(log_score, words.first[:-1][full])
-        backed[full] = np.add.reduceat((penalty < 0).astype(float), words.first[:-1][full])
-    mean = np.divide(sums, n_words, out=np.zeros(piece.num_rows), where=full)
+        backed[full] = np.add.reduceat((penalty > 0).astype(float), words.first[:-1][full])
+    per_word = np.maximum(n_words, 1)
     return pa.table({
-        "doc_id": piece["doc_id"].cast(pa.int64()),
+        "doc_id": texts["doc_id"].cast(pa.int64()),
         "n_words": n_words,
         "log_score": sums,
-        "mean_log_score": pa.array(mean, mask=~full),
-        "backed_off": pa.array(np.divide(backed, n_words, out=backed, where=full), mask=~full),
+        "mean_log_score": pa.array(sums / per_word, mask=~full),
+        "backed_off": pa.array(backed / per_word, mask=~full),
     })
 
 
@@ -107,14 +95,12 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
     groups = dealt.groupBy("grp")
 
     def collect(key: tuple, texts: pa.Table) -> pa.Table:
-        return _collect(key[0].as_py(), texts, order, parts)
+        return tallies.send(key[0].as_py(), *_tally(hash_words(texts["text"]), order), parts)
 
     def score(texts: pa.Table, back: pa.Table) -> pa.Table:
-        words = [hash_words(piece["text"]) for piece in tallies.slices(texts)]
-        found = [k for w in words for k in [*(g for g, _ in _grams(w, order)), np.full(min(len(w.hashes), 1), ALL_WORDS)]]
-        table, _ = distinct(np.concatenate(found)) if found else (np.zeros(0, dtype=np.uint64), None)
-        total = tallies.joined_counts(back, table, parts)
-        return pa.concat_tables([_score(p, table, total, order, backoff) for p in tallies.slices(texts)])
+        words = hash_words(texts["text"])
+        table, _ = _tally(words, order)
+        return _score(texts, words, table, tallies.joined_counts(back, table, parts), order, backoff)
 
     counts = tallies.totals(groups.applyInArrow(collect, tallies.SENT)).groupBy("grp")
     return groups.cogroup(counts).applyInArrow(score, SCORES)
