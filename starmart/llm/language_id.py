@@ -123,7 +123,7 @@ def spell(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Bytes from each start to its end, at most PIECE, padded with 256 before the longest one's length."""
     width = int(min(PIECE, (ends - starts).max(initial=1)))
     at = starts[:, None] + np.arange(width)
-    return np.where(at < ends[:, None], raw[np.minimum(at, len(raw) - 1)], 256).astype(np.int64)
+    return np.where(at < ends[:, None], raw[np.minimum(at, len(raw) - 1)].astype(np.int16), 256)
 
 
 def word_ends(raw: np.ndarray, at: np.ndarray, words: Words) -> np.ndarray:
