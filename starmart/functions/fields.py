@@ -17,17 +17,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A | that is followed by an even number of quotes is outside any quoted span.
-SPLIT_OUTSIDE_QUOTES = r'\|(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# One field after its |, read from the left: a quote opens a span that runs to the next quote or the end.
+FIELD_AFTER_BAR = r'\|((?:[^|"]++|"[^"]*+(?:"|\z))*+)'
 
-INT_PATTERN = r"^-?[0-9]+$"
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+INT_PATTERN = r"^-?[0-9]+\z"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def strip_line_break(line: Column) -> Column:
     """The line without a trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:
@@ -37,7 +37,7 @@ def split_fields(line: Column) -> Column:
     the quote-aware pattern.
     """
     quoted = F.instr(line, '"') > 0
-    return F.when(quoted, F.split(line, SPLIT_OUTSIDE_QUOTES, -1)).otherwise(F.split(line, r"\|", -1))
+    return F.when(quoted, F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(FIELD_AFTER_BAR), F.lit(1))).otherwise(F.split(line, r"\|", -1))
 
 
 def field(fields: Column, position: int) -> Column:

@@ -4,8 +4,8 @@ Amounts are stored as doubles, but summing doubles gives low digits that
 depend on row order, so totals would change with partitioning. Every sum
 here casts the amount to a four-place decimal first, sums exactly, rounds
 (half away from zero) only where a report asks, and returns a double last.
-NaN, infinity and amounts of 10^14 or more do not fit the decimal and
-count as missing.
+Amounts below 10^24 are summed exactly. NaN, infinity and anything larger
+cannot be summed, so they stop the query instead of vanishing from a total.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-AMOUNT_DECIMAL = T.DecimalType(18, 4)
+AMOUNT_DECIMAL = T.DecimalType(28, 4)
 # Wide enough for sums of sums and for fan-out weights.
 TOTAL_DECIMAL = T.DecimalType(38, 4)
 
@@ -24,8 +24,10 @@ def _col(c: str | Column) -> Column:
 
 
 def exact(amount: str | Column) -> Column:
-    """The amount as a four-place decimal (NULL if it does not fit)."""
-    return _col(amount).try_cast(AMOUNT_DECIMAL)
+    """The amount as a four-place decimal; fails on an amount that no decimal can hold."""
+    value = _col(amount)
+    unfit = F.raise_error(F.concat(F.lit("an amount cannot be summed: "), value.cast("string")))
+    return F.coalesce(value.try_cast(AMOUNT_DECIMAL), F.when(value.isNotNull(), unfit.cast(AMOUNT_DECIMAL)))
 
 
 def exact_sum(amount: str | Column) -> Column:

@@ -37,8 +37,10 @@ def project_declared(df: DataFrame, declared: tuple[str, ...] | list[str], key:
     return df.select(*[c for c in declared if c in present])
 
 
-def natural_dimension(flat: DataFrame, dim: Dimension) -> DataFrame:
-    """Distinct attribute rows of a natural-key dimension."""
+def natural_dimension(flat: DataFrame, dim: Dimension, on_conflict: str | None = None) -> DataFrame:
+    """Distinct attribute rows of a natural-key dimension, or with "latest" one row per key."""
+    if on_conflict == "latest":
+        return latest_by_key(flat, dim.key, dim.attributes)
     return project_declared(flat, dim.columns, dim.key).distinct()
 
 
@@ -49,7 +51,7 @@ def card_dimension(flat: DataFrame, **numbering) -> DataFrame:
     is the same whatever the partitioning.
     """
     triples = flat.select(*CARD_TRIPLE).distinct()
-    numbering.setdefault("n_rows", flat.count())  # the record count bounds the card count
+    numbering["n_rows"] = triples.count()
     return number_rows(triples, list(CARD_TRIPLE), "cid", collapse_duplicates=False, **numbering)
 
 

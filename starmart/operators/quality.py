@@ -6,6 +6,8 @@ collected to the driver except the fixed-size code list.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,3 +120,18 @@ def registry_coverage(flat: DataFrame, registry: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("cards"),
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("records"),
     )
+
+
+def orphan_keys(fact: DataFrame, dimensions: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """Per dimension (name -> key column and table): fact rows and distinct keys that the dimension lacks.
+
+    The fact is counted per key before the join, so a hot key is one row.
+    """
+    parts = []
+    for name, (key, table) in dimensions.items():
+        used = fact.where(F.col(key).isNotNull()).groupBy(F.col(key).cast("long").alias(key)).agg(F.count("*").alias("n"))
+        lost = used.join(table.select(F.col(key).cast("long").alias(key)).distinct(), key, "left_anti")
+        parts.append(lost.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows"), F.count("*").alias("orphan_keys")).select(
+            F.lit(name).alias("dimension"), F.lit(key).alias("key_column"), F.col("orphan_rows").cast("bigint"), "orphan_keys"
+        ))
+    return reduce(DataFrame.unionAll, parts)

@@ -114,10 +114,11 @@ class Star:
 def build_star(flat: DataFrame, on_conflict: str | None = None, null_safe: bool = False, **numbering) -> Star:
     """Split flat records into the whole star.
 
-    ``on_conflict`` ("keep" warns, "error" fails) checks natural keys for
-    several attribute rows before building; None skips the check.
+    ``on_conflict`` says what happens to natural keys with several attribute
+    rows: "keep" keeps all and warns, "error" fails before building, "latest"
+    keeps the latest record's attributes, None keeps all without checking.
     """
-    if on_conflict is not None:
+    if on_conflict in ("keep", "error"):
         check_conflicts(flat, on_conflict)
     numbering.setdefault("n_rows", flat.count())
     hot = hot_keys(flat, numbering["n_rows"])
@@ -126,11 +127,11 @@ def build_star(flat: DataFrame, on_conflict: str | None = None, null_safe: bool
     return Star(
         hot=hot,
         fact=build_fact(numbered, cards, null_safe, hot["triple"]).select(*FACT_COLUMNS),
-        customers=natural_dimension(flat, CUSTOMERS),
+        customers=natural_dimension(flat, CUSTOMERS, on_conflict),
         dates=date_dimension(flat),
-        trans_types=natural_dimension(flat, TRANS_TYPES),
+        trans_types=natural_dimension(flat, TRANS_TYPES, on_conflict),
         cards=cards.select("cid", *CARD_TRIPLE),
-        merchants=natural_dimension(flat, MERCHANTS),
+        merchants=natural_dimension(flat, MERCHANTS, on_conflict),
     )
 
 
@@ -153,7 +154,7 @@ def join_back(star: Star) -> DataFrame:
         hot_cids = [(r.cid,) for r in ca.where(is_hot(ca, list(CARD_TRIPLE), hot["triple"])).select("cid").collect()]
     j = salted_join(f, cu, ["pid"], "left", "tid", hot.get("pid", []))
     j = salted_join(j, ca, ["cid"], "left", "tid", hot_cids)
-    j = salted_join(j, F.broadcast(tt), ["ttc"], "left", "tid", [])
+    j = salted_join(j, tt, ["ttc"], "left", "tid", [])
     j = salted_join(j, me, ["mcc"], "left", "tid", hot.get("mcc", []))
     return j.select(
         "tid", "pid", "pname", "age", "gender", "cardno", "card_brand", "card_type",

@@ -59,6 +59,15 @@ def star_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_and_store(spark, read_transactions(spark, data_dir), fresh_dir(spark, "star"), "parquet")
 
 
+def star_schema_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A star with one row per dimension key, stored with its seven reports; each fact row with what its keys resolve to."""
+    folder = fresh_dir(spark, "latest-star")
+    jobs.build_and_store(spark, read_transactions(spark, data_dir), f"{folder}/schema", "parquet", "latest")
+    star = store.load_star(spark, f"{folder}/schema")
+    jobs.export_reports(spark, rep.star_view(star), f"{folder}/reports")
+    return st.join_back(star)
+
+
 def report_suite_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven reports from a stored star, one pipe-delimited file each."""
     folder = fresh_dir(spark, "report-suite")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.session import fresh_dir
 from starmart.sources import feed as fd
 from starmart.sources.tables import read_feed
 
@@ -14,9 +15,10 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Malformed record lines with the reason they were set aside."""
-    _, bad = fd.split_good_bad(read_feed(spark, data_dir))
-    return bad
+    """Well-formed records and malformed lines written to a table each; returns the malformed ones with their reason."""
+    folder = fresh_dir(spark, "feed-ingest")
+    fd.write_good_bad(read_feed(spark, data_dir), folder)
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

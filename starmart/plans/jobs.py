@@ -66,29 +66,28 @@ def build_and_store(
 ) -> DataFrame:
     """Split flat records into the star, write its six tables, and count them back.
 
-    Dimensions are written first and checked for keys with several
-    attribute rows (``on_conflict``: "keep" warns, "error" stops before the
-    fact is written, None skips the check). The fact then looks its card
+    Keys with several attribute rows are looked for before anything is written
+    (``on_conflict``: "keep" warns, "error" stops and leaves an earlier star as it
+    was, "latest" keeps each key's latest attributes, None skips the check).
+    Earlier incremental loads are forgotten, so their files can be loaded again.
+    Dimensions are written first. The fact then looks its card
     keys up in the stored card dimension, so fact and dimension keys agree
     and the card numbering runs once. Every step reads only the columns it
     needs from the (columnar) input.
     """
     numbering.setdefault("n_rows", flat.count())
+    if on_conflict in ("keep", "error"):
+        check_conflicts(flat, on_conflict)
+    if fmt == "parquet":
+        store.forget_loads(spark, folder)
     dims = {
-        "DimCustomers": natural_dimension(flat, CUSTOMERS),
+        "DimCustomers": natural_dimension(flat, CUSTOMERS, on_conflict),
         "DimDate": date_dimension(flat),
-        "DimTransTypes": natural_dimension(flat, TRANS_TYPES),
+        "DimTransTypes": natural_dimension(flat, TRANS_TYPES, on_conflict),
         "DimCards": card_dimension(flat, **numbering).select("cid", *CARD_TRIPLE),
-        "DimMerchants": natural_dimension(flat, MERCHANTS),
+        "DimMerchants": natural_dimension(flat, MERCHANTS, on_conflict),
     }
     run_together({name: (lambda n=name, d=df: store.write_table(d, folder, n, fmt)) for name, df in dims.items()})
-    if on_conflict is not None:
-        stored = {
-            CUSTOMERS: store.read_table(spark, folder, "DimCustomers", fmt),
-            TRANS_TYPES: store.read_table(spark, folder, "DimTransTypes", fmt),
-            MERCHANTS: store.read_table(spark, folder, "DimMerchants", fmt),
-        }
-        check_conflicts(flat, on_conflict, stored)
     cards = store.read_table(spark, folder, "DimCards", fmt)
     hot = st.hot_keys(flat, numbering["n_rows"])["triple"]
     fact = st.build_fact(st.number_records(flat, **numbering), cards, hot_triples=hot).select(*FACT_COLUMNS)
@@ -203,7 +202,8 @@ def incremental_load(spark: SparkSession, star_folder: str, records: DataFrame,
     cards = star.cards.unionByName(
         spark.read.parquet(cards_path).where(F.col(store.LOAD_ID) == attempt).select("cid", *CARD_TRIPLE)
     )
-    fact_new = st.build_fact(flat_new, cards).select(*FACT_COLUMNS)
+    hot = st.hot_keys(flat_new, flat_new.count())["triple"]
+    fact_new = st.build_fact(flat_new, cards, hot_triples=hot).select(*FACT_COLUMNS)
     dims_new = {
         "DimCustomers": _anti_all(natural_dimension(flat_new, CUSTOMERS), star.customers),
         "DimTransTypes": _anti_all(natural_dimension(flat_new, TRANS_TYPES), star.trans_types),

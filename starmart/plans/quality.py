@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import quality as q
-from starmart.sources.tables import read_codes, read_registry, read_transactions
+from starmart.sources.tables import read_codes, read_registry, read_table, read_transactions
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +36,15 @@ def cards_with_several_customers(spark: SparkSession, data_dir: str) -> DataFram
 def card_registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card numbers of the records reconciled with the card registry."""
     return q.registry_coverage(read_transactions(spark, data_dir), read_registry(spark, data_dir))
+
+
+def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each dimension of the stored star: fact rows whose key it lacks, and how many keys those are."""
+    table = lambda name: read_table(spark, data_dir, name)
+    return q.orphan_keys(table("stored_fact"), {
+        "DimCustomers": ("pid", table("stored_customers")),
+        "DimTransTypes": ("ttc", table("trans_type_codes")),
+        "DimCards": ("cid", table("card_registry")),
+        "DimMerchants": ("mcc", table("stored_merchants")),
+        "DimDate": ("date_key", table("stored_dates")),
+    })

@@ -228,20 +228,23 @@ def refunds_by_month(view: StarView) -> DataFrame:
     )
 
 
-def trans_type_mix_by_quarter(view: StarView, codes: DataFrame) -> DataFrame:
-    """Value per quarter spread over the listed transaction types, one column each.
+# Transaction-type codes and the report columns that hold their value.
+TYPE_COLUMNS = ((1, "chip"), (2, "online"), (3, "swipe"), (4, "contactless"), (5, "recurring"), (6, "refund"))
 
-    The code list is a small fixed table; its codes and labels become the
-    columns (lower-case labels), with ``other`` for unlisted or NULL codes.
+
+def trans_type_mix_by_quarter(view: StarView) -> DataFrame:
+    """Value per quarter spread over the transaction types, one column each.
+
+    ``other`` holds records with any other code or none. Labels are ignored.
     """
-    listed = sorted((r.ttc, r.trans_type) for r in codes.select("ttc", "trans_type").collect())
+    listed = TYPE_COLUMNS
     r = view.records.where(_dated())
     amt = money.exact("amount")
     known = [code for code, _ in listed]
-    aggs = [F.sum(F.when(F.col("ttc") == code, amt)).alias(label.lower()) for code, label in listed]
+    aggs = [F.sum(F.when(F.col("ttc") == code, amt)).alias(label) for code, label in listed]
     aggs.append(F.sum(F.when(F.col("ttc").isNull() | ~F.col("ttc").isin(known), amt)).alias("other"))
     out = r.groupBy(cal.year("tdate").alias("year"), cal.quarter("tdate").alias("quarter")).agg(*aggs)
-    names = [label.lower() for _, label in listed] + ["other"]
+    names = [label for _, label in listed] + ["other"]
     return out.select("year", "quarter", *[money.rounded(n).alias(n) for n in names])
 
 
@@ -259,7 +262,7 @@ def monthly_seasonal_index(view: StarView) -> DataFrame:
         F.count(F.lit(1)).alias("months"), money.resum("m_total").alias("y_total")
     ).where("months = 12")
     j = monthly.join(yearly, "year")
-    ratio = money.as_double("m_total") / (money.as_double("y_total") / F.lit(12.0))
+    ratio = F.try_divide(money.as_double("m_total"), money.as_double("y_total") / F.lit(12.0))
     out = j.groupBy("month").agg(F.avg(ratio).alias("seasonal_index"), F.count(F.lit(1)).cast("int").alias("years"))
     return out.select("month", cal.month_name("month", from_month_number=True).alias("month_name"), "seasonal_index", "years")
 

@@ -15,7 +15,7 @@ from starmart.operators import dimensions as dims
 from starmart.operators import star as st
 from starmart.operators.summary import StarView
 from starmart.plans import reports as rep
-from starmart.sources.tables import read_codes, read_transactions
+from starmart.sources.tables import read_transactions
 
 
 def _view(spark: SparkSession, data_dir: str) -> StarView:
@@ -91,8 +91,10 @@ def dim_merchants_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dimension keys with two or more attribute rows, and the records they multiply."""
-    return dims.key_conflicts(read_transactions(spark, data_dir))
+    """Dimension keys with two or more attribute rows, and the records they multiply; warns if there are any."""
+    flat = read_transactions(spark, data_dir)
+    dims.check_conflicts(flat)
+    return dims.key_conflicts(flat)
 
 
 # Reports ---------------------------------------------------------------------
@@ -199,7 +201,7 @@ def refunds_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trans_type_mix_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value per quarter spread over the listed transaction types."""
-    return rep.trans_type_mix_by_quarter(_view(spark, data_dir), read_codes(spark, data_dir))
+    return rep.trans_type_mix_by_quarter(_view(spark, data_dir))
 
 
 def monthly_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:

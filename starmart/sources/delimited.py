@@ -6,7 +6,8 @@ NULL. Readers bind columns by position to a declared schema and never
 infer types; a field that does not parse becomes NULL and the row stays
 (``mode`` can be set to ``FAILFAST`` or ``DROPMALFORMED`` instead).
 
-Writers keep text exactly as it is (no trimming). Small results such as
+Text reads back exactly as it was written: an empty string is a pair of quotes, and
+quotes and line breaks stand inside quoted fields. Small results such as
 reports can be written as one ordered file; large tables are written by
 many tasks in parallel.
 """
@@ -14,14 +15,19 @@ many tasks in parallel.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.schema import FLAT_SCHEMA
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Stands for a quoted empty field while Spark tells it from an unquoted one, which is NULL.
+_EMPTY = "\u0001"
+
 _TEXT_OPTIONS = {
     "sep": "|",
+    "escape": '"',
     "header": "true",
     "timestampNTZFormat": TIME_FORMAT,
     "timestampFormat": TIME_FORMAT,
@@ -37,8 +43,10 @@ def read_delimited(
     Fails if the path does not exist. Header names are not checked; columns
     bind by position.
     """
-    return (
+    rows = (
         spark.read.options(**_TEXT_OPTIONS)
+        .option("multiLine", "true")
+        .option("emptyValue", _EMPTY)
         .option("mode", mode)
         .option("enforceSchema", "true")
         .option("ignoreLeadingWhiteSpace", "false")
@@ -46,6 +54,8 @@ def read_delimited(
         .schema(schema)
         .csv(path)
     )
+    text = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in text})
 
 
 def read_flat_delimited(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:

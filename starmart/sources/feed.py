@@ -75,7 +75,18 @@ def ingest(lines: DataFrame) -> DataFrame:
 
 def split_good_bad(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Well-formed records, and malformed lines with the reason they were set aside."""
-    parsed = parse_lines(lines)
+    return _good_bad(parse_lines(lines))
+
+
+def write_good_bad(lines: DataFrame, folder: str) -> None:
+    """Parse once, then write ``<folder>/records`` (typed) and ``<folder>/quarantine`` (with reasons)."""
+    parse_lines(lines).write.parquet(f"{folder}/parsed")
+    good, bad = _good_bad(lines.sparkSession.read.parquet(f"{folder}/parsed"))
+    good.write.parquet(f"{folder}/records")
+    bad.write.parquet(f"{folder}/quarantine")
+
+
+def _good_bad(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = parsed.where(F.col("__reason").isNull()).select(*FEED_RECORD_COLUMNS)
     bad = parsed.where(F.col("__reason").isNotNull()).select(
         "file_name", "received_at", "line_no", F.col("__line").alias("line"), F.col("__reason").alias("reason")
@@ -146,7 +157,7 @@ def redelivery_dedup(lines: DataFrame) -> DataFrame:
 
 def late_arrivals(records: DataFrame) -> DataFrame:
     """Per file day: records, records dated before that day, and the largest lag in days."""
-    day = F.to_date(F.regexp_extract("file_name", r"incoming/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1))
+    day = F.regexp_extract("file_name", r"incoming/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
     r = records.select(day.alias("file_day"), F.to_date("tdate").alias("__tday"))
     lag = F.datediff("file_day", "__tday")
     late = F.col("__tday") < F.col("file_day")

@@ -90,6 +90,16 @@ def committed_loads(spark: SparkSession, folder: str) -> list[str]:
     return [BASE_LOAD] + [r[0] for r in ledger.select(LOAD_ID).distinct().collect()]
 
 
+def forget_loads(spark: SparkSession, folder: str) -> None:
+    """Empty the ledger of incremental loads, if there is one, as a full build replaces what they added."""
+    path = f"{folder.rstrip('/')}/{LOADED_LINES}"
+    try:
+        schema = spark.read.parquet(path).schema
+    except AnalysisException:
+        return
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+
+
 def load_star(spark: SparkSession, folder: str, fmt: str = "parquet") -> Star:
     """A stored star. The Parquet fact keeps its ``year`` partition column."""
     t = {name: read_table(spark, folder, name, fmt) for name in STAR_TABLES}

@@ -11,7 +11,7 @@ from datetime import datetime
 
 import pytest
 
-from conftest import rows_equal
+from table_checks import rows_equal
 from starmart.operators import star as st
 from starmart.operators.summary import StarView
 from starmart.plans import reports as rep

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, duck
+from table_checks import data_root, duck
 from starmart.operators import forecast as fc
 from starmart.plans import estimates as eq
 from starmart.sources.tables import read_transactions

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, rows_equal
+from table_checks import data_root, rows_equal
 from starmart.operators import star as st
 from starmart.operators.summary import StarView
 from starmart.operators.upsert import append_new_cards, latest_customers, merge_bucketed, write_bucketed

@@ -8,7 +8,7 @@ from datetime import datetime
 import pandas as pd
 import pytest
 
-from conftest import data_root, rows_equal
+from table_checks import data_root, rows_equal
 from starmart.plans import feed as fq
 from starmart.schema import FEED_HEADER, FLAT_COLUMNS
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_root, duck, rows_equal
+from table_checks import data_root, duck, rows_equal
 from starmart.operators.numbering import asc, desc_nulls_last, number_rows, number_within, tile_of_rank
 from starmart.operators.star import number_records
 from starmart.plans.sql import reference_sql

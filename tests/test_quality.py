@@ -7,7 +7,7 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from table_checks import data_root
 from starmart.operators.dimensions import project_declared
 from starmart.plans import quality as qq
 from starmart.sources.tables import read_transactions

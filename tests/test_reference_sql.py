@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_root, duck, rows_equal
+from table_checks import data_root, duck, rows_equal
 from starmart.plans import estimates, feed, quality, warehouse
 from starmart.plans.sql import available, reference_sql
 
