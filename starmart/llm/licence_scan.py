@@ -17,6 +17,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import fresh_dir
+
 #: Licence identifiers and the wording of their notices.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -91,6 +93,9 @@ def scan_licences(files: DataFrame, match: float = MATCH) -> DataFrame:
     notices = F.transform(F.filter(lines, lambda x: x.rlike(_cue())), notice)
     best = F.array_max(F.filter(notices, lambda x: x["score"] >= match))
     stated = files.select(*[F.col(f"`{c}`") for c in kept], F.when(F.col("text").rlike(_cue()), best).alias("own"), F.when(lines[0].rlike(_cue()), notice(lines[0])["score"]).alias("title"))
+    stored = fresh_dir(files.sparkSession, "licences")
+    stated.write.parquet(stored)
+    stated = files.sparkSession.read.parquet(stored)
     name, folder = F.element_at(F.split("path", "/"), -1), F.regexp_replace("path", "/?[^/]*$", "")
     holds = F.col("own").isNotNull() & (name.rlike(NAMED) | (F.col("title") >= match))
     above = stated.where(holds).groupBy(folder.alias("folder")).agg(

@@ -33,8 +33,12 @@ def _grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _tally(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of all n-grams and their counts, with that of all words."""
-    every = [_grams(words, n)[0] for n in range(1, order + 1)]
-    return distinct(np.concatenate([*every, np.full(len(words.hashes), ALL_WORDS)]))
+    n_words = len(words.hashes)
+    found = [(np.full(min(n_words, 1), ALL_WORDS), np.full(min(n_words, 1), n_words))]
+    found += [distinct(_grams(words, n)[0]) for n in range(1, order + 1)]
+    keys, counts = (np.concatenate(x) for x in zip(*found))
+    order_of_keys = np.argsort(keys)
+    return keys[order_of_keys], counts[order_of_keys]
 
 
 def _elsewhere(keys: np.ndarray, doc: np.ndarray, table: np.ndarray, total: np.ndarray) -> np.ndarray:
