@@ -10,7 +10,7 @@ from starmart.plans import estimates, feed, quality, warehouse
 from starmart.schema import FEED_SCHEMA, FLAT_SCHEMA
 
 # Queries whose output has rows even without input.
-FIXED_ROWS = {"dimension_counts": 5, "null_profile": 13}
+FIXED_ROWS = {"dimension_counts": 5, "null_profile": 13, "fact_orphan_keys": 5}
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +20,11 @@ def empty_dir(spark, tmp_path_factory):
     spark.createDataFrame([], FEED_SCHEMA).write.parquet(f"{folder}/transaction_feed.parquet")
     spark.createDataFrame([], "cid bigint, cardno string, card_brand string, card_type string").write.parquet(
         f"{folder}/card_registry.parquet")
+    for name, columns in (
+        ("stored_fact", "pid bigint, cid bigint, ttc bigint, mcc bigint, date_key bigint"), ("stored_customers", "pid bigint"),
+        ("stored_merchants", "mcc bigint"), ("stored_dates", "date_key bigint"),
+    ):
+        spark.createDataFrame([], columns).write.parquet(f"{folder}/{name}.parquet")
     spark.createDataFrame(
         [(1, "Chip", True), (2, "Online", False)], "ttc int, trans_type string, card_present boolean"
     ).write.parquet(f"{folder}/trans_type_codes.parquet")
