@@ -102,9 +102,10 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
         return tallies.send(key[0].as_py(), *_tally(hash_words(texts["text"]), order), parts)
 
     def score(texts: pa.Table, back: pa.Table) -> pa.Table:
-        words = hash_words(texts["text"])
-        table, _ = _tally(words, order)
-        return _score(texts, words, table, tallies.joined_counts(back, table, parts), order, backoff)
+        table, _ = _tally(hash_words(texts["text"]), order)
+        total = tallies.joined_counts(back, table, parts)
+        pieces = tallies.slices(texts, size=2 << 20)
+        return pa.concat_tables([_score(p, hash_words(p["text"]), table, total, order, backoff) for p in pieces])
 
     counts = tallies.totals(groups.applyInArrow(collect, tallies.SENT)).groupBy("grp")
     return groups.cogroup(counts).applyInArrow(score, SCORES)
