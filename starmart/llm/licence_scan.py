@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,35 +47,66 @@ def _template_tokens(text: str) -> Counter:
     return Counter(re.findall(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)*", text.lower()))
 
 
-def rarity(files: DataFrame) -> tuple[dict[str, float], float]:
-    """Inverse document frequency of every word of the templates over all files, and that of a word in none."""
-    words = sorted({w for _, text in TEMPLATES for w in _template_tokens(text)})
-    n = files.count()
-    own = F.array_intersect(tokens(F.coalesce("text", F.lit(""))), F.array(*map(F.lit, words)))
-    held = {r.word: r["count"] for r in files.select(F.explode(own).alias("word")).groupBy("word").count().collect()}
-    idf = lambda k: math.log((n + 1) / (k + 1)) + 1
-    return {w: idf(held.get(w, 0)) for w in words}, idf(0)
+WORDS = sorted({w for _, text in TEMPLATES for w in _template_tokens(text)})
+#: Long words of the templates: a line without any of them is too far from every template to match.
+CUE = "(?<![a-z])(?:" + "|".join([w for w in WORDS if len(w) >= 7] + [r"by-nc\b"]) + ")"
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def word_counts(line: Column) -> Column:
+    """How often a line has each word of the templates, and the sum of the squared counts of its other words."""
+
+    def known(own: Column) -> Column:
+        count = lambda w: F.size(F.filter(own, lambda x: x == w)).cast("double")
+        return F.transform(F.array_distinct(own), lambda w: F.struct(w.alias("word"), count(w).alias("n")))
 
+    def step(s: Column, w: Column) -> Column:
+        n = F.when(s["word"] == w, s["n"] + 1).otherwise(F.lit(1.0))
+        return F.struct(w.alias("word"), n.alias("n"), (s["squares"] + 2 * n - 1).alias("squares"))
 
-def best_match(line: Column, idf: dict[str, float], unseen: float) -> Column:
-    """The template with the highest cosine to a line, as (score, licence)."""
-    weight = F.create_map(*[F.lit(x) for pair in idf.items() for x in pair])
-    own = tokens(line)
-    count = lambda w: F.size(F.filter(own, lambda x: x == w)).cast("double")
-    norm = F.sqrt(F.aggregate(F.array_distinct(own), F.lit(0.0), lambda s, w: s + F.pow(count(w) * F.coalesce(F.try_element_at(weight, w), F.lit(unseen)), F.lit(2.0))))
-    scores = []
-    for licence, text in TEMPLATES:
-        vector = {w: k * idf[w] for w, k in _template_tokens(text).items()}
-        length = math.sqrt(sum(x * x for x in vector.values()))
-        share = F.create_map(*[F.lit(x) for w, v in vector.items() for x in (w, v * idf[w] / length)])
-        dot = F.aggregate(own, F.lit(0.0), lambda s, w: s + F.coalesce(F.try_element_at(share, w), F.lit(0.0)))
-        scores.append(F.struct(F.coalesce(F.try_divide(dot, norm), F.lit(0.0)).alias("score"), F.lit(licence).alias("licence")))
-    return F.greatest(*scores)
+    none = F.struct(F.lit("").alias("word"), F.lit(0.0).alias("n"), F.lit(0.0).alias("squares"))
+    return _bound(tokens(line), lambda own: F.struct(
+        _bound(F.filter(own, lambda w: w.isin(WORDS)), known).alias("known"),
+        F.aggregate(F.array_sort(F.filter(own, lambda w: ~w.isin(WORDS))), none, step, lambda s: s["squares"]).alias("others"),
+    ))
 
 
-def _cue() -> str:
-    """Long words of the templates: a line without any of them is too far from every template to match."""
-    return "(?i)" + "|".join(sorted({w for _, text in TEMPLATES for w in _template_tokens(text) if len(w) >= 7} | {r"\bby-nc\b"}))
+def rarity(held: DataFrame) -> tuple[dict[str, float], float]:
+    """Inverse document frequency of every word of the templates, and that of a word in no file. held lists each file's words."""
+    n = held.count()
+    files = {r.word: r["count"] for r in held.select(F.explode("held").alias("word")).groupBy("word").count().collect()}
+    idf = lambda k: math.log((n + 1) / (k + 1)) + 1
+    return {w: idf(files.get(w, 0)) for w in WORDS}, idf(0)
+
+
+def best_match(lines: Column, idf: dict[str, float], unseen: float, match: float) -> Column:
+    """The highest cosine of `match` or more between a line and a template, as (score, licence), or null.
+
+    lines holds word counts. No cosine exceeds the share of a line's length that the
+    templates' words have, so only lines with a large enough share are compared.
+    """
+    table = lambda values: F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
+    total = lambda line, values: F.aggregate(line["known"], F.lit(0.0), lambda s, w: s + w["n"] * F.coalesce(F.try_element_at(table(values), w["word"]), F.lit(0.0)))
+    squares = lambda line: F.aggregate(line["known"], F.lit(0.0), lambda s, w: s + F.pow(w["n"] * F.try_element_at(table(idf), w["word"]), F.lit(2.0)))
+    others = lambda line: line["others"] * unseen**2
+
+    def compare(line: Column) -> Column:
+        scores = []
+        for licence, text in TEMPLATES:
+            vector = {w: k * idf[w] for w, k in _template_tokens(text).items()}
+            length = math.sqrt(sum(x * x for x in vector.values()))
+            dot = total(line, {w: v * idf[w] / length for w, v in vector.items()})
+            scores.append(F.struct(dot.alias("score"), F.lit(licence).alias("licence")))
+        divide = lambda norm: F.transform(F.array(*scores), lambda s: F.struct((s["score"] / norm).alias("score"), s["licence"].alias("licence")))
+        return F.array_max(_bound(F.sqrt(squares(line) + others(line)), divide))
+
+    near = F.filter(lines, lambda x: squares(x) * (1 - match**2) * (1 + 1e-9) >= others(x) * match**2)
+    near = F.filter(near, lambda x: F.size(x["known"]) > 0)
+    return F.array_max(F.filter(F.transform(near, compare), lambda x: x["score"] >= match))
 
 
 def scan_licences(files: DataFrame, match: float = MATCH) -> DataFrame:
@@ -86,18 +118,19 @@ def scan_licences(files: DataFrame, match: float = MATCH) -> DataFrame:
     licence files of a directory the best score counts, then the later licence name, then
     the later path. Files without any licence get nulls. Repeated rows stay.
     """
-    idf, unseen = rarity(files)
-    kept = [c for c in files.columns if c not in ("licence", "score", "licence_from")]
+    kept = [F.col(f"`{c}`") for c in files.columns if c not in ("licence", "score", "licence_from")]
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    notice = lambda line: best_match(line, idf, unseen)
-    notices = F.transform(F.filter(lines, lambda x: x.rlike(_cue())), notice)
-    best = F.array_max(F.filter(notices, lambda x: x["score"] >= match))
-    stated = files.select(*[F.col(f"`{c}`") for c in kept], F.when(F.col("text").rlike(_cue()), best).alias("own"), F.when(lines[0].rlike(_cue()), notice(lines[0])["score"]).alias("title"))
+    counted = lambda some: F.transform(F.filter(some, lambda x: F.lower(x).rlike(CUE)), word_counts)
     stored = fresh_dir(files.sparkSession, "licences")
-    stated.write.parquet(stored)
-    stated = files.sparkSession.read.parquet(stored)
+    files.select(
+        F.struct(*kept).alias("file"), "path", counted(lines).alias("lines"), counted(F.slice(lines, 1, 1)).alias("first"),
+        F.array_intersect(tokens(F.coalesce("text", F.lit(""))), F.array(*map(F.lit, WORDS))).alias("held"),
+    ).write.parquet(stored)
+    counts = files.sparkSession.read.parquet(stored)
+    idf, unseen = rarity(counts)
+    stated = counts.select("file", "path", best_match(F.col("lines"), idf, unseen, match).alias("own"), best_match(F.col("first"), idf, unseen, match).alias("title"))
     name, folder = F.element_at(F.split("path", "/"), -1), F.regexp_replace("path", "/?[^/]*$", "")
-    holds = F.col("own").isNotNull() & (name.rlike(NAMED) | (F.col("title") >= match))
+    holds = F.col("own").isNotNull() & (name.rlike(NAMED) | F.col("title").isNotNull())
     above = stated.where(holds).groupBy(folder.alias("folder")).agg(
         F.max(F.struct("own.score", "own.licence", F.col("path").alias("licence_from"))).alias("given")
     )
@@ -110,7 +143,7 @@ def scan_licences(files: DataFrame, match: float = MATCH) -> DataFrame:
     )
     own = F.col("own").isNotNull()
     return stated.join(nearest, (F.col("path") == F.col("its_path")) & ~own, "left").select(
-        *[F.col(f"`{c}`") for c in kept],
+        "file.*",
         F.coalesce("own.licence", "near.given.licence").alias("licence"),
         F.col("own.score").alias("score"),
         F.when(own, F.col("path")).otherwise(F.col("near.given.licence_from")).alias("licence_from"),
