@@ -69,12 +69,12 @@ def bounds(keys: np.ndarray, parts: int) -> np.ndarray:
     return np.concatenate(([0], np.searchsorted(keys, edges), [len(keys)]))
 
 
-def send(group: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
-    """A group's distinct sorted keys and counts as rows for the partitions that own them."""
+def send(group: int, keys: np.ndarray, counts: np.ndarray, parts: int, first: int = 0) -> pa.Table:
+    """A group's distinct sorted keys and counts as rows for the partitions that own them, numbered from `first`."""
     cut = bounds(keys, parts)
     full = np.flatnonzero(np.diff(cut))
     return pa.table({
-        "part": pa.array(full, pa.int32()),
+        "part": pa.array(full + first, pa.int32()),
         "grp": pa.array(np.full(len(full), group), pa.int32()),
         "keys": pa.array([pack(keys[cut[p] : cut[p + 1]]) for p in full], pa.binary()),
         "counts": pa.array([pack_counts(counts[cut[p] : cut[p + 1]]) for p in full], pa.binary()),
@@ -121,11 +121,13 @@ def joined_keys(back: pa.Table) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.zeros(0, dtype=np.uint64)
 
 
-def joined_counts(back: pa.Table, keys: np.ndarray, parts: int) -> np.ndarray:
-    """Corpus-wide counts of a group's distinct sorted keys."""
+def joined_counts(back: pa.Table, keys: np.ndarray, parts: int, first: int = 0) -> np.ndarray:
+    """Corpus-wide counts of a group's distinct sorted keys, which it sent to the partitions from `first` on."""
     cut, out = bounds(keys, parts), np.zeros(len(keys), dtype=np.int64)
-    for p, block in zip(back["part"].to_pylist(), back["counts"]):
-        out[cut[p] : cut[p + 1]] = unpack_counts(block.as_buffer(), cut[p + 1] - cut[p])
+    for part, block in zip(back["part"].to_pylist(), back["counts"]):
+        p = part - first
+        if 0 <= p < parts:
+            out[cut[p] : cut[p + 1]] = unpack_counts(block.as_buffer(), cut[p + 1] - cut[p])
     return out
 
 
