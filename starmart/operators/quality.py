@@ -135,3 +135,25 @@ def orphan_keys(fact: DataFrame, dimensions: dict[str, tuple[str, DataFrame]]) -
             F.lit(name).alias("dimension"), F.lit(key).alias("key_column"), F.col("orphan_rows").cast("bigint"), "orphan_keys"
         ))
     return reduce(DataFrame.unionAll, parts)
+
+
+def feed_completeness(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each delivered file copy, and each announced file that never came, compared with the sender's manifest.
+
+    status is the first that applies: missing, unlisted, truncated, surplus, altered or ok.
+    A number that the manifest lacks is not compared. A line delivered twice within a copy
+    counts once. Lines are reduced by file, copy and line number first, so a large file
+    is spread over many tasks.
+    """
+    copy = ["file_name", "received_at"]
+    once = lines.groupBy(*copy, "line_no").agg(F.min("line").alias("line"))
+    delivered = once.groupBy(*copy).agg(F.count("*").alias("n"), F.sum(F.crc32("line")).alias("checksum"))
+    announced = manifest.select("file_name", "expected_lines", "crc_sum", F.lit(True).alias("listed"))
+    status = (
+        F.when(F.col("n").isNull(), "missing").when(F.col("listed").isNull(), "unlisted")
+        .when(F.col("n") < F.col("expected_lines"), "truncated").when(F.col("n") > F.col("expected_lines"), "surplus")
+        .when(F.col("checksum") != F.col("crc_sum"), "altered").otherwise("ok")
+    )
+    return delivered.join(announced, "file_name", "full").select(
+        *copy, "expected_lines", F.coalesce("n", F.lit(0).cast("long")).alias("delivered_lines"), status.alias("status")
+    )

@@ -48,3 +48,8 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "DimMerchants": ("mcc", table("stored_merchants")),
         "DimDate": ("date_key", table("stored_dates")),
     })
+
+
+def feed_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files that are truncated, altered or unannounced, and announced ones that never came."""
+    return q.feed_completeness(read_table(spark, data_dir, "transaction_feed"), read_table(spark, data_dir, "feed_manifest"))

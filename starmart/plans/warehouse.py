@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.model import CUSTOMERS, MERCHANTS, TRANS_TYPES
 from starmart.operators import dimensions as dims
 from starmart.operators import star as st
+from starmart.operators.retention import retention_cohorts
 from starmart.operators.summary import StarView
 from starmart.plans import reports as rep
 from starmart.sources.tables import read_transactions
@@ -217,3 +218,8 @@ def top_merchants_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants ranked by yearly value into ten groups per year."""
     return rep.merchant_value_deciles(_view(spark, data_dir))
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by month of their first transaction, and how many are active again in each later month."""
+    return retention_cohorts(read_transactions(spark, data_dir))
