@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import money
+from starmart.session import fresh_dir
 
 
 def distinct_estimate(df: DataFrame, by: list[str | Column], column: str, lg_k: int = 14) -> DataFrame:
@@ -87,7 +88,9 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.015, k: int = 1
     """
     keyed = df.where(F.col(column).isNotNull()).select(F.col(column).cast("long").alias(column))
     summaries = keyed.mapInPandas(_misra_gries(column, k), "key long, count long")
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("count"))
+    folder = fresh_dir(df.sparkSession, "heavy-hitters")
+    summaries.groupBy("key").agg(F.sum("count").alias("count")).write.parquet(folder)
+    merged = df.sparkSession.read.parquet(folder)
     total = merged.where(F.col("key").isNull()).first()
     n = total["count"] if total is not None else 0
     counters = merged.where(F.col("key").isNotNull())
