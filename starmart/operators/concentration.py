@@ -20,6 +20,7 @@ from starmart.operators.numbering import (
     number_within,
     tile_of_rank,
 )
+from starmart.session import stored_once
 
 
 def entity_totals(records: DataFrame, key: str = "pid", extra_keys: list[str] | None = None) -> DataFrame:
@@ -32,7 +33,11 @@ def entity_totals(records: DataFrame, key: str = "pid", extra_keys: list[str] |
 
 
 def assign_tiles(totals: DataFrame, key: str = "pid", tiles: int = 10, **numbering) -> DataFrame:
-    """Add ``rank`` (v descending, NULL last, ties by key) and ``Decile``."""
+    """Add ``rank`` (v descending, NULL last, ties by key) and ``Decile``.
+
+    The totals are stored first, as counting and ranking both read them.
+    """
+    totals = stored_once(totals, "totals")
     n = totals.count()
     ranked = number_rows(
         totals, [desc_nulls_last("v"), asc(key)], "rank", collapse_duplicates=False, n_rows=n, **numbering
@@ -45,8 +50,9 @@ def assign_tiles_within(totals: DataFrame, group: list[str], key: str = "pid", t
 
     Group sizes are a small table (one row per group), broadcast to the
     ranked rows when it is small enough, so a big group is not gathered in
-    one task.
+    one task. The totals are stored first, as each of these steps reads them.
     """
+    totals = stored_once(totals, "totals")
     n_groups = group_count(totals, group)
     ranked = number_within(
         totals, group, [desc_nulls_last("v"), asc(key)], "rank",

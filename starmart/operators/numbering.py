@@ -5,116 +5,50 @@ task, and ``monotonically_increasing_id()`` is neither dense nor stable
 across partitionings. This module numbers rows 1..N in a stated order with
 a plan that stays parallel:
 
-1. When the sample shows a group of identical rows large enough to
-   unbalance a bucket, identical rows are collapsed into one row with a
-   ``copies`` count (map-side combine, so the group costs one row per task).
-2. Range boundaries on the encoded sort key are taken from a bounded
-   sample and fixed as literals, so the bucket of a row is a pure function
-   of the row: recomputing any stage gives the same buckets.
-3. Row counts per bucket become offsets through a window over at most
-   ``max_buckets`` rows, broadcast back (a proven size bound).
-4. Within a bucket a running sum of ``copies`` gives each distinct row its
-   first id; copies are expanded in bounded chunks, and chunks of very
-   large groups of copies are spread over tasks before expansion.
-
-Sort keys compare as Spark orders them: lexicographically, strings by
-UTF-8 bytes, with the stated NULL placement.
+1. Rows are range-partitioned by the order into a bounded number of
+   partitions and sorted within each; large partitions spill.
+2. The sorted rows are stored with their place in their partition, so the
+   partition sizes and the ids are taken from the same rows.
+3. Partition sizes add up to offsets (at most ``max_buckets`` rows,
+   broadcast), and an id is offset plus place.
+
+Identical rows would all fall into one range. When a sample shows a group of
+them that fills a good part of a partition, copies get a running number that
+takes part in the order, so the group is split like any other rows.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_COPIES = "__copies"
+from starmart.session import stored_once
+
+_PLACE = "__place"
 _BUCKET = "__bucket"
-_OFFSET = "__offset"
-_END = "__end"
-_FIRST = "__first"
-_CHUNK = "__chunk"
+_COPIES = "__copies"
+_COPY = "__copy"
+_PART = "__part"
 
-# Expected sample rows per bucket; also bounds what the driver receives.
+#: Rows that one task sorts without being split further.
+ROWS_PER_BUCKET = 1 << 20
+#: Expected sample rows of a full partition when looking for large groups of copies.
 _SAMPLES_PER_BUCKET = 64
+#: Bits of monotonically_increasing_id() that hold the place within the partition.
+_PLACE_BITS = 33
 
 
-@dataclass(frozen=True)
-class SortKey:
-    """One column of a sort order."""
-
-    column: str
-    descending: bool = False
-    nulls_last: bool = False
-
-
-def asc(column: str) -> SortKey:
+def asc(column: str) -> Column:
     """Ascending, NULLs first (Spark's default)."""
-    return SortKey(column)
+    return F.col(column).asc_nulls_first()
 
 
-def desc_nulls_last(column: str) -> SortKey:
-    return SortKey(column, descending=True, nulls_last=True)
+def desc_nulls_last(column: str) -> Column:
+    return F.col(column).desc_nulls_last()
 
 
-def _as_keys(order) -> list[SortKey]:
-    return [k if isinstance(k, SortKey) else SortKey(k) for k in order]
-
-
-def _encode(schema: T.StructType, keys: list[SortKey]) -> list[Column]:
-    """Columns whose ascending, NULLs-first order is the requested order.
-
-    Descending keys are negated (numbers only) and NULL placement is moved
-    into a leading boolean flag. Timestamps with a time zone become epoch
-    microseconds and dates epoch days, so that boundaries round-trip
-    through the driver exactly.
-    """
-    out: list[Column] = []
-    for key in keys:
-        dtype = schema[key.column].dataType
-        c = F.col(key.column)
-        if isinstance(dtype, T.TimestampType):
-            c = F.unix_micros(c)
-        elif isinstance(dtype, T.DateType):
-            c = F.unix_date(c)
-        if key.descending:
-            if not isinstance(dtype, (T.NumericType, T.TimestampType, T.DateType)):
-                raise TypeError(f"descending order needs a numeric column, got {key.column}: {dtype}")
-            c = -c
-        if key.nulls_last:
-            # Leading flag: False (a value) sorts before True (NULL).
-            out.append(F.col(key.column).isNull())
-        out.append(c)
-    return out
-
-
-def typed_literal(value, dtype: T.DataType) -> Column:
-    """A literal of exactly ``dtype`` for a value collected from a column of that type."""
-    if value is None:
-        return F.lit(None).cast(dtype)
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.lit(value.isoformat(sep=" ")).cast(dtype)
-    if isinstance(dtype, T.DecimalType):
-        return F.lit(str(value)).cast(dtype)
-    if isinstance(dtype, (T.StringType, T.BooleanType)):
-        return F.lit(value)
-    if isinstance(dtype, T.NumericType):
-        return F.lit(value).cast(dtype)
-    raise TypeError(f"cannot use {dtype} in a numbering key")
-
-
-def _bucket_of(key: Column, bounds: list[Column]) -> Column:
-    """Number of boundaries <= key, as a balanced tree of comparisons."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < bounds[mid], build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(bounds))
+def _as_keys(order) -> list[Column]:
+    return [asc(k) if isinstance(k, str) else k for k in order]
 
 
 def number_rows(
@@ -124,148 +58,61 @@ def number_rows(
     *,
     collapse_duplicates: bool = True,
     start: int = 1,
-    rows_per_bucket: int = 1 << 20,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = 4096,
-    seed: int = 7,
     n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows start, start+1, ... in ``order``.
 
-    ``order`` lists column names or :class:`SortKey`. Rows that tie on the
+    ``order`` lists column names or sort expressions. Rows that tie on the
     whole order are interchangeable only if they are identical; with
     ``collapse_duplicates=False`` the caller promises that rows are
     distinct on the order (e.g. one row per customer), which skips the
-    collapse and expansion steps. The id column is placed first.
+    search for large groups of copies. The id column is placed first.
 
     ``n_rows`` may pass a known row count (or an upper bound) of ``df`` to
-    save counting it; it only sizes the buckets.
+    save counting it; it only sizes the partitions.
     """
-    keys = _as_keys(order)
-    cols = list(df.columns)
-    enc = _encode(df.schema, keys)
-    enc_names = [f"__k{i}" for i in range(len(enc))]
-    enc_cols = [e.alias(n) for e, n in zip(enc, enc_names)]
-
+    keys, cols = _as_keys(order), list(df.columns)
     if n_rows is None:
         n_rows = df.count()
-    wanted_buckets = max(1, -(-n_rows // rows_per_bucket))
-    chunk = max(1, rows_per_bucket)
-    if wanted_buckets > max_buckets:
-        return _number_rows_frozen(df, enc_cols, enc_names, id_col, collapse_duplicates, start, wanted_buckets, chunk)
-    n_buckets = wanted_buckets
-
-    # Bounded sample of the encoded key: boundaries and detection of large
-    # groups of identical rows. Expected size is _SAMPLES_PER_BUCKET per bucket.
-    fraction = min(1.0, _SAMPLES_PER_BUCKET / rows_per_bucket)
-    bounds: list[Column] = []
-    hot = False
-    # With fewer rows than a chunk no group of copies can need spreading, and
-    # with one bucket there are no boundaries to take: skip the sample.
-    if n_rows > 0 and n_buckets > 1:
-        sample_df = df.select(*enc_cols).sample(False, fraction, seed).orderBy(*enc_names)
-        enc_types = [f.dataType for f in sample_df.schema.fields]
-        sample = [tuple(r) for r in sample_df.collect()]
-        if collapse_duplicates and sample:
-            # A row with >= chunk copies is expected fraction*chunk times.
-            threshold = max(2.0, fraction * chunk / 4)
-            hot = max(Counter(sample).values()) >= threshold
-        picked = []
-        for i in range(1, n_buckets):
-            if not sample:
-                break
-            cand = sample[(i * len(sample)) // n_buckets]
-            if not picked or cand != picked[-1]:
-                picked.append(cand)
-        bounds = [
-            F.struct(*[typed_literal(v, t).alias(n) for v, t, n in zip(row, enc_types, enc_names)])
-            for row in picked
-        ]
-
-    # Collapsing identical rows only pays when a group of copies is large
-    # enough to unbalance a bucket; otherwise rows are numbered as they are
-    # (identical rows are interchangeable, so their order does not matter).
-    collapse = collapse_duplicates and hot
-    if collapse:
-        base = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
-    else:
-        base = df.withColumn(_COPIES, F.lit(1).cast("long"))
-    keyed = base.select(*cols, _COPIES, *enc_cols)
-    key = F.struct(*[F.col(n) for n in enc_names])
-    keyed = keyed.withColumn(_BUCKET, _bucket_of(key, bounds) if bounds else F.lit(0))
-
-    within = (
-        Window.partitionBy(_BUCKET)
-        .orderBy(*[F.col(n).asc_nulls_first() for n in enc_names])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    numbered = keyed.withColumn(_END, F.sum(_COPIES).over(within))
-    if bounds:
-        # Rows in earlier buckets: a window over at most max_buckets rows.
-        per_bucket = keyed.groupBy(_BUCKET).agg(F.sum(_COPIES).alias("__n"))
-        before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_bucket.select(
-            _BUCKET, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET)
-        )
-        numbered = numbered.join(F.broadcast(offsets), _BUCKET)
-    else:
-        numbered = numbered.withColumn(_OFFSET, F.lit(0).cast("long"))
-    first = F.col(_OFFSET) + F.col(_END) - F.col(_COPIES) + F.lit(start)
-    numbered = numbered.select(*cols, _COPIES, first.alias(_FIRST))
-
-    if not collapse:
-        return numbered.select(F.col(_FIRST).alias(id_col), *cols)
-    return _expand(numbered, cols, id_col, chunk, True)
-
-
-def _expand(numbered: DataFrame, cols: list[str], id_col: str, chunk: int, spread: bool) -> DataFrame:
-    """One row per copy, ids first..first+copies-1, generated in chunks of at most ``chunk``.
-
-    With ``spread`` the chunk rows are redistributed before expansion, so a
-    very large group of identical rows is generated by many tasks.
-    """
-    n_chunks = F.floor((F.col(_COPIES) - 1) / F.lit(chunk)).cast("long")
-    chunked = numbered.withColumn(_CHUNK, F.explode(F.sequence(F.lit(0).cast("long"), n_chunks)))
-    if spread:
-        parts = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        chunked = chunked.repartition(parts, _FIRST, _CHUNK)
-    lo = F.col(_FIRST) + F.col(_CHUNK) * F.lit(chunk)
-    hi = F.least(F.col(_FIRST) + F.col(_COPIES), lo + F.lit(chunk)) - F.lit(1)
-    return chunked.select(F.explode(F.sequence(lo, hi)).alias(id_col), *cols)
-
-
-def _number_rows_frozen(
-    df: DataFrame, enc_cols, enc_names, id_col: str, collapse_duplicates: bool, start: int, n_buckets: int, chunk: int
-) -> DataFrame:
-    """Numbering for more rows than literal boundaries can split finely enough.
-
-    Spark's range partitioner (binary search over sampled bounds, any number
-    of partitions) assigns the buckets, and a reliable checkpoint to the
-    shared checkpoint folder freezes that assignment, so the per-bucket
-    counts and the numbering see the same buckets. Groups of copies are
-    always spread before expansion here.
-    """
-    cols = list(df.columns)
-    if collapse_duplicates:
-        base = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
-    else:
-        base = df.withColumn(_COPIES, F.lit(1).cast("long"))
-    keyed = base.select(*cols, _COPIES, *enc_cols)
-    frozen = keyed.repartitionByRange(n_buckets, *[F.col(n).asc_nulls_first() for n in enc_names]).checkpoint(eager=True)
-    frozen = frozen.withColumn(_BUCKET, F.spark_partition_id())
-    per_bucket = frozen.groupBy(_BUCKET).agg(F.sum(_COPIES).alias("__n"))
+    buckets = min(max_buckets, -(-n_rows // rows_per_bucket))
+    if buckets <= 1:
+        # No more rows than one task of the parallel plan would sort.
+        place = F.row_number().over(Window.orderBy(*keys)).cast("long")
+        return df.select((place + F.lit(start - 1)).alias(id_col), *cols)
+
+    if collapse_duplicates and _has_large_group(df, n_rows // buckets):
+        df, keys = _numbered_copies(df, buckets, rows_per_bucket), keys + [asc(_COPY)]
+    ranges = df.repartitionByRange(buckets, *keys).sortWithinPartitions(*keys)
+    placed = stored_once(ranges.select(F.monotonically_increasing_id().alias(_PLACE), *cols), "numbering")
+    placed = placed.withColumn(_BUCKET, F.shiftright(_PLACE, _PLACE_BITS))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(_BUCKET, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))
-    within = (
-        Window.partitionBy(_BUCKET)
-        .orderBy(*[F.col(n).asc_nulls_first() for n in enc_names])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = placed.groupBy(_BUCKET).agg(F.count("*").alias("__n")).select(
+        _BUCKET, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
+    )
+    place = F.col(_PLACE).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    return placed.join(F.broadcast(offsets), _BUCKET).select(
+        (F.col("__offset") + place + F.lit(start)).alias(id_col), *cols
     )
-    numbered = frozen.withColumn(_END, F.sum(_COPIES).over(within)).join(offsets, _BUCKET)
-    first = F.col(_OFFSET) + F.col(_END) - F.col(_COPIES) + F.lit(start)
-    numbered = numbered.select(*cols, _COPIES, first.alias(_FIRST))
-    if not collapse_duplicates:
-        return numbered.select(F.col(_FIRST).alias(id_col), *cols)
-    return _expand(numbered, cols, id_col, chunk, True)
+
+
+def _has_large_group(df: DataFrame, bucket_rows: int) -> bool:
+    """Whether a sample suggests that identical rows fill half a partition or more."""
+    fraction = min(1.0, _SAMPLES_PER_BUCKET / bucket_rows)
+    groups = df.sample(False, fraction, seed=7).groupBy(*df.columns).agg(F.count("*").alias(_COPIES))
+    largest = groups.agg(F.max(_COPIES)).first()[0] or 0
+    return largest >= max(2.0, fraction * bucket_rows / 2)
+
+
+def _numbered_copies(df: DataFrame, tasks: int, chunk: int) -> DataFrame:
+    """``df`` with the copies of each row numbered from 0, generated in chunks spread over ``tasks``."""
+    groups = df.groupBy(*df.columns).agg(F.count("*").alias(_COPIES))
+    last_part = F.floor((F.col(_COPIES) - 1) / F.lit(chunk)).cast("long")
+    parts = groups.withColumn(_PART, F.explode(F.sequence(F.lit(0).cast("long"), last_part)))
+    first = F.col(_PART) * F.lit(chunk)
+    last = F.least(F.col(_COPIES), first + F.lit(chunk)) - 1
+    return parts.repartition(tasks, _PART, *df.columns).select(*df.columns, F.explode(F.sequence(first, last)).alias(_COPY))
 
 
 # Group tables up to this many rows are broadcast to the rows they label.
@@ -283,18 +130,26 @@ def number_within(
     order,
     id_col: str = "rank",
     n_groups: int | None = None,
+    n_rows: int | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
     **kwargs,
 ) -> DataFrame:
     """Number rows 1..n within each group of ``partition_cols``.
 
-    A global numbering over (group, order) followed by subtracting the
-    first id of each group, so a large group is still split over buckets.
-    The per-group table is broadcast when it has at most
-    ``MAX_BROADCAST_GROUPS`` rows (counted unless ``n_groups`` is given), so
-    rows of a big group are not shuffled into one task to get it.
+    When one task could sort all rows, a window per group does. Beyond that,
+    a global numbering over (group, order) less the first id of each
+    group, so a large group is still split over tasks. The per-group table
+    is broadcast when it has at most ``MAX_BROADCAST_GROUPS`` rows (counted
+    unless ``n_groups`` is given), so rows of a big group are not shuffled
+    into one task to get it.
     """
+    if n_rows is None:
+        n_rows = df.count()
+    if n_rows <= rows_per_bucket:
+        within = Window.partitionBy(*partition_cols).orderBy(*_as_keys(order))
+        return df.select(F.row_number().over(within).cast("long").alias(id_col), *df.columns)
     keys = [asc(c) for c in partition_cols] + _as_keys(order)
-    g = number_rows(df, keys, "__gid", **kwargs)
+    g = number_rows(df, keys, "__gid", n_rows=n_rows, rows_per_bucket=rows_per_bucket, **kwargs)
     firsts = g.groupBy(*partition_cols).agg(F.min("__gid").alias("__gfirst")).select(
         *[F.col(c).alias(f"__p_{c}") for c in partition_cols], "__gfirst"
     )

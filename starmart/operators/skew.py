@@ -1,134 +1,124 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A record-level join shuffles both sides by the join key, so a key that
-holds a third of all records would land in one task. Hot keys are found
-from a bounded sample of the records: a key is hot when it holds more
-rows than one task should, and there are at most about 2/``min_share``
-of them. In the
-join, the records of hot keys get a salt in [0, spread) taken from a
-row-unique column, and the dimension rows of hot keys are repeated once
-per salt; all other rows get salt 0. One join, no extra pass over the
-records, and the repeated dimension rows are bounded by the number of hot
-keys times ``spread``. Records with a NULL key never match and are spread
-the same way.
+holds a third of all records would land in one task. Hot keys, those with
+more rows than one task should hold, are found from a bounded sample of the
+records, each with a number of salts that follows its estimated rows. In
+the join, the records of a hot key are spread over its salts by a
+row-unique column, and its dimension rows are repeated once per salt; all
+other rows get salt 0. One join, no extra pass over the records, and the
+repeated dimension rows number about two per task's worth of records.
+Records with a NULL key never match and are spread freely.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: Hot key values and the number of salts of each.
+HotKeys = dict[tuple, int]
+
+#: Records of one key that a task should hold at most.
+TASK_ROWS = 4_000_000
+#: Hot keys kept, the largest first; one left out holds less than 1 / MAX_HOT of the records.
+MAX_HOT = 100_000
+#: Expected sample rows of a key that is just hot.
+_SAMPLES_PER_KEY = 100
+#: Salts of records with a NULL key, which have no dimension rows to repeat.
+_NULL_SALTS = 1 << 20
+#: Up to this many hot values are matched by comparisons; more by a broadcast join.
+_INLINE_HOT = 16
 
-from starmart.operators.numbering import typed_literal
-
-_SALT = "__salt"
-
+_SALT, _SALTS = "__salt", "__salts"
 
-def frequent_keys(
-    df: DataFrame, keys: list[str], share: float | None = None, n_rows: int | None = None, **kwargs
-) -> list[tuple]:
-    """Key values holding at least ``share`` of the rows, from a bounded sample.
 
-    See :func:`frequent_keys_by_column_set`.
-    """
-    return frequent_keys_by_column_set(df, [keys], share, n_rows, **kwargs)[0]
+def frequent_keys(df: DataFrame, keys: list[str], n_rows: int | None = None, task_rows: int = TASK_ROWS) -> HotKeys:
+    """Key values holding more than about ``task_rows`` rows; see :func:`frequent_keys_by_column_set`."""
+    return frequent_keys_by_column_set(df, [keys], n_rows, task_rows)[0]
 
 
 def frequent_keys_by_column_set(
-    df: DataFrame,
-    key_sets: list[list[str]],
-    share: float | None = None,
-    n_rows: int | None = None,
-    task_rows: int = 4_000_000,
-    min_share: float = 1e-4,
-    seed: int = 11,
-) -> list[list[tuple]]:
+    df: DataFrame, key_sets: list[list[str]], n_rows: int | None = None, task_rows: int = TASK_ROWS, seed: int = 11
+) -> list[HotKeys]:
     """Hot values of several keys from one sample of ``df``.
 
-    A value is hot when it holds at least ``share`` of the rows. By default
-    the share is what one task should hold (``task_rows`` / rows), but not
-    below ``min_share``, which bounds the hot values to about 2/min_share;
-    when all rows fit one task's budget nothing can be hot and no sample is
-    taken. The sample expects about 200 rows of a value at the threshold.
+    When all rows fit one task's budget nothing can be hot and no sample is
+    taken. A key gets two salts per task's worth of its estimated rows, as
+    salts share tasks.
     """
     if n_rows is None:
         n_rows = df.count()
-    if share is None:
-        share = max(task_rows / n_rows, min_share) if n_rows else 1.0
-    if n_rows == 0 or share >= 1.0:
-        return [[] for _ in key_sets]
-    fraction = min(1.0, 200.0 / (share * n_rows))
-    threshold = max(2.0, 0.5 * share * fraction * n_rows)
+    if n_rows <= task_rows:
+        return [{} for _ in key_sets]
+    fraction = min(1.0, _SAMPLES_PER_KEY / task_rows)
     cols = list(dict.fromkeys(c for keys in key_sets for c in keys))
     sample = df.select(*cols).sample(False, fraction, seed).persist()
     try:
         out = []
         for keys in key_sets:
-            counts = sample.groupBy(*keys).count()
-            rows = counts.where(F.col("count") >= F.lit(threshold)).orderBy(F.col("count").desc()).limit(
-                int(2 / share) + 1
-            ).collect()
-            out.append([tuple(r[k] for k in keys) for r in rows])
+            counts = sample.groupBy(*keys).agg(F.count("*").alias("__n"))
+            rows = counts.where(F.col("__n") >= 0.7 * fraction * task_rows).orderBy(F.desc("__n")).limit(MAX_HOT).collect()
+            out.append({tuple(r[k] for k in keys): ceil(2 * r["__n"] / (fraction * task_rows)) for r in rows})
         return out
     finally:
         sample.unpersist()
 
 
-# Up to this many hot values are matched by comparisons; more by a broadcast join.
-_INLINE_HOT = 16
+def typed_literal(value, dtype: T.DataType) -> Column:
+    """A literal of exactly ``dtype`` for a value collected from a column of that type."""
+    if isinstance(value, str) or value is None:
+        return F.lit(value).cast(dtype)
+    return F.lit(str(value)).cast(dtype)
 
 
-def is_hot(df: DataFrame, keys: list[str], hot: list[tuple]) -> Column:
-    cond = F.lit(False)
-    for values in hot:
+def with_salts(df: DataFrame, keys: list[str], hot: HotKeys) -> DataFrame:
+    """``df`` with the number of salts of each row's key, 1 for keys that are not hot."""
+    if len(hot) > _INLINE_HOT:
+        schema = T.StructType([T.StructField(f"__h_{k}", df.schema[k].dataType) for k in keys] + [T.StructField(_SALTS, T.IntegerType())])
+        table = df.sparkSession.createDataFrame([(*values, n) for values, n in hot.items()], schema)
+        same = [F.col(k).eqNullSafe(F.col(f"__h_{k}")) for k in keys]
+        joined = df.join(F.broadcast(table), same, "left")
+        return joined.select(*df.columns, F.coalesce(_SALTS, F.lit(1)).alias(_SALTS))
+    salts = F.lit(1)
+    for values, n in hot.items():
         match = F.lit(True)
         for k, v in zip(keys, values):
             match = match & F.col(k).eqNullSafe(typed_literal(v, df.schema[k].dataType))
-        cond = cond | match
-    return cond
+        salts = F.when(match, F.lit(n)).otherwise(salts)
+    return df.withColumn(_SALTS, salts)
 
 
-def _with_hot_flag(df: DataFrame, keys: list[str], hot: list[tuple], flag: str) -> DataFrame:
-    """``df`` with a boolean column marking rows whose key is hot."""
-    if len(hot) <= _INLINE_HOT:
-        return df.withColumn(flag, is_hot(df, keys, hot))
-    schema = ", ".join(f"__h_{k} {df.schema[k].dataType.simpleString()}" for k in keys)
-    table = df.sparkSession.createDataFrame(hot, schema).withColumn(flag, F.lit(True))
-    cond = None
-    for k in keys:
-        e = F.col(k).eqNullSafe(F.col(f"__h_{k}"))
-        cond = e if cond is None else cond & e
-    joined = df.join(F.broadcast(table), cond, "left")
-    return joined.drop(*[f"__h_{k}" for k in keys]).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+def translate_keys(df: DataFrame, keys: list[str], hot: HotKeys, to: str) -> HotKeys:
+    """The hot keys as values of column ``to`` of the dimension ``df``, which has a row per key."""
+    if not hot:
+        return {}
+    return {(r[to],): r[_SALTS] for r in with_salts(df, keys, hot).where(F.col(_SALTS) > 1).select(to, _SALTS).collect()}
 
 
 def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    keys: list[str],
-    how: str,
-    unique_col: str,
-    hot: list[tuple],
-    spread: int = 64,
-    null_safe: bool = False,
+    big: DataFrame, small: DataFrame, keys: list[str], how: str, unique_col: str, hot: HotKeys, null_safe: bool = False
 ) -> DataFrame:
-    """``big`` joined to ``small`` on ``keys``, with hot keys spread over ``spread`` salts.
+    """``big`` joined to ``small`` on ``keys``, with the rows of each hot key spread over its salts.
 
     ``unique_col`` is a row-unique column of ``big`` (e.g. the transaction
     id), which makes the salt deterministic. Returns both sides' columns;
     ``small``'s key columns are renamed ``__r_<key>``.
     """
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    b = _with_hot_flag(big, keys, hot, "__hot")
-    spread_row = F.col("__hot") if null_safe else F.col("__hot") | any_null
-    salt = F.when(spread_row, F.pmod(F.xxhash64(F.col(unique_col)), F.lit(spread))).otherwise(F.lit(0))
-    b = b.withColumn(_SALT, salt.cast("int")).drop("__hot")
-    sm = _with_hot_flag(small, keys, hot, "__hot")
-    salts = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
-    s = sm.select(
+    salts = F.col(_SALTS)
+    if not null_safe:
+        any_null = F.lit(False)
+        for k in keys:
+            any_null = any_null | F.col(k).isNull()
+        salts = F.when(any_null, F.lit(_NULL_SALTS)).otherwise(salts)
+    salt = F.when(salts > 1, F.pmod(F.xxhash64(F.col(unique_col)), salts)).otherwise(F.lit(0)).cast("int")
+    b = with_salts(big, keys, hot).withColumn(_SALT, salt).drop(_SALTS)
+    s = with_salts(small, keys, hot).select(
         *[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in small.columns],
-        F.explode(salts).alias("__r_salt"),
+        F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)).alias("__r_salt"),
     )
     cond = F.col(_SALT) == F.col("__r_salt")
     for k in keys:

@@ -21,7 +21,7 @@ from starmart.operators.dimensions import (
     natural_dimension,
 )
 from starmart.operators.numbering import number_rows
-from starmart.operators.skew import frequent_keys_by_column_set, is_hot, salted_join
+from starmart.operators.skew import TASK_ROWS, HotKeys, frequent_keys_by_column_set, salted_join, translate_keys
 from starmart.schema import CARD_TRIPLE, FACT_COLUMNS, FLAT_COLUMNS, TID_ORDER
 
 
@@ -47,7 +47,7 @@ def card_match(left: DataFrame, cards: DataFrame, null_safe: bool = False):
 
 
 def build_fact(
-    numbered: DataFrame, cards: DataFrame, null_safe: bool = False, hot_triples: list[tuple] | None = None
+    numbered: DataFrame, cards: DataFrame, null_safe: bool = False, hot_triples: HotKeys | None = None
 ) -> DataFrame:
     """Fact rows from numbered records and the card dimension.
 
@@ -74,14 +74,14 @@ def build_fact(
     )
 
 
-def hot_keys(flat: DataFrame, n_rows: int | None = None, share: float | None = None) -> dict[str, list[tuple]]:
+def hot_keys(flat: DataFrame, n_rows: int | None = None, task_rows: int = TASK_ROWS) -> dict[str, HotKeys]:
     """Join keys of the records that hold more rows than one task should, by key name.
 
     Taken from one bounded sample; used to salt record-level joins. Small
     inputs have none and take no sample.
     """
-    triple, pid, mcc = frequent_keys_by_column_set(flat, [list(CARD_TRIPLE), ["pid"], ["mcc"]], share, n_rows=n_rows)
-    return {"triple": triple, "pid": pid, "mcc": mcc}
+    sets = {"triple": list(CARD_TRIPLE), "pid": ["pid"], "ttc": ["ttc"], "mcc": ["mcc"]}
+    return dict(zip(sets, frequent_keys_by_column_set(flat, list(sets.values()), n_rows, task_rows)))
 
 
 @dataclass
@@ -94,7 +94,7 @@ class Star:
     trans_types: DataFrame
     cards: DataFrame
     merchants: DataFrame
-    hot: dict[str, list[tuple]] | None = None
+    hot: dict[str, HotKeys] | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         """Tables by their written names, in writing order."""
@@ -149,13 +149,11 @@ def join_back(star: Star) -> DataFrame:
     ca = star.cards.select("cid", *CARD_TRIPLE)
     tt = star.trans_types.select("ttc", "trans_type")
     me = star.merchants.select("mcc", "merchant_city")
-    hot_cids = []
-    if hot.get("triple"):
-        hot_cids = [(r.cid,) for r in ca.where(is_hot(ca, list(CARD_TRIPLE), hot["triple"])).select("cid").collect()]
-    j = salted_join(f, cu, ["pid"], "left", "tid", hot.get("pid", []))
+    hot_cids = translate_keys(ca, list(CARD_TRIPLE), hot.get("triple", {}), "cid")
+    j = salted_join(f, cu, ["pid"], "left", "tid", hot.get("pid", {}))
     j = salted_join(j, ca, ["cid"], "left", "tid", hot_cids)
-    j = salted_join(j, tt, ["ttc"], "left", "tid", [])
-    j = salted_join(j, me, ["mcc"], "left", "tid", hot.get("mcc", []))
+    j = salted_join(j, tt, ["ttc"], "left", "tid", hot.get("ttc", {}))
+    j = salted_join(j, me, ["mcc"], "left", "tid", hot.get("mcc", {}))
     return j.select(
         "tid", "pid", "pname", "age", "gender", "cardno", "card_brand", "card_type",
         "tdate", "amount", "ttc", "trans_type", "mcc", "merchant_city",

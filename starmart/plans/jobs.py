@@ -16,7 +16,6 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from starmart.model import CUSTOMERS, MERCHANTS, TRANS_TYPES
 from starmart.operators import star as st
@@ -168,20 +167,15 @@ def incremental_load(spark: SparkSession, star_folder: str, records: DataFrame,
     largest existing tid in (received_at, file_name, line_no) order; new
     card triples get cids after the largest existing cid in triple order.
     Dimensions gain only their new distinct rows. Tables only get files
-    appended, all tagged with this attempt's load id; the ledger rows are
-    written last and make the load visible, so a load that stops part-way
+    appended, all tagged with this attempt's load id; its row in
+    ``FinishedLoads`` is written last and makes the load visible, so a load that stops part-way
     is invisible and a retry numbers the same records the same way.
     Returns the row count of each star table after the load.
     """
     folder = star_folder.rstrip("/")
     star = store.load_star(spark, folder, "parquet")
     attempt = f"load-{uuid.uuid4().hex}"
-    loaded_path = f"{folder}/{store.LOADED_LINES}"
-    try:
-        loaded = spark.read.parquet(loaded_path).select("file_name", "line_no")
-    except AnalysisException:
-        loaded = spark.createDataFrame([], "file_name string, line_no int")
-    fresh = records.join(loaded, ["file_name", "line_no"], "left_anti")
+    fresh = records.join(store.loaded_lines(spark, folder), ["file_name", "line_no"], "left_anti")
 
     start_tid = max_key(star.fact, "tid") + 1
     numbered = number_rows(
@@ -213,5 +207,8 @@ def incremental_load(spark: SparkSession, star_folder: str, records: DataFrame,
     for name, df in dims_new.items():
         store.write_table(df, folder, name, "parquet", mode="append", load_id=attempt)
     store.write_table(fact_new, folder, "Fact", "parquet", mode="append", load_id=attempt)
-    fresh.select("file_name", "line_no", F.lit(attempt).alias(store.LOAD_ID)).write.mode("append").parquet(loaded_path)
+    fresh.select("file_name", "line_no", F.lit(attempt).alias(store.LOAD_ID)).write.mode("append").parquet(
+        f"{folder}/{store.LOADED_LINES}"
+    )
+    store.finish_load(spark, folder, attempt)
     return store.stored_counts(spark, folder, "parquet", STAR_TABLES)

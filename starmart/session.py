@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the warehouse relies on for scale: adaptive execution with skew
 # join splitting, wall-clock timestamps, and no console progress noise.
@@ -42,6 +42,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/starmart/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, for results that several steps read."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def build_session(app_name: str = "starmart", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with the recommended settings (used by the command line)."""
     b = SparkSession.builder.appName(app_name)

@@ -7,7 +7,7 @@ Two layouts:
   so a year filter reads only that part, and dimensions are unpartitioned.
   Every row carries the ``load_id`` that wrote it: ``base`` for a full
   build, or the attempt id of an incremental load. Readers see the base
-  rows and the rows of loads recorded in the ``LoadedLines`` ledger, which
+  rows and the rows of loads listed in ``FinishedLoads`` (a row per load), which
   a load writes last, so a load that stopped part-way stays invisible.
 * ``csv``: pipe-delimited text with a header, one folder per table named
   ``<Name>.csv``, as the warehouse has always exported it.
@@ -31,6 +31,7 @@ FACT_PARTITION = "year"
 LOAD_ID = "load_id"
 BASE_LOAD = "base"
 LOADED_LINES = "LoadedLines"
+FINISHED_LOADS = "FinishedLoads"
 
 
 def table_location(folder: str, name: str, fmt: str) -> str:
@@ -82,17 +83,33 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 
 
 def committed_loads(spark: SparkSession, folder: str) -> list[str]:
-    """The base build and every incremental load recorded in the ledger."""
+    """The base build and every finished incremental load."""
     try:
-        ledger = spark.read.parquet(f"{folder.rstrip('/')}/{LOADED_LINES}")
+        finished = spark.read.parquet(f"{folder.rstrip('/')}/{FINISHED_LOADS}")
     except AnalysisException:
         return [BASE_LOAD]
-    return [BASE_LOAD] + [r[0] for r in ledger.select(LOAD_ID).distinct().collect()]
+    return [BASE_LOAD] + [r[0] for r in finished.select(LOAD_ID).collect()]
+
+
+def finish_load(spark: SparkSession, folder: str, load_id: str) -> None:
+    """Make the rows of an incremental load visible."""
+    spark.createDataFrame([(load_id,)], f"{LOAD_ID} string").coalesce(1).write.mode("append").parquet(
+        f"{folder.rstrip('/')}/{FINISHED_LOADS}"
+    )
+
+
+def loaded_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """File lines (file_name, line_no) that finished loads have added."""
+    try:
+        lines = spark.read.parquet(f"{folder.rstrip('/')}/{LOADED_LINES}")
+    except AnalysisException:
+        return spark.createDataFrame([], "file_name string, line_no int")
+    return lines.where(F.col(LOAD_ID).isin(committed_loads(spark, folder))).select("file_name", "line_no")
 
 
 def forget_loads(spark: SparkSession, folder: str) -> None:
-    """Empty the ledger of incremental loads, if there is one, as a full build replaces what they added."""
-    path = f"{folder.rstrip('/')}/{LOADED_LINES}"
+    """Empty the list of finished loads, if there is one, as a full build replaces what they added."""
+    path = f"{folder.rstrip('/')}/{FINISHED_LOADS}"
     try:
         schema = spark.read.parquet(path).schema
     except AnalysisException:

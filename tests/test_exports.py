@@ -201,28 +201,29 @@ def test_incremental_load_keeps_keys_and_is_idempotent(spark, odd, scratch_dir):
     assert again == counts
 
 
-def test_incremental_load_that_stops_before_its_ledger_is_invisible(spark, odd, scratch_dir, monkeypatch):
+@pytest.mark.parametrize("last_table", [store.LOADED_LINES, store.FINISHED_LOADS])
+def test_incremental_load_that_stops_before_its_end_is_invisible(spark, odd, scratch_dir, monkeypatch, last_table):
     from pyspark.sql.readwriter import DataFrameWriter
 
-    folder = f"{scratch_dir}/incremental-crash"
+    folder = f"{scratch_dir}/incremental-crash-{last_table}"
     jobs.build_and_store(spark, read_transactions(spark, odd), folder, on_conflict=None)
     before = {r.table_name: r.row_count for r in store.stored_counts(spark, folder).collect()}
     records = redelivery_dedup(read_feed(spark, odd))
     real = DataFrameWriter.parquet
 
-    def crash_on_ledger(self, path, *args, **kwargs):
-        if path.endswith(store.LOADED_LINES):
-            raise RuntimeError("made-up crash before the ledger write")
+    def crash_on_last_table(self, path, *args, **kwargs):
+        if path.endswith(last_table):
+            raise RuntimeError("made-up crash before the last write")
         return real(self, path, *args, **kwargs)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", crash_on_ledger)
+    monkeypatch.setattr(DataFrameWriter, "parquet", crash_on_last_table)
     with pytest.raises(RuntimeError):
         jobs.incremental_load(spark, folder, records)
     monkeypatch.setattr(DataFrameWriter, "parquet", real)
     assert {r.table_name: r.row_count for r in store.stored_counts(spark, folder).collect()} == before
 
     after = {r.table_name: r.row_count for r in jobs.incremental_load(spark, folder, records).collect()}
-    clean = f"{scratch_dir}/incremental-clean"
+    clean = f"{scratch_dir}/incremental-clean-{last_table}"
     jobs.build_and_store(spark, read_transactions(spark, odd), clean, on_conflict=None)
     expected = {r.table_name: r.row_count for r in jobs.incremental_load(spark, clean, records).collect()}
     assert after == expected
