@@ -2,13 +2,13 @@
 
 Existing surrogate keys never change: new keys continue after the largest
 existing one, numbered by the distributed numbering in a stated order. The
-largest key is a single aggregate value. Writes only add files (appends)
-or rewrite the hash buckets a merge touches, never a whole table.
+largest key is a single aggregate value. Writes only add files: new rows,
+or new versions of changed rows, of which readers take the latest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.dimensions import latest_order
@@ -95,45 +95,30 @@ def latest_customers(batch: DataFrame, feed_records: DataFrame | None = None) ->
     )
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+VERSION = "version"
 
 
-def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = 64) -> None:
-    """Store a keyed table split into hash buckets of its key (one folder each)."""
-    df.withColumn("bucket", bucket_of(key, buckets)).write.mode("overwrite").partitionBy("bucket").parquet(path)
+def write_versioned(df: DataFrame, path: str) -> None:
+    """Store a keyed table as the first version of a table that merges add to."""
+    df.write.parquet(f"{path}/{VERSION}=0")
 
 
-def merge_bucketed(
-    spark: SparkSession, path: str, updates: DataFrame, key: str, staging: str, buckets: int = 64
-) -> int:
-    """Upsert rows by key into a bucketed table, rewriting only touched buckets.
+def read_versioned(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The latest row of each key, with the version that added the key (``since``)."""
+    stored = spark.read.parquet(path)
+    latest = F.max_by(F.struct(*[c for c in stored.columns if c not in (key, VERSION)]), VERSION)
+    return stored.groupBy(key).agg(latest.alias("__l"), F.min(VERSION).alias("since")).select(key, "__l.*", "since")
+
 
-    Rows of ``updates`` replace stored rows with the same key; other rows
-    of the touched buckets are kept. The new bucket contents are staged
-    first (a table cannot be overwritten while it is read), then swapped in
-    with dynamic partition overwrite. Returns the number of changed rows.
+def merge_versioned(spark: SparkSession, path: str, updates: DataFrame, key: str) -> int:
+    """Upsert rows by key: only rows that differ from the stored ones are written, as a new version.
+
+    Stored files are never rewritten. ``updates`` has one row per non-NULL
+    key. Returns the new version's number.
     """
-    stored = spark.read.parquet(path)
-    cols = [c for c in stored.columns if c != "bucket"]
-    upd = updates.select(*cols).withColumn("bucket", bucket_of(key, buckets))
-    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"u.{c}")) for c in cols]
-    cond = same[0]
-    for c in same[1:]:
-        cond = cond & c
-    changed = upd.alias("u").join(stored.alias("s"), cond, "left_anti")
-    touched = changed.select("bucket").distinct()
-    kept = stored.join(touched, "bucket", "left_semi").join(
-        changed.select(F.col(key).alias("__k")), F.col(key) == F.col("__k"), "left_anti"
-    )
-    new_content = kept.select(*cols, "bucket", F.lit(False).alias("__changed")).unionByName(
-        changed.select(*cols, "bucket", F.lit(True).alias("__changed"))
-    )
-    new_content.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    staged = spark.read.parquet(staging)
-    n_changed = staged.where(F.col("__changed")).count()
-    (
-        staged.drop("__changed").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-    )
-    return n_changed
+    stored = read_versioned(spark, path, key).drop("since")
+    same = [F.col(f"u.{c}").eqNullSafe(F.col(f"s.{c}")) if c != key else F.col(f"u.{c}") == F.col(f"s.{c}") for c in stored.columns]
+    changed = updates.select(*stored.columns).alias("u").join(stored.alias("s"), same, "left_anti")
+    version = int(spark.read.parquet(path).agg(F.max(VERSION)).first()[0] or 0) + 1
+    changed.write.parquet(f"{path}/{VERSION}={version}")
+    return version

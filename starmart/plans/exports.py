@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import star as st
 from starmart.operators.summary import StarView
-from starmart.operators.upsert import append_new_cards, latest_customers, max_key, merge_bucketed, write_bucketed
+from starmart.operators.upsert import append_new_cards, latest_customers, max_key, merge_versioned, read_versioned, write_versioned
 from starmart.plans import jobs
 from starmart.plans import reports as rep
 from starmart.schema import REPORT_DDL, STAR_DDL
@@ -94,15 +94,16 @@ def card_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest-attribute customer dimension merged with delivered records, bucket by bucket."""
-    folder = fresh_dir(spark, "customers")
-    batch = read_transactions(spark, data_dir)
-    write_bucketed(latest_customers(batch).drop("is_new"), f"{folder}/DimCustomers", "pid")
-    updates = latest_customers(batch, redelivery_dedup(read_feed(spark, data_dir)))
-    merge_bucketed(spark, f"{folder}/DimCustomers", updates.drop("is_new"), "pid", f"{folder}/staging")
-    stored = spark.read.parquet(f"{folder}/DimCustomers").drop("bucket")
-    flags = updates.select(F.col("pid").alias("__p"), "is_new")
-    return stored.join(flags, stored["pid"] == flags["__p"]).select("pid", "pname", "age", "gender", "is_new")
+    """Latest-attribute customer dimension of the records, merged with the delivered files' customers.
+
+    Only customers that were delivered are looked up again in the records, and only changed rows are written.
+    """
+    path = f"{fresh_dir(spark, 'customers')}/DimCustomers"
+    batch, delivered = read_transactions(spark, data_dir), redelivery_dedup(read_feed(spark, data_dir))
+    write_versioned(latest_customers(batch).drop("is_new"), path)
+    theirs = batch.join(delivered.select("pid").distinct(), "pid", "left_semi")
+    merge_versioned(spark, path, latest_customers(theirs, delivered).drop("is_new"), "pid")
+    return read_versioned(spark, path, "pid").select("pid", "pname", "age", "gender", (F.col("since") > 0).alias("is_new"))
 
 
 def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from table_checks import data_root, rows_equal
 from starmart.operators import star as st
 from starmart.operators.summary import StarView
-from starmart.operators.upsert import append_new_cards, latest_customers, merge_bucketed, write_bucketed
+from starmart.operators.upsert import append_new_cards, latest_customers, merge_versioned, read_versioned, write_versioned
 from starmart.plans import exports as xq
 from starmart.plans import jobs
 from starmart.plans import reports as rep
@@ -147,15 +147,15 @@ def test_registry_keeps_keys_and_numbers_new_cards(spark, odd, scratch_dir):
     assert again == 0 and spark.read.parquet(path).count() == after.count()
 
 
-def test_customer_merge_matches_latest_rule_and_touches_few_buckets(spark, odd, scratch_dir):
+def test_customer_merge_matches_latest_rule_and_writes_only_changes(spark, odd, scratch_dir):
     batch = read_transactions(spark, odd)
     feed = redelivery_dedup(read_feed(spark, odd))
-    path, staging = f"{scratch_dir}/customers", f"{scratch_dir}/customers-staging"
-    write_bucketed(latest_customers(batch).drop("is_new"), path, "pid", buckets=512)
-    stamps = {f: os.path.getmtime(f) for f in glob.glob(f"{local(path)}/bucket=*/*.parquet")}
+    path, before = f"{scratch_dir}/customers", latest_customers(batch).drop("is_new")
+    write_versioned(before, path)
+    stamps = {f: os.path.getmtime(f) for f in glob.glob(f"{local(path)}/version=*/*.parquet")}
     updates = latest_customers(batch, feed).drop("is_new")
-    changed = merge_bucketed(spark, path, updates, "pid", staging, buckets=512)
-    stored = spark.read.parquet(path).drop("bucket")
+    version = merge_versioned(spark, path, updates, "pid")
+    stored = read_versioned(spark, path, "pid").drop("since")
     ok, why = rows_equal(collect(stored), collect(updates))
     assert ok, why
     # brute force of the latest-record rule over both sources
@@ -176,8 +176,11 @@ def test_customer_merge_matches_latest_rule_and_touches_few_buckets(spark, odd,
     got = {r.pid: (r.pname, r.age, r.gender) for r in stored.collect()}
     mism = [p for p in exp if exp[p] != tuple(None if pd.isna(x) else x for x in got.get(p, (None,) * 3))]
     assert len(got) == len(exp) and len(mism) <= len(exp) * 0.01, mism[:5]
-    unchanged = [f for f, t in stamps.items() if os.path.exists(f) and os.path.getmtime(f) == t]
-    assert 0 < changed and unchanged, "a merge rewrites only the buckets it touches"
+    assert stamps and all(os.path.getmtime(f) == t for f, t in stamps.items()), "a merge leaves stored files alone"
+    written = collect(spark.read.parquet(f"{path}/version={version}"))
+    assert len(written) > 0 and set(written) == set(collect(updates)) - set(collect(before))
+    again = merge_versioned(spark, path, updates, "pid")
+    assert spark.read.parquet(f"{path}/version={again}").count() == 0
 
 
 def test_incremental_load_keeps_keys_and_is_idempotent(spark, odd, scratch_dir):
