@@ -25,23 +25,15 @@ ALL_WORDS = np.uint64(0)
 SCORES = "doc_id long, n_words long, log_score double, mean_log_score double, backed_off double"
 
 
-def _mask(parts: int) -> np.uint64:
-    """The leading bits of a key that are kept: 14 more than the bytes of text need, so that fewer than one n-gram in 10,000 shares its key."""
-    bits = min(64, (parts * tallies.GROUP_BYTES).bit_length() + 14)
-    return np.uint64((1 << 64) - (1 << (64 - bits)))
-
-
-def _grams(words: Words, n: int, mask: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+def _grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams' keys and the index of their last words."""
     keys, start = windows(words, n) if n > 1 else (mix(words.hashes, 1), np.arange(len(words.hashes)))
-    keys &= mask
-    start += n - 1
-    return keys, start
+    return keys, start + n - 1
 
 
-def _tally(words: Words, n: int, mask: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+def _tally(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of the n-grams and their counts; before those of single words, the number of all words."""
-    keys, counts = distinct(_grams(words, n, mask)[0])
+    keys, counts = distinct(_grams(words, n)[0])
     if n == 1 and len(keys):
         keys, counts = np.concatenate(([ALL_WORDS], keys)), np.concatenate(([len(words.hashes)], counts))
     return keys, counts
@@ -58,17 +50,19 @@ def _elsewhere(keys: np.ndarray, doc: np.ndarray, table: np.ndarray, total: np.n
     return out
 
 
-def _score(texts: pa.Table, words: Words, tables: dict[int, tuple[np.ndarray, np.ndarray]], mask: np.uint64, backoff: float) -> pa.Table:
+def _score(texts: pa.Table, words: Words, tables: dict[int, tuple[np.ndarray, np.ndarray]], backoff: float) -> pa.Table:
     """Scores of some texts. tables holds the keys and corpus-wide counts of their n-grams, the longest first."""
     n, n_words = len(words.hashes), np.diff(words.first)
     doc = np.repeat(np.arange(len(n_words), dtype=np.int32), n_words)
     log_score, penalty, settled = np.zeros(n), np.zeros(n, dtype=np.int8), np.zeros(n, dtype=bool)
     longer = None
     for k, (table, total) in tables.items():
-        keys, last = _grams(words, k, mask)
+        keys, last = _grams(words, k)
         count = np.zeros(n, dtype=np.int64)
         count[last] = _elsewhere(keys, doc[last], table, total)
         if longer is not None:
+            # No n-gram is more frequent than its first words: a higher count is that of another one with the same key.
+            longer[before] = np.minimum(longer[before], count[before - 1])
             at = np.flatnonzero(~settled & (longer > 0))
             log_score[at] = np.log(longer[at] / count[at - 1]) + penalty[at] * np.log(backoff)
             settled[at] = True
@@ -103,20 +97,20 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
     so each of them knows the other's n-grams. An empty table gives no rows.
     """
     dealt, parts = tallies.deal(docs, "doc_id", "text")
-    groups, mask = dealt.groupBy("grp"), _mask(parts)
+    groups = dealt.groupBy("grp")
 
     def collect(key: tuple, texts: pa.Table) -> pa.Table:
         words = hash_words(texts["text"])
-        return pa.concat_tables([tallies.send(key[0].as_py(), *_tally(words, n, mask), parts, n * parts) for n in range(1, order + 1)])
+        return pa.concat_tables([tallies.send(key[0].as_py(), *_tally(words, n), parts, n * parts) for n in range(1, order + 1)])
 
     def score(texts: pa.Table, back: pa.Table) -> pa.Table:
         words, tables = hash_words(texts["text"]), {}
         for n in range(order, 0, -1):
-            table, _ = _tally(words, n, mask)
+            table, _ = _tally(words, n)
             tables[n] = table, tallies.joined_counts(back, table, parts, n * parts)
         del words
         pieces = tallies.slices(texts, size=2 << 20)
-        return pa.concat_tables([_score(p, hash_words(p["text"]), tables, mask, backoff) for p in pieces])
+        return pa.concat_tables([_score(p, hash_words(p["text"]), tables, backoff) for p in pieces])
 
     counts = tallies.totals(groups.applyInArrow(collect, tallies.SENT)).groupBy("grp")
     return groups.cogroup(counts).applyInArrow(score, SCORES)

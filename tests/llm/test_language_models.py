@@ -7,10 +7,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starmart.llm import language_id
+from starmart.llm import language_id, lm_scoring
 from starmart.llm.lm_scoring import score_documents
+from starmart.llm.text import hash_words, windows
 
 
 def _grams(words):
@@ -50,6 +52,24 @@ def test_scores_match_word_by_word_backoff(make_docs, odd_texts, monkeypatch):
     assert all((r.mean_log_score is None) == (r.n_words == 0) for r in got)
 
 
+def test_ngrams_with_one_key_keep_scores_finite(monkeypatch):
+    def one_key(words, n):
+        keys, start = windows(words, n)
+        return np.full_like(keys, 7) if n == 3 else keys, start
+
+    monkeypatch.setattr(lm_scoring, "windows", one_key)
+    texts = pa.table({"doc_id": [1, 2], "text": ["a b c", "d e f g"]})
+    words = hash_words(texts["text"])
+    tables = {n: lm_scoring._tally(words, n) for n in (3, 2, 1)}
+    got = lm_scoring._score(texts, words, tables, 0.4)["log_score"].to_pylist()
+    assert got == pytest.approx(_brute(texts["text"].to_pylist()))
+
+
+def test_keys_that_differ_in_their_last_bits_are_counted_apart(monkeypatch):
+    monkeypatch.setattr(lm_scoring, "windows", lambda words, n: (np.arange(8, 11, dtype=np.uint64), np.arange(3)))
+    assert lm_scoring._tally(hash_words(pa.array(["a b c d e"])), 3)[1].tolist() == [1, 1, 1]
+
+
 def test_scores_of_nothing(make_docs):
     assert score_documents(make_docs([(1, "a")]).where("false")).collect() == []
 
