@@ -62,6 +62,23 @@ def test_every_template_finds_itself(spark):
     assert got == {f"{i}/f": (name, 1.0) for i, (name, _) in enumerate(TEMPLATES)}
 
 
+def test_variants_and_versions_are_told_apart(spark):
+    program = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    notices = {
+        "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-NC-SA 3.0.": "CC-BY-NC-SA-3.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License.": "CC-BY-NC-4.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        f"{program} General Public License version 2 as published by the Free Software Foundation.": "GPL-2.0",
+        f"{program} Affero General Public License": "AGPL", "Under the MIT.": "MIT", "Released under the Sunflower License.": None,
+        "Licensed under the Apache License, Version 7.0.": None, "Chapter 3. Released under the MIT License.": "MIT",
+    }
+    files = spark.createDataFrame([(f"{i}/f", f"x\n{text}") for i, text in enumerate(notices)], "path string, text string")
+    got = {r.text[2:]: r.licence for r in scan_licences(files).collect()}
+    assert got == notices
+
+
 def test_pages_become_files(spark):
     html = "<html><head><title>A <b>b</b></title><script>var t='</p>'</script></head><body><p>one\ntwo</p><!-- no --><p>three</body>"
     pages = spark.createDataFrame([(1, "https://h.org/en/7?x=1#top", html), (2, None, None)], "page_id long, url string, html string")
