@@ -56,6 +56,11 @@ def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], np.searchsorted(start[order], words.first)
 
 
+def _text_keys(sets: list[np.ndarray]) -> np.ndarray:
+    """One key for each set of shingles."""
+    return np.array([mix(s, 3).sum() for s in sets], dtype=np.uint64).view(np.int64)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
@@ -67,7 +72,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sets = [np.unique(np.sort(keys[cut[i] : cut[i + 1]])) for i in full]
                 yield pa.record_batch({
                     "doc_id": part["doc_id"].take(pa.array(full)),
-                    "text_key": np.array([mix(s, 3).sum() for s in sets], dtype=np.uint64).view(np.int64),
+                    "text_key": _text_keys(sets),
                     "n_shingles": np.array([len(s) for s in sets], dtype=np.int32),
                     "sketch": pa.array([row.tobytes() for row in (least >> np.uint64(48)).astype(np.uint16)], pa.binary()),
                 })
@@ -225,8 +230,8 @@ def _verify(similar: float):
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, cut = shingles(batch["text"])
-        sets = [np.unique(np.sort(keys[a:b])).tobytes() for a, b in zip(cut[:-1], cut[1:])]
-        yield pa.record_batch({"text_key": batch["text_key"], "shingles": pa.array(sets, pa.binary())})
+        sets = [np.unique(np.sort(keys[a:b])) for a, b in zip(cut[:-1], cut[1:]) if b > a]
+        yield pa.record_batch({"text_key": _text_keys(sets), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
 
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
@@ -252,9 +257,10 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     clusters = connected_components(candidate_links(texts, similar)).select(F.col("id").alias("text_key"), F.col("root").alias("cluster"))
     clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("n")), "cluster").join(texts, "text_key").write.parquet(f"{folder}/clusters")
     members = spark.read.parquet(f"{folder}/clusters")
-    chosen = members.select("text_key", F.col("first_id").alias("its_id"))
-    sets = plain.join(chosen, F.col("doc_id").eqNullSafe(F.col("its_id"))).select("text_key", "text")
-    sets = sets.mapInArrow(_shingle_sets, "text_key long, shingles binary")
+    chosen = members.select(F.col("first_id").alias("its_id"))
+    sets = plain.join(chosen, F.col("doc_id").eqNullSafe(F.col("its_id")), "left_semi").select("text")
+    # Rows may share an id, or have none, so the texts found by id are told apart by their own keys.
+    sets = sets.mapInArrow(_shingle_sets, "text_key long, shingles binary").dropDuplicates(["text_key"])
 
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int")

@@ -102,6 +102,15 @@ def test_near_duplicates(make_docs, odd_texts, monkeypatch):
     assert sorted((r.doc_id or 0, r.class_id or 0, r.n_links) for r in ids) == [(0, 0, 0), (0, 3, 1), (3, 3, 1)]
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(make_docs):
+    rng, base = random.Random(4), prose(78, 150).split()
+    near = [_edited(base, 1, rng) for _ in range(6)]
+    rows = [(1, near[0]), (1, near[0]), (2, near[1]), (2, prose(79, 90)), (3, near[2]), (3, near[3]), (None, near[4]), (None, near[5]), (None, near[5]), (None, None)]
+    got = jaccard_join.near_duplicates(make_docs(rows)).collect()
+    expected = [(i or 0, len(found)) for (i, _), found in zip(rows, _links(list(_sets([t for _, t in rows]))))]
+    assert sorted((r.doc_id or 0, r.n_links) for r in got) == sorted(expected)
+
+
 def test_pruning_keeps_similar_pairs():
     assert jaccard_join.fewest_matches(25, 0.8) < jaccard_join.fewest_matches(125, 0.8) < 100
     same = np.zeros((1, jaccard_join.HASHES), dtype=np.uint16)
