@@ -6,7 +6,8 @@ overlapping windows of the items' own size: items are partitioned into classes b
 doubling size, and each class has windows of twice its size, so that an item lies
 whole inside one of them. MinHash values shared by a window and an item make a
 candidate, and the exact share of the item's shingles that the document contains
-decides. For the smallest items, windows are single shingles, which need no MinHash.
+decides. Items of few distinct shingles, because they are short or repeat themselves, would
+be lost in such windows: for them, windows are single shingles, which need no MinHash.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ class Items:
                 self.ids.append(item)
                 self.sets.append(np.unique(keys[a:b]))
                 sizes.append(max(0, int(b - a - 1).bit_length() - (SMALLEST.bit_length() - 1)))
-        tiny = np.array([len(s) < SMALLEST // 2 for s in self.sets], dtype=bool)
+        tiny = np.array([len(s) < (SMALLEST << size) // 2 for s, size in zip(self.sets, sizes)], dtype=bool)
         short = [np.zeros(0, dtype=np.uint64), *(s for s, t in zip(self.sets, tiny) if t)]
         self.short = np.unique(np.concatenate(short))
         self.tiny = np.flatnonzero(tiny)

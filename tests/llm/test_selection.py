@@ -28,6 +28,13 @@ def test_benchmark_items_in_long_documents(spark, make_docs, odd_texts, monkeypa
     assert decontamination.find_items(make_docs(rows).where("false"), benchmark).collect() == []
 
 
+def test_benchmark_items_that_repeat_themselves(spark, make_docs):
+    items = [(i, " ".join([prose(6000 + i, 10)] * 100)) for i in range(30)]
+    rows = [(i, f"{prose(i, 3000 + 37 * i)} {t} {prose(i + 50, 3000)}") for i, t in items]
+    got = decontamination.find_items(make_docs(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in got) == [(i, i, 1.0) for i, _ in items]
+
+
 def _targets(sizes):
     weight = {s: i % 3 + 1 for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, (s or "").encode())))}
     target, left = {}, dict(sizes)
