@@ -9,8 +9,10 @@ from starmart.llm import language_id
 from starmart.llm.decontamination import find_items
 from starmart.llm.exact_dedup import find_copies
 from starmart.llm.jaccard_join import near_duplicates
+from starmart.llm.lexical_search import search
 from starmart.llm.licence_scan import page_files, scan_licences
 from starmart.llm.lm_scoring import score_documents
+from starmart.llm.main_text import extract_text
 from starmart.llm.mixing import plan_mix
 from starmart.llm.secret_scan import find_secrets
 from starmart.llm.sharding import place
@@ -90,3 +92,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     net = language_id.train(language_id.examples(docs.where(~held_out)))
     return language_id.predict_language(docs, net).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return search(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, without menus, adverts and other furniture."""
+    return extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
