@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import CUSTOMERS, MERCHANTS, TRANS_TYPES
 from starmart.operators import dimensions as dims
+from starmart.operators import history as hist
 from starmart.operators import star as st
+from starmart.operators.refunds import match_refunds
 from starmart.operators.retention import retention_cohorts
 from starmart.operators.summary import StarView
 from starmart.plans import reports as rep
@@ -76,6 +78,20 @@ def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.join_back(st.build_star(read_transactions(spark, data_dir)))
 
 
+def card_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand and type of each card number as dated versions, one for each stretch of equal attributes."""
+    flat = read_transactions(spark, data_dir)
+    versions = hist.dated_versions(flat, "cardno", ("card_brand", "card_type"), hist.hot_in(flat, "cardno"), undated=True)
+    return hist.version_history(versions, "cardno")
+
+
+def refund_purchase_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund with the latest purchase of the card at the merchant that is large enough."""
+    flat = read_transactions(spark, data_dir)
+    n_rows = flat.count()
+    return match_refunds(st.number_records(flat, n_rows=n_rows), n_rows)
+
+
 def dimension_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each of the five dimensions."""
     return st.dimension_counts(st.build_star(read_transactions(spark, data_dir)))

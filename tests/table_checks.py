@@ -7,7 +7,7 @@ import os
 from pathlib import Path
 
 PROJECT_TABLES = ("card_transactions", "transaction_feed", "card_registry", "trans_type_codes", "stored_fact",
-    "stored_customers", "stored_merchants", "stored_dates")
+    "stored_customers", "stored_merchants", "stored_dates", "record_deliveries", "feed_manifest")
 
 
 def data_root() -> Path:

@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from starmart.plans import estimates, feed, quality, warehouse
+from starmart.plans import estimates, feed, quality, stored_star, warehouse
 from starmart.schema import FEED_SCHEMA, FLAT_SCHEMA
 
 # Queries whose output has rows even without input.
@@ -21,7 +21,10 @@ def empty_dir(spark, tmp_path_factory):
     spark.createDataFrame([], "cid bigint, cardno string, card_brand string, card_type string").write.parquet(
         f"{folder}/card_registry.parquet")
     for name, columns in (
-        ("stored_fact", "pid bigint, cid bigint, ttc bigint, mcc bigint, date_key bigint"), ("stored_customers", "pid bigint"),
+        ("stored_fact", "tid bigint, record_id bigint, pid bigint, cid bigint, ttc bigint, mcc bigint, date_key bigint, tdate timestamp_ntz, amount double"),
+        ("record_deliveries", "record_id bigint, delivery_no bigint, pid bigint, cardno string, card_brand string, card_type string, "
+         "tdate timestamp_ntz, amount double, ttc bigint, mcc bigint"),
+        ("feed_manifest", "file_name string, expected_lines bigint, crc_sum bigint"), ("stored_customers", "pid bigint"),
         ("stored_merchants", "mcc bigint"), ("stored_dates", "date_key bigint"),
     ):
         spark.createDataFrame([], columns).write.parquet(f"{folder}/{name}.parquet")
@@ -32,9 +35,9 @@ def empty_dir(spark, tmp_path_factory):
 
 
 QUERIES = [
-    (m, name) for m in (warehouse, quality, feed, estimates)
+    (m, name) for m in (warehouse, quality, feed, estimates, stored_star)
     for name, fn in inspect.getmembers(m, inspect.isfunction)
-    if fn.__module__ == m.__name__ and not name.startswith("_")
+    if fn.__module__ == m.__name__ and next(iter(inspect.signature(fn).parameters.values())).name == "spark" and "data_dir" in inspect.signature(fn).parameters
 ]
 
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 import pytest
 
 from table_checks import data_root, duck, rows_equal
-from starmart.plans import estimates, feed, quality, warehouse
+from starmart.plans import estimates, feed, quality, stored_star, warehouse
 from starmart.plans.sql import available, reference_sql
 
-MODULES = (warehouse, quality, feed, estimates)
+MODULES = (warehouse, quality, feed, estimates, stored_star)
 
 
 def query(name):
