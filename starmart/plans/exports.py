@@ -19,7 +19,7 @@ from starmart.session import fresh_dir
 from starmart.sources import store
 from starmart.sources.delimited import read_delimited, write_delimited
 from starmart.sources.feed import redelivery_dedup
-from starmart.sources.tables import TRANSACTIONS, read_feed, read_registry, read_transactions, table_path
+from starmart.sources.tables import TRANSACTIONS, read_feed, read_registry, read_table, read_transactions, table_path
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +111,10 @@ def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "incremental")
     jobs.build_and_store(spark, read_transactions(spark, data_dir), folder, "parquet")
     return jobs.incremental_load(spark, folder, redelivery_dedup(read_feed(spark, data_dir)))
+
+
+def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A day's run on the star of the batch records: sound delivered files loaded, the others held back, reports renewed."""
+    folder = fresh_dir(spark, "daily")
+    jobs.build_and_store(spark, read_transactions(spark, data_dir), f"{folder}/schema")
+    return jobs.daily_run(spark, folder, read_feed(spark, data_dir), read_table(spark, data_dir, "feed_manifest"))

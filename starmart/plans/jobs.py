@@ -12,6 +12,7 @@ import logging
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,15 @@ from starmart.model import CUSTOMERS, MERCHANTS, TRANS_TYPES
 from starmart.operators import star as st
 from starmart.operators.dimensions import card_dimension, check_conflicts, date_dimension, natural_dimension
 from starmart.operators.numbering import asc, number_rows
+from starmart.functions import money
+from starmart.operators.quality import feed_completeness
 from starmart.operators.upsert import max_key
 from starmart.plans import reports as rep
 from starmart.schema import CARD_TRIPLE, FACT_COLUMNS, FLAT_COLUMNS, REPORT_DDL, STAR_DDL, STAR_TABLES
+from starmart.session import stored_once
 from starmart.sources import store
 from starmart.sources.delimited import read_delimited, read_flat_delimited, write_delimited
+from starmart.sources.feed import redelivery_dedup
 
 log = logging.getLogger(__name__)
 T = TypeVar("T")
@@ -178,10 +183,13 @@ def incremental_load(spark: SparkSession, star_folder: str, records: DataFrame,
     fresh = records.join(store.loaded_lines(spark, folder), ["file_name", "line_no"], "left_anti")
 
     start_tid = max_key(star.fact, "tid") + 1
-    numbered = number_rows(
+    # Stored, as every table below is written from these records.
+    numbered = stored_once(number_rows(
         fresh, [asc("received_at"), asc("file_name"), asc("line_no")], "tid",
         collapse_duplicates=False, start=start_tid, **numbering,
-    )
+    ), "new-records")
+    if numbered.isEmpty():
+        return store.stored_counts(spark, folder, "parquet", STAR_TABLES)
     flat_new = numbered.select("tid", *FLAT_COLUMNS)
 
     triples = flat_new.select(*CARD_TRIPLE).distinct()
@@ -207,8 +215,42 @@ def incremental_load(spark: SparkSession, star_folder: str, records: DataFrame,
     for name, df in dims_new.items():
         store.write_table(df, folder, name, "parquet", mode="append", load_id=attempt)
     store.write_table(fact_new, folder, "Fact", "parquet", mode="append", load_id=attempt)
-    fresh.select("file_name", "line_no", F.lit(attempt).alias(store.LOAD_ID)).write.mode("append").parquet(
+    numbered.select("file_name", "line_no", F.lit(attempt).alias(store.LOAD_ID)).write.mode("append").parquet(
         f"{folder}/{store.LOADED_LINES}"
     )
     store.finish_load(spark, folder, attempt)
     return store.stored_counts(spark, folder, "parquet", STAR_TABLES)
+
+
+#: What a delivered file copy must not be if its records are to be loaded.
+UNSOUND = ("truncated", "surplus", "altered")
+HELD_FILES = "HeldFiles"
+
+
+def daily_run(spark: SparkSession, output_folder: str, lines: DataFrame, manifest: DataFrame, year: int = 2019) -> DataFrame:
+    """Load a day's delivered files into the stored star and bring the seven reports up to date.
+
+    ``lines`` are all delivered lines so far and ``manifest`` what the sender
+    says it sent. File copies that are truncated, altered or too long are held back
+    and listed with their status in ``<output>/HeldFiles``; once a sound copy
+    arrives, the next run loads that. Files loaded before are skipped, so a run
+    with the same files changes nothing. Star and reports lie where
+    :func:`full_refresh` puts them. Returns each table's name, the rows it holds when
+    read back and the exact total of its value column, if it has one.
+    """
+    out = output_folder.rstrip("/")
+    feed_completeness(lines, manifest).where(F.col("status").isin(*UNSOUND)).write.mode("overwrite").parquet(f"{out}/{HELD_FILES}")
+    held = spark.read.parquet(f"{out}/{HELD_FILES}")
+    log.warning("%d file copies held back, see %s", held.count(), f"{out}/{HELD_FILES}")
+    sound = lines.join(held.select("file_name", "received_at"), ["file_name", "received_at"], "left_anti")
+    incremental_load(spark, f"{out}/schema", redelivery_dedup(sound))
+    star = store.load_star(spark, f"{out}/schema")
+    paths, _ = export_reports(spark, rep.star_view(star), f"{out}/reports", year)
+    tables = {**star.tables(), **{name: read_delimited(spark, path, REPORT_DDL[name]) for name, path in paths.items()}}
+    return reduce(DataFrame.unionAll, [_rows_and_value(name, df) for name, df in tables.items()])
+
+
+def _rows_and_value(name: str, df: DataFrame) -> DataFrame:
+    value = next((c for c in ("amount", "TotalTransactionValue") if c in df.columns), None)
+    total = money.as_double(money.exact_sum(value)) if value else F.lit(None).cast("double")
+    return df.agg(F.count("*").alias("row_count"), total.alias("total_value")).select(F.lit(name).alias("table_name"), "row_count", "total_value")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import CUSTOMERS, MERCHANTS, TRANS_TYPES
 from starmart.operators.history import as_of_join, dated_versions, hot_in
 from starmart.operators.skew import salted_join
+from starmart.plans.jobs import run_together
 from starmart.session import fresh_dir
 from starmart.sources import fact_store
 from starmart.sources.tables import read_registry, read_table, read_transactions
@@ -23,9 +26,12 @@ RESOLVED_COLUMNS = ("tid", "pid", "pname", "age", "gender", "cid", "cardno", "ca
 def store_dated_dimensions(flat: DataFrame, folder: str) -> None:
     """Write the dimensions of flat records, each row with the time from which it holds."""
     n_rows = flat.count()
-    for name, key, attributes in DATED_DIMENSIONS:
+
+    def write(name: str, key: str, attributes: tuple[str, ...]) -> None:
         dated_versions(flat, key, attributes, hot_in(flat, key, n_rows)).write.parquet(f"{folder}/{name}")
 
+    run_together({dim[0]: partial(write, *dim) for dim in DATED_DIMENSIONS})
+
 
 def resolve_as_of(spark: SparkSession, fact: DataFrame, registry: DataFrame, folder: str) -> DataFrame:
     """Each fact row once, with the attributes that its keys had at its time in the dated dimensions under ``folder``.

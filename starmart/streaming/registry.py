@@ -1,9 +1,10 @@
 """Card registry maintained from the delivered-files stream.
 
 Every micro-batch adds the card numbers it sees that the registry does not
-hold yet, numbered after the registry's largest key in card-number order,
-with the brand and type of the card's first line in the batch. New cards
-are written as a per-batch delta, so a replayed batch renumbers nothing.
+hold yet, numbered after the registry's largest key: file copies in order of
+arrival, the cards of a copy in card-number order. Brand and type come from
+the card's first line. Keys therefore don't depend on how many copies a batch
+takes. New cards are written as a per-batch delta, so a replayed batch renumbers nothing.
 """
 
 from __future__ import annotations
@@ -42,12 +43,12 @@ def start_registry_stream(
         recs = ingest(kept).where(F.col("cardno").isNotNull())
         first = recs.groupBy("cardno").agg(
             F.min(F.struct("received_at", "file_name", "line_no", "card_brand", "card_type")).alias("__f")
-        ).select("cardno", F.col("__f.card_brand").alias("card_brand"), F.col("__f.card_type").alias("card_type"))
+        ).select("cardno", "__f.*")
         fresh = first.join(
             known.select(F.col("cardno").alias("__k")).where(F.col("__k").isNotNull()),
             F.col("cardno") == F.col("__k"), "left_anti",
         )
-        numbered = number_rows(fresh, ["cardno"], "cid", collapse_duplicates=False, start=int(largest) + 1)
+        numbered = number_rows(fresh, ["received_at", "file_name", "cardno"], "cid", collapse_duplicates=False, start=int(largest) + 1)
         write_delta(numbered.select("cid", "cardno", "card_brand", "card_type"), f"{state}/cards", batch_id)
         maybe_snapshot(spark, f"{state}/cards", CARD_DDL, batch_id)
         ledger.record(kept, batch_id)
