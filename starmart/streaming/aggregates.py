@@ -6,16 +6,17 @@ ledger as the ingest), parses them, and writes the batch's partial sums
 sums of all deltas, so they are updated after every batch and a replayed
 batch replaces its own delta instead of adding to it.
 
-Event-time lateness: for daily city totals the watermark of a batch is
-seven days before the greatest transaction time of all earlier batches;
-records before it (and undated records) are dropped and counted.
+Event-time lateness: for daily city totals the watermark of a file copy is
+seven days before the greatest transaction time of all copies that arrived
+earlier, however many copies a batch takes; records before it (and undated
+records) are dropped and counted.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -100,6 +101,14 @@ def monthly_trends(spark: SparkSession, state_path: str) -> DataFrame:
     )
 
 
+def _watermarks(records: DataFrame, seen: datetime | None, delay: timedelta) -> DataFrame:
+    """The watermark of each file copy of a batch, NULL for the very first: one row per copy."""
+    copies = records.groupBy("received_at", "file_name").agg(F.max("tdate").alias("latest"))
+    earlier = Window.orderBy("received_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.greatest(F.max("latest").over(earlier), F.lit(seen and seen.isoformat(sep=" ")).cast("timestamp_ntz"))
+    return copies.select("received_at", "file_name", (before - F.make_dt_interval(secs=F.lit(delay.total_seconds()))).alias("watermark"))
+
+
 def start_daily_city_totals(
     lines: DataFrame,
     state_path: str,
@@ -118,13 +127,11 @@ def start_daily_city_totals(
         kept = ledger.first_copies(batch, batch_id).persist()
         recs = ingest(kept).persist()
         seen = read_deltas(spark, f"{state}/progress", progress_ddl, before=batch_id).agg(F.max("max_tdate")).first()[0]
-        on_time = F.col("tdate").isNotNull()
-        if seen is not None:
-            watermark = (seen - delay).isoformat(sep=" ")
-            on_time = on_time & (F.col("tdate") >= F.lit(watermark).cast("timestamp_ntz"))
-        part = _partials(recs.where(on_time), [F.to_date("tdate").alias("day"), "merchant_city"])
+        judged = recs.join(F.broadcast(_watermarks(recs, seen, delay)), ["received_at", "file_name"])
+        on_time = F.col("tdate").isNotNull() & (F.col("watermark").isNull() | (F.col("tdate") >= F.col("watermark")))
+        part = _partials(judged.where(on_time), [F.to_date("tdate").alias("day"), "merchant_city"])
         write_delta(part, f"{state}/sums", batch_id)
-        progress = recs.agg(
+        progress = judged.agg(
             F.max("tdate").alias("max_tdate"),
             F.count(F.when(~on_time, 1)).cast("bigint").alias("dropped"),
         )
