@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import fresh_dir
+from starmart.session import fresh_dir, stored_once
 
 
 def _stored(edges: DataFrame) -> tuple[DataFrame, tuple]:
@@ -24,6 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     or better, keeps the number of edges, and is written to shared storage, so a lost
     executor costs one pass at most. Self-loops keep their node; nulls are ignored.
     """
+    edges = stored_once(edges, "edges")
     loops = edges.where("u = v").select(F.col("u").alias("id"), F.col("v").alias("root"))
     now, digest = _stored(edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     while True:

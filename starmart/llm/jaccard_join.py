@@ -22,7 +22,8 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
@@ -38,6 +39,8 @@ STRETCH = 25
 TOLERANCE = 1e-5
 #: Texts of a bucket that one task compares with their leaders, and texts of a cluster in one block of pairs.
 BUCKET, BLOCK = 20_000, 1_000
+#: Bits of the broadcast table that tells which documents may be needed again.
+MARKS = 1 << 26
 FACTORS = mix(np.arange(HASHES, dtype=np.uint64), 11) | np.uint64(1)
 SKETCH = "doc_id long, text_key long, n_shingles int, sketch binary"
 
@@ -74,7 +77,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "doc_id": part["doc_id"].take(pa.array(full)),
                     "text_key": _text_keys(sets),
                     "n_shingles": np.array([len(s) for s in sets], dtype=np.int32),
-                    "sketch": pa.array([row.tobytes() for row in (least >> np.uint64(48)).astype(np.uint16)], pa.binary()),
+                    "sketch": pa.array([row.tobytes() for row in (mix(least) >> np.uint64(48)).astype(np.uint16)], pa.binary()),
                 })
 
 
@@ -227,11 +230,33 @@ def _verify(similar: float):
     return run
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys, cut = shingles(batch["text"])
-        sets = [np.unique(np.sort(keys[a:b])) for a, b in zip(cut[:-1], cut[1:]) if b > a]
-        yield pa.record_batch({"text_key": _text_keys(sets), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+def _mark(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(MARKS)).alias("mark")
+
+
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bit table of the ids' marks. Its size is fixed: with very many ids it lets more documents through, never fewer."""
+    marks = ids.select(_mark(ids.columns[0]))
+    bit = F.expr("shiftleft(1L, cast(mark % 64 as int))")
+    words = marks.groupBy(F.floor(F.col("mark") / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(MARKS // 64, dtype=np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table
+
+
+def _shingle_sets(marked: Broadcast):
+    """Text keys and shingles of the documents with a marked id."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mark = batch["mark"].to_numpy()
+            wanted = batch.filter(pa.array(marked.value[mark >> 6] >> (mark & 63) & 1 == 1))
+            for at in range(0, wanted.num_rows, 500):
+                keys, cut = shingles(wanted["text"].slice(at, 500))
+                sets = [np.unique(np.sort(keys[a:b])) for a, b in zip(cut[:-1], cut[1:]) if b > a]
+                yield pa.record_batch({"text_key": _text_keys(sets), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+
+    return run
 
 
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
@@ -257,10 +282,9 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     clusters = connected_components(candidate_links(texts, similar)).select(F.col("id").alias("text_key"), F.col("root").alias("cluster"))
     clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("n")), "cluster").join(texts, "text_key").write.parquet(f"{folder}/clusters")
     members = spark.read.parquet(f"{folder}/clusters")
-    chosen = members.select(F.col("first_id").alias("its_id"))
-    sets = plain.join(chosen, F.col("doc_id").eqNullSafe(F.col("its_id")), "left_semi").select("text")
-    # Rows may share an id, or have none, so the texts found by id are told apart by their own keys.
-    sets = sets.mapInArrow(_shingle_sets, "text_key long, shingles binary").dropDuplicates(["text_key"])
+    marked = spark.sparkContext.broadcast(_marked(members.select("first_id")))
+    # Marks only save work: rows may share an id or a mark, so texts are told apart by their own keys.
+    sets = plain.select(_mark("doc_id"), "text").mapInArrow(_shingle_sets(marked), "text_key long, shingles binary").dropDuplicates(["text_key"])
 
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int")
