@@ -18,6 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import stored_once
+
 #: Kind of secret, a pattern that finds a valid one, the pattern whose matches are taken, the group that counts, its least length.
 FORMATS = (
     (
@@ -37,30 +39,37 @@ HEX = "0123456789abcdef"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 #: P-values are ranked in steps of a tenth of their order of magnitude, down to 1e-30.
 STEPS, LEAST = 10, 30
-SPANS = "array<struct<start:int,end:int,kind:string,value:string>>"
-
+PARTS = "array<struct<kind:string,place:int,gap:int,size:int,value:string>>"
+SPAN = ("start", "end", "kind", "value")
 
-def _spans(text: Column, kind: str, holds: str, pattern: str, group: int, least: int) -> Column:
-    """All matches of one kind as (start, end, kind, value), in code points.
 
-    The parts of the text between the matches give their places: a match starts
-    after all earlier parts and matches.
-    """
-    parts = F.arrays_zip(
+def _parts(text: Column, kind: str, holds: str, pattern: str, group: int, least: int) -> Column:
+    """All matches of one kind in order, each with its length and that of the text since the one before, in code points."""
+    found = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    part = lambda x, at: F.struct(
+        F.lit(kind).alias("kind"), at.alias("place"), F.length(x["gap"]).alias("gap"), F.length(x["match"]).alias("size"),
+        F.when(F.length(x["value"]) >= least, x["value"]).alias("value"))
+    return F.when(text.rlike(holds), F.filter(F.transform(found, part), lambda x: x["size"].isNotNull())).otherwise(F.array()).cast(PARTS)
+
 
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), x["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span).cast(SPANS)).alias("spans"))
+def _spans(parts: DataFrame) -> DataFrame:
+    """One row per valid match: row, start, end, kind, value. A match starts after all earlier ones of its kind and the gaps before them."""
+    upto = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    placed = parts.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(upto).cast("int"))
+    return placed.where("value is not null").select("row", (F.col("end") - F.col("size")).alias("start"), "end", "kind", "value")
 
-    valid = F.filter(F.aggregate(parts, none, step)["spans"], lambda s: F.length(s["value"]) >= least)
-    return F.when(text.rlike(holds), valid).otherwise(F.array().cast(SPANS))
+
+def _apart(spans: DataFrame) -> DataFrame:
+    """The spans without long strings that touch a known format."""
+    known, upto = F.col("kind") != RANDOM[0], (Window.unboundedPreceding, 0)
+    before = F.max(F.when(known, F.col("end"))).over(Window.partitionBy("row").orderBy("start", "end", "kind").rowsBetween(*upto))
+    after = F.min(F.when(known, F.col("start"))).over(Window.partitionBy("row").orderBy(F.desc("start"), F.desc("end"), F.desc("kind")).rowsBetween(*upto))
+    touches = F.coalesce(before > F.col("start"), F.lit(False)) | F.coalesce(after < F.col("end"), F.lit(False))
+    return spans.withColumn("touches", touches).where(known | ~F.col("touches")).drop("touches")
 
 
 def _tail(z: Column) -> Column:
@@ -68,30 +77,37 @@ def _tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(0.07056 * z * z * z + 1.5976 * z, F.lit(200.0))))
 
 
-def randomness(value: Column) -> Column:
-    """The chance that a random string of this length and encoding looks as regular as this one.
+def _counted(value: Column, alphabet: str) -> Column:
+    """What the tests need to know of a string: its characters' squared numbers, and how neighbours relate."""
+    chars, number = F.split(value, ""), lambda x: F.lit(x).cast("double")
+    squares = F.aggregate(
+        F.array_distinct(chars), number(0), lambda s, c: s + F.pow(F.size(F.filter(chars, lambda x: x == c)).cast("double"), F.lit(2.0))
+    )
+    places = F.transform(chars, lambda c: F.position(c, F.lit(alphabet)) - (len(alphabet) + 1) / 2)
+    none = F.struct(number(None).alias("last"), number(0).alias("turns"), number(0).alias("product"))
+    both = lambda s, x: F.coalesce(s["last"] * x, number(0))
+    pairs = F.aggregate(places, none, lambda s, x: F.struct(
+        x.cast("double").alias("last"), (s["turns"] + (both(s, x) < 0).cast("double")).alias("turns"), (s["product"] + both(s, x)).alias("product")))
+    return F.struct(number(len(alphabet)).alias("size"), F.length(value).cast("double").alias("n"), squares.alias("squares"), pairs.alias("pairs"))
+
+
+def with_randomness(strings: DataFrame, judged: Column) -> DataFrame:
+    """Strings (value) with p, the chance that a random string of this length and encoding looks as regular; NULL for those not judged.
 
     Strings of hexadecimal digits in one case are judged over 16 characters, all
     others over the 64 of base64. The three tests are combined by Fisher's method.
     """
+    value = F.col("value")
     is_hex = value.rlike("[0-9]") & value.rlike("^([0-9a-f]+|[0-9A-F]+)$")
-    size = F.when(is_hex, 16.0).otherwise(64.0)
-    chars = F.split(F.when(is_hex, F.lower(value)).otherwise(F.translate(value, "-_", "+/")), "")
-    n = F.length(value).cast("double")
-    squares = F.aggregate(
-        F.array_distinct(chars), F.lit(0.0), lambda s, c: s + F.pow(F.size(F.filter(chars, lambda x: x == c)).cast("double"), F.lit(2.0))
-    )
-    uneven = (size / n * squares - n - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
-    place = lambda c: F.position(c, F.when(is_hex, F.lit(HEX)).otherwise(F.lit(BASE64))) - (size + 1) / 2
-    places = F.transform(chars, place)
-    pairs = F.zip_with(F.slice(places, F.lit(1), F.size(places) - 1), F.slice(places, F.lit(2), F.size(places) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    turns = F.size(F.filter(pairs, lambda p: p["a"] * p["b"] < 0))
-    runs = F.abs(turns - (n - 1) / 2) / F.sqrt((n - 1) / 4)
-    product = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + p["a"] * p["b"])
-    serial = F.abs(product) / ((size * size - 1) / 12) / F.sqrt(n - 1)
-    half = -(F.log(_tail(uneven)) + F.log(2 * _tail(runs)) + F.log(2 * _tail(serial)))
-    half = F.greatest(half, F.lit(0.0))
-    return F.exp(-half) * (1 + half + half * half / 2)
+    counted = F.when(judged & is_hex, _counted(F.lower(value), HEX)).when(judged, _counted(F.translate(value, "-_", "+/"), BASE64))
+    # A column of its own, as the formula below uses each number many times.
+    strings = strings.withColumn("c", counted)
+    size, n = F.col("c.size"), F.col("c.n")
+    uneven = (size / n * F.col("c.squares") - n - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
+    runs = F.abs(F.col("c.pairs.turns") - (n - 1) / 2) / F.sqrt((n - 1) / 4)
+    serial = F.abs(F.col("c.pairs.product")) / ((size * size - 1) / 12) / F.sqrt(n - 1)
+    half = F.greatest(-(F.log(_tail(uneven)) + F.log(2 * _tail(runs)) + F.log(2 * _tail(serial))), F.lit(0.0))
+    return strings.withColumn("p", F.when(F.col("c").isNotNull(), F.exp(-half) * (1 + half + half * half / 2))).drop("c")
 
 
 def _length_class(value: Column) -> Column:
@@ -124,18 +140,17 @@ def find_secrets(docs: DataFrame, missed: float = MISSED) -> DataFrame:
     are. An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
-    found = docs.select(
-        "doc_id",
-        reduce(F.concat, [_spans(text, *kind) for kind in FORMATS]).alias("known"),
-        _spans(text, *RANDOM).alias("long"),
-    )
-    apart = F.filter("long", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (k["end"] > r["start"])))
-    found = found.withColumn("long", apart)
-    strings = found.where(F.size("long") > 0).select(F.explode("long.value").alias("value"))
-    limits = word_limits(strings.select("value", randomness(F.col("value")).alias("p")), missed)
-
-    def is_random(value: Column) -> Column:
-        limit = reduce(lambda c, x: c.when(_length_class(value) == x[0], F.lit(x[1])), limits.items(), F.when(F.lit(False), F.lit(0.0)))
-        return randomness(value) > F.coalesce(limit, F.lit(0.0))
-
-    return found.select("doc_id", "known", F.filter("long", lambda s: is_random(s["value"])).alias("random"))
+    # The texts are read once; what follows works on their matches.
+    found = stored_once(docs.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.concat(*[_parts(text, *kind) for kind in (*FORMATS, RANDOM)]).alias("parts")
+    ), "secrets")
+    spans = _apart(_spans(found.select("row", F.inline("parts"))))
+    judged = stored_once(with_randomness(spans, F.col("kind") == RANDOM[0]), "secret-spans")
+    limits = word_limits(judged.where("p is not null"), missed)
+    limit = reduce(lambda c, x: c.when(_length_class(F.col("value")) == x[0], F.lit(x[1])), limits.items(), F.when(F.lit(False), F.lit(0.0)))
+    secrets = judged.where(F.col("p").isNull() | (F.col("p") > F.coalesce(limit, F.lit(0.0))))
+
+    listed = lambda random: F.collect_list(F.when((F.col("kind") == RANDOM[0]) == random, F.struct(*SPAN)))
+    by_row = secrets.groupBy("row").agg(listed(False).alias("known"), listed(True).alias("random"))
+    some = lambda c: F.coalesce(c, F.array().cast(by_row.schema[c].dataType)).alias(c)
+    return found.select("row", "doc_id").join(by_row, "row", "left").select("doc_id", some("known"), some("random"))

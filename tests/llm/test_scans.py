@@ -22,7 +22,9 @@ def _known(text):
 def test_known_formats_and_random_strings(make_docs, odd_texts):
     rng = random.Random(7)
     key = lambda n, of=string.ascii_letters + string.digits: "".join(rng.choices(of, k=n))
-    rows = [r for r in odd_texts if len(r[1] or "") < 10_000] + [
+    many = " ".join(f"{rng.getrandbits(160):040x}" + rng.choice(["", "  package-lock/resolved-integrity-sum", " token=abcdefgh1"]) for _ in range(10_000))
+    rows = odd_texts + [
+        (99, many),
         (100, "é😀 password=abcdefgh1 token=x secret: 'abcdefghij' Token = \"ABCDEFGH.\""),
         (101, "token=secret: abcdefghijk apikey:12345678 API_KEY=1234567"),
         (102, f"AKIA{'A1' * 8} AKIAAKIA123 AKIAAKIA12345678 {'0a' * 16} {'0a' * 15} {'f' * 40}g"),
