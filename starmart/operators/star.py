@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import calendar as cal
-from starmart.model import CUSTOMERS, MERCHANTS, TRANS_TYPES
+from starmart.model import CUSTOMERS, MERCHANTS, NATURAL_DIMENSIONS, TRANS_TYPES
 from starmart.operators.dimensions import (
     card_dimension,
     check_conflicts,
@@ -160,10 +160,11 @@ def join_back(star: Star) -> DataFrame:
     )
 
 
-def dimension_counts(star: Star) -> DataFrame:
-    """Row count of each of the five dimensions, as one small table."""
+def dimension_counts(flat: DataFrame) -> DataFrame:
+    """Row count of each of the five dimensions of flat records, as one small table. Nothing is numbered or stored for it."""
     order = ["DimCustomers", "DimTransTypes", "DimMerchants", "DimCards", "DimDate"]
-    dims = star.dimensions()
+    dims = {d.table: natural_dimension(flat, d) for d in NATURAL_DIMENSIONS}
+    dims |= {"DimCards": flat.select(*CARD_TRIPLE).distinct(), "DimDate": date_dimension(flat)}
     parts = [
         dims[name].agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.col("row_count").cast("bigint")

@@ -94,7 +94,7 @@ def refund_purchase_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each of the five dimensions."""
-    return st.dimension_counts(st.build_star(read_transactions(spark, data_dir)))
+    return st.dimension_counts(read_transactions(spark, data_dir))
 
 
 def dim_customers_latest(spark: SparkSession, data_dir: str) -> DataFrame:

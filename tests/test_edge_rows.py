@@ -91,7 +91,8 @@ def test_cube(view):
 
 def test_star_sizes(flat):
     star = st.build_star(flat, rows_per_bucket=2)
-    counts = {r.table_name: r.row_count for r in st.dimension_counts(star).collect()}
+    counts = {r.table_name: r.row_count for r in st.dimension_counts(flat).collect()}
+    assert counts == {name: table.count() for name, table in star.dimensions().items()}
     assert counts == {"DimCustomers": 6, "DimTransTypes": 2, "DimMerchants": 4, "DimCards": 5, "DimDate": 7}
     fact = star.fact.collect()
     assert len(fact) == 7 and sorted(r.tid for r in fact) == list(range(1, 8))
