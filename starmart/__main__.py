@@ -1,6 +1,6 @@
 """Command line: run the warehouse jobs.
 
-    python -m starmart refresh --input <flat records> --output <folder> [--input-format csv]
+    python -m starmart refresh --input <flat records> --output <folder> [--input-format csv|lines]
     python -m starmart build-star --input <flat records> --output <folder>
     python -m starmart reports --star <folder> --output <folder> [--year 2019]
 
@@ -20,14 +20,14 @@ def main(argv: list[str] | None = None) -> None:
     refresh = sub.add_parser("refresh", help="load records, write the star and the seven reports")
     refresh.add_argument("--input", required=True)
     refresh.add_argument("--output", required=True)
-    refresh.add_argument("--input-format", choices=["parquet", "csv"], default="parquet")
+    refresh.add_argument("--input-format", choices=["parquet", "csv", "lines"], default="parquet")
     refresh.add_argument("--star-format", choices=["parquet", "csv"], default="parquet")
     refresh.add_argument("--year", type=int, default=2019)
     refresh.add_argument("--strict", action="store_true", help="stop on dimension keys with several rows")
     build = sub.add_parser("build-star", help="load records and store the star")
     build.add_argument("--input", required=True)
     build.add_argument("--output", required=True)
-    build.add_argument("--input-format", choices=["parquet", "csv"], default="parquet")
+    build.add_argument("--input-format", choices=["parquet", "csv", "lines"], default="parquet")
     reports = sub.add_parser("reports", help="write the seven reports from a stored star")
     reports.add_argument("--star", required=True)
     reports.add_argument("--output", required=True)

@@ -20,16 +20,15 @@ from starmart.operators.numbering import (
     number_within,
     tile_of_rank,
 )
+from starmart.operators.summary import measures
 from starmart.session import stored_once
 
 
 def entity_totals(records: DataFrame, key: str = "pid", extra_keys: list[str] | None = None) -> DataFrame:
     """Rows (n) and exact value (v, decimal; NULL when no amount) per entity."""
     keys = (extra_keys or []) + [key]
-    return records.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        money.exact_sum("amount").alias("v"),
-    )
+    n, value, _ = measures(records)
+    return records.groupBy(*keys).agg(n.alias("n"), value.alias("v"))
 
 
 def assign_tiles(totals: DataFrame, key: str = "pid", tiles: int = 10, **numbering) -> DataFrame:

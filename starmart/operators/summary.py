@@ -37,7 +37,8 @@ class StarView:
 
     ``records`` holds the fact-level columns (keys, ``tdate``, ``amount`` and
     any attributes carried on the record); ``dimensions`` maps each
-    dimension to its table of attribute rows.
+    dimension to its table of attribute rows. Records may be summed up
+    beforehand (see :func:`measures`).
     """
 
     records: DataFrame
@@ -72,6 +73,16 @@ class StarView:
         raise ValueError(f"unknown attribute {attr!r}")
 
 
+def measures(records: DataFrame) -> tuple[Column, Column, Column]:
+    """Aggregates for the rows, exact value and non-NULL amounts of records.
+
+    ``records`` may also be partial sums of records: rows that hold __n, __s and __nn.
+    """
+    if N in records.columns:
+        return F.sum(N), money.resum(S), F.sum(NN)
+    return F.count(F.lit(1)), money.exact_sum("amount"), F.count("amount")
+
+
 def _row_attr(records: DataFrame, attr: str) -> Column:
     if attr in records.columns:
         return F.col(attr)
@@ -98,15 +109,11 @@ def partial_sums(view: StarView, by: list[str], where: Column | None = None) ->
         else:
             dims_needed.setdefault(d, []).append(a)
 
-    pre = recs.select(
+    n, total, non_null = measures(recs)
+    pre = recs.groupBy(
         *[_row_attr(recs, a).alias(a) for a in row_attrs],
         *[F.col(d.key).alias(f"__key_{d.key}") for d in dims_needed],
-        money.exact("amount").alias("__amt"),
-    ).groupBy(*row_attrs, *[f"__key_{d.key}" for d in dims_needed]).agg(
-        F.count(F.lit(1)).alias(N),
-        F.sum("__amt").cast(money.TOTAL_DECIMAL).alias(S),
-        F.count("__amt").alias(NN),
-    )
+    ).agg(n.alias(N), total.alias(S), non_null.alias(NN))
 
     weight = F.lit(1).cast("long")
     for d, attrs in dims_needed.items():

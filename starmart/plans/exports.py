@@ -15,10 +15,12 @@ from starmart.operators.upsert import append_new_cards, latest_customers, max_ke
 from starmart.plans import jobs
 from starmart.plans import reports as rep
 from starmart.schema import REPORT_DDL, STAR_DDL
-from starmart.session import fresh_dir
+from starmart.plans.running_reports import refresh_reports
+from starmart.session import fresh_dir, stored_once
 from starmart.sources import store
 from starmart.sources.delimited import read_delimited, write_delimited
 from starmart.sources.feed import redelivery_dedup
+from starmart.sources.record_lines import read_records, write_records
 from starmart.sources.tables import TRANSACTIONS, read_feed, read_registry, read_table, read_transactions, table_path
 
 
@@ -118,3 +120,26 @@ def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "daily")
     jobs.build_and_store(spark, read_transactions(spark, data_dir), f"{folder}/schema")
     return jobs.daily_run(spark, folder, read_feed(spark, data_dir), read_table(spark, data_dir, "feed_manifest"))
+
+
+def flat_records_text_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records written to one text file with a record on each line, and read back by many tasks."""
+    path = fresh_dir(spark, "record-lines")
+    write_records(read_transactions(spark, data_dir), path)
+    return read_records(spark, path)
+
+
+def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven reports after the batch records and two loads of delivered files, each load read once.
+
+    The second load holds the files that arrived in the later half of the time.
+    """
+    folder = fresh_dir(spark, "running-reports")
+    refresh_reports(spark, folder, read_transactions(spark, data_dir))
+    delivered = stored_once(redelivery_dedup(read_feed(spark, data_dir)), "delivered")
+    first, last = delivered.agg(F.min("received_at"), F.max("received_at")).first()
+    paths = {}
+    for later in (False, True):
+        half = delivered.where((F.col("received_at") > F.lit(first + (last - first) / 2)) == later) if first else delivered
+        paths = refresh_reports(spark, folder, half)
+    return rep.stacked({name: read_delimited(spark, path, REPORT_DDL[name]) for name, path in paths.items()})

@@ -31,6 +31,7 @@ from starmart.session import stored_once
 from starmart.sources import store
 from starmart.sources.delimited import read_delimited, read_flat_delimited, write_delimited
 from starmart.sources.feed import redelivery_dedup
+from starmart.sources.record_lines import read_records
 
 log = logging.getLogger(__name__)
 T = TypeVar("T")
@@ -48,9 +49,14 @@ def run_together(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
 
 
 def read_input(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Flat records from Parquet or pipe-delimited text."""
+    """Flat records from Parquet, pipe-delimited text ("csv") or text with one record on each line ("lines").
+
+    Quoted fields of "csv" may hold line breaks, so a file is read by one task; a file of "lines" is read by many.
+    """
     if fmt == "csv":
         return read_flat_delimited(spark, path)
+    if fmt == "lines":
+        return read_records(spark, path)
     return spark.read.parquet(path).select(*FLAT_COLUMNS)
 
 
@@ -99,6 +105,14 @@ def build_and_store(
     return store.stored_counts(spark, folder, fmt)
 
 
+def write_reports(reports: dict[str, DataFrame], folder: str) -> dict[str, str]:
+    """Write standard reports as one sorted pipe-delimited file each; returns their paths by name."""
+    return run_together({
+        name: (lambda n=name, d=df: write_delimited(d, folder, n, single_file=True, order=rep.report_file_order(n)))
+        for name, df in reports.items()
+    })
+
+
 def export_reports(
     spark: SparkSession, view, folder: str, year: int = 2019, **numbering
 ) -> tuple[dict[str, str], DataFrame]:
@@ -107,10 +121,7 @@ def export_reports(
     Returns the written paths and (report_name, row_count) read back.
     """
     reports = rep.standard_reports(view, year, **numbering)
-    paths = run_together({
-        name: (lambda n=name, d=df: write_delimited(d, folder, n, single_file=True, order=rep.report_file_order(n)))
-        for name, df in reports.items()
-    })
+    paths = write_reports(reports, folder)
     back = [(name, read_delimited(spark, paths[name], REPORT_DDL[name])) for name in reports]
     return paths, _counts(back, "report_name")
 
@@ -139,7 +150,7 @@ def full_refresh(
     """
     out = output_folder.rstrip("/")
     flat = read_input(spark, input_path, input_format)
-    if input_format == "csv":
+    if input_format != "parquet":
         # Parse the text once into a columnar staging table; every later
         # step reads only the columns it needs from there.
         flat.write.mode("overwrite").parquet(f"{out}/staging/flat")

@@ -9,6 +9,8 @@ repeatable.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -287,6 +289,56 @@ def standard_reports(view: StarView, year: int = 2019, **numbering) -> dict[str,
     }
 
 
+COUNTS = ("NumTransactions", "TotalTransactions")
+VALUE = "TotalTransactionValue"
+_MEASURES = (*COUNTS, VALUE, "NumCustomers", "AvgTransactionValue")
+
+
+def stacked(reports: dict[str, DataFrame]) -> DataFrame:
+    """All rows of standard reports in one table: up to three groups as text, number of transactions and value."""
+
+    def rows(name: str, df: DataFrame) -> DataFrame:
+        groups = [F.col(c).cast("string") for c in df.columns if c not in _MEASURES]
+        groups += [F.lit(None).cast("string")] * (3 - len(groups))
+        count = next((F.col(c) for c in COUNTS if c in df.columns), F.lit(None))
+        value = F.col(VALUE) if VALUE in df.columns else F.lit(None)
+        return df.select(
+            F.lit(name).alias("report_name"), *[g.alias(f"group_{i}") for i, g in enumerate(groups, 1)],
+            count.cast("bigint").alias("records"), value.cast("double").alias("total_value"),
+        )
+
+    return reduce(DataFrame.unionAll, [rows(name, df) for name, df in reports.items()])
+
+
+def control_totals(records: DataFrame, reports: dict[str, DataFrame], year: int = 2019) -> DataFrame:
+    """Per standard report: its transactions and value, those of the records it is about, and the difference in value.
+
+    Records whose key has several attribute rows count several times in a report, and undated
+    records are missing from some; both show here. Of the quarterly report only the
+    records of its year count.
+    """
+    in_year = _in_year(records, year)
+    of_year = F.when(in_year, money.exact("amount"))
+    n, total, n_year, total_year = records.agg(
+        F.count(F.lit(1)), money.exact_sum("amount"), F.count_if(in_year), F.sum(of_year).cast(money.TOTAL_DECIMAL)
+    ).first()
+
+    def check(name: str, df: DataFrame) -> DataFrame:
+        count = next((F.coalesce(F.sum(c), F.lit(0)) for c in COUNTS if c in df.columns), F.lit(None))
+        if name == "CubeTransactions":
+            count = count / 8  # every record stands in eight groupings
+        value = money.exact_sum(VALUE) if VALUE in df.columns else F.lit(None).cast(money.TOTAL_DECIMAL)
+        theirs = (n_year, total_year) if name == "Quarterly2019" else (n, total)
+        fact_value = F.lit(theirs[1]).cast(money.TOTAL_DECIMAL)
+        return df.agg(count.cast("bigint").alias("n"), value.alias("v")).select(
+            F.lit(name).alias("report_name"), F.col("n").alias("report_records"), money.as_double("v").alias("report_value"),
+            F.lit(theirs[0]).cast("bigint").alias("fact_records"), money.as_double(fact_value).alias("fact_value"),
+            money.rounded(F.col("v") - fact_value).alias("value_difference"),
+        )
+
+    return reduce(DataFrame.unionAll, [check(name, df) for name, df in reports.items()])
+
+
 def report_file_order(name: str) -> list[Column]:
     """Row order of an exported report file, ties broken by the other keys."""
     a, d = (lambda c: F.col(c).asc_nulls_first()), (lambda c: F.col(c).desc_nulls_last())

@@ -239,3 +239,9 @@ def merchant_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by month of their first transaction, and how many are active again in each later month."""
     return retention_cohorts(read_transactions(spark, data_dir))
+
+
+def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven standard reports reconciled with the records they are about."""
+    view = _view(spark, data_dir)
+    return rep.control_totals(view.records, rep.standard_reports(view))
