@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starmart.llm.text import distinct
 
 GROUP_BYTES = 12 << 20
+LOW = 5  # low bytes of a key's difference, which look random
 SENT = "part int, grp int, keys binary, counts binary"
 
 
@@ -36,29 +37,41 @@ def deal(docs: DataFrame, *columns: str) -> tuple[DataFrame, int]:
 
 
 def pack(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences, all first bytes together, then all second ones: the high planes are nearly zero."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted keys as differences: their three high bytes compressed, as those of near keys are small, then the low ones."""
+    if not len(keys):
+        return b""
+    planes = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+    high = pa.compress(planes[LOW:].tobytes(), codec="zstd", asbytes=True)
+    return len(high).to_bytes(4, "little") + high + planes[:LOW].tobytes()
 
 
 def unpack(block: bytes) -> np.ndarray:
-    planes = np.frombuffer(block, dtype=np.uint8).reshape(8, -1)
+    raw = np.frombuffer(block, dtype=np.uint8)
+    if not len(raw):
+        return np.zeros(0, dtype=np.uint64)
+    end = 4 + int.from_bytes(raw[:4].tobytes(), "little")
+    n = (len(raw) - end) // LOW
+    planes = np.empty((8, n), dtype=np.uint8)
+    planes[:LOW] = raw[end:].reshape(LOW, n)
+    high = pa.decompress(raw[4:end].tobytes(), decompressed_size=(8 - LOW) * n, codec="zstd")
+    planes[LOW:] = np.frombuffer(high, dtype=np.uint8).reshape(8 - LOW, n)
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def pack_counts(counts: np.ndarray) -> bytes:
-    return counts.astype(np.uint64).view(np.uint8).reshape(-1, 8).T[: _width(counts)].tobytes()
-
-
-def _width(counts: np.ndarray) -> int:
-    return max(1, -(-int(counts.max(initial=0)).bit_length() // 8))
+    """Counts as one byte that holds their width, then their compressed bytes."""
+    width = max(1, -(-int(counts.max(initial=0)).bit_length() // 8))
+    planes = counts.astype(np.uint64).view(np.uint8).reshape(-1, 8).T[:width]
+    return bytes([width]) + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def unpack_counts(block: bytes, n: int) -> np.ndarray:
     if not n:
         return np.zeros(0, dtype=np.int64)
-    planes = np.frombuffer(block, dtype=np.uint8).reshape(-1, n)
+    raw = memoryview(block)
+    planes = pa.decompress(raw[1:], decompressed_size=raw[0] * n, codec="zstd")
     out = np.zeros((n, 8), dtype=np.uint8)
-    out[:, : len(planes)] = planes.T
+    out[:, : raw[0]] = np.frombuffer(planes, dtype=np.uint8).reshape(-1, n).T
     return out.view(np.int64).ravel()
 
 
