@@ -22,6 +22,7 @@ from starmart.llm.text import Words, distinct, hash_words, mix, windows
 BACKOFF = 0.4
 ORDER = 3
 ALL_WORDS = np.uint64(0)
+GROUP_BYTES = 16 << 20  # larger groups repeat more of their n-grams, so they send fewer
 SCORES = "doc_id long, n_words long, log_score double, mean_log_score double, backed_off double"
 
 
@@ -96,7 +97,7 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
     counts as `backoff` occurrences. Repeated rows are documents of their own,
     so each of them knows the other's n-grams. An empty table gives no rows.
     """
-    dealt, parts = tallies.deal(docs, "doc_id", "text")
+    dealt, parts = tallies.deal(docs, "doc_id", "text", group_bytes=GROUP_BYTES)
     groups = dealt.groupBy("grp")
 
     def collect(key: tuple, texts: pa.Table) -> pa.Table:

@@ -23,15 +23,15 @@ LOW = 5  # low bytes of a key's difference, which look random
 SENT = "part int, grp int, keys binary, counts binary"
 
 
-def deal(docs: DataFrame, *columns: str) -> tuple[DataFrame, int]:
-    """The named columns and a column grp that deals the documents into groups of about GROUP_BYTES of text.
+def deal(docs: DataFrame, *columns: str, group_bytes: int = GROUP_BYTES) -> tuple[DataFrame, int]:
+    """The named columns and a column grp that deals the documents into groups of about group_bytes of text.
 
     Returns the documents and the number of key partitions that suit their size
     (a power of two). Groups follow from a document's id and text, so a rerun
     deals them alike.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(1, -(-size // GROUP_BYTES))
+    groups = max(1, -(-size // group_bytes))
     parts = 1 << max(3, int(groups).bit_length())
     return docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int").alias("grp"), *columns), parts
 
