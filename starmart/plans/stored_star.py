@@ -10,6 +10,7 @@ from starmart.model import CUSTOMERS, MERCHANTS, TRANS_TYPES
 from starmart.operators.history import as_of_join, dated_versions, hot_in
 from starmart.operators.skew import salted_join
 from starmart.plans.jobs import run_together
+from starmart.plans.purge import purge_before
 from starmart.session import fresh_dir
 from starmart.sources import fact_store
 from starmart.sources.tables import read_registry, read_table, read_transactions
@@ -59,3 +60,9 @@ def incremental_load_by_record_id(spark: SparkSession, data_dir: str) -> DataFra
     fact_store.create(read_table(spark, data_dir, "stored_fact"), read_registry(spark, data_dir), folder)
     fact_store.load_deliveries(spark, folder, read_table(spark, data_dir, "record_deliveries"))
     return fact_store.read_fact(spark, folder)
+
+
+def fact_retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows removed and kept when transactions past their retention period are deleted from the stored star."""
+    dimensions = {"DimCustomers": (read_table(spark, data_dir, "stored_customers"), "pid"), "DimCards": (read_registry(spark, data_dir), "cid")}
+    return purge_before(spark, read_table(spark, data_dir, "stored_fact"), dimensions, fresh_dir(spark, "purged-star"))

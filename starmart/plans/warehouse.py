@@ -14,6 +14,7 @@ from starmart.model import CUSTOMERS, MERCHANTS, TRANS_TYPES
 from starmart.operators import dimensions as dims
 from starmart.operators import history as hist
 from starmart.operators import star as st
+from starmart.operators.linking import linked_groups
 from starmart.operators.refunds import match_refunds
 from starmart.operators.retention import retention_cohorts
 from starmart.operators.summary import StarView
@@ -245,3 +246,8 @@ def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven standard reports reconciled with the records they are about."""
     view = _view(spark, data_dir)
     return rep.control_totals(view.records, rep.standard_reports(view))
+
+
+def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers linked by shared card numbers, with the size of their group."""
+    return linked_groups(read_transactions(spark, data_dir))

@@ -10,7 +10,7 @@ from starmart.plans import estimates, feed, quality, stored_star, warehouse
 from starmart.schema import FEED_SCHEMA, FLAT_SCHEMA
 
 # Queries whose output has rows even without input.
-FIXED_ROWS = {"dimension_counts": 5, "null_profile": 13, "fact_orphan_keys": 5, "report_control_totals": 7}
+FIXED_ROWS = {"dimension_counts": 5, "null_profile": 13, "fact_orphan_keys": 5, "report_control_totals": 7, "fact_retention_purge": 3}
 
 
 @pytest.fixture(scope="module")
