@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import CUSTOMERS, MERCHANTS, TRANS_TYPES
 from starmart.operators.history import as_of_join, dated_versions, hot_in
+from starmart.operators.restatement import monthly_restatements
 from starmart.operators.skew import salted_join
 from starmart.plans.jobs import run_together
 from starmart.plans.purge import purge_before
@@ -66,3 +67,8 @@ def fact_retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed and kept when transactions past their retention period are deleted from the stored star."""
     dimensions = {"DimCustomers": (read_table(spark, data_dir, "stored_customers"), "pid"), "DimCards": (read_registry(spark, data_dir), "cid")}
     return purge_before(spark, read_table(spark, data_dir, "stored_fact"), dimensions, fresh_dir(spark, "purged-star"))
+
+
+def report_restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivery changed the monthly figures of the stored fact."""
+    return monthly_restatements(read_table(spark, data_dir, "stored_fact"), read_table(spark, data_dir, "record_deliveries"))
