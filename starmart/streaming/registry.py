@@ -44,10 +44,9 @@ def start_registry_stream(
         first = recs.groupBy("cardno").agg(
             F.min(F.struct("received_at", "file_name", "line_no", "card_brand", "card_type")).alias("__f")
         ).select("cardno", "__f.*")
-        fresh = first.join(
-            known.select(F.col("cardno").alias("__k")).where(F.col("__k").isNotNull()),
-            F.col("cardno") == F.col("__k"), "left_anti",
-        )
+        # The registry grows without bound, so it is shuffled rather than broadcast for every batch.
+        numbers = known.select(F.col("cardno").alias("__k")).where(F.col("__k").isNotNull()).hint("merge")
+        fresh = first.join(numbers, F.col("cardno") == F.col("__k"), "left_anti")
         numbered = number_rows(fresh, ["received_at", "file_name", "cardno"], "cid", collapse_duplicates=False, start=int(largest) + 1)
         write_delta(numbered.select("cid", "cardno", "card_brand", "card_type"), f"{state}/cards", batch_id)
         maybe_snapshot(spark, f"{state}/cards", CARD_DDL, batch_id)
