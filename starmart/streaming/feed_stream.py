@@ -1,8 +1,8 @@
 """Structured Streaming ingest of delivered files.
 
-The landing table of delivered lines grows by one Parquet file per file
-copy as copies arrive; :func:`line_stream` reads it as a stream, oldest
-copy first. Every micro-batch keeps only the first copy of each file name
+The landing table of delivered lines grows by Parquet files as file copies
+arrive, each holding one or more whole copies; :func:`line_stream` reads it
+as a stream, oldest file first. Every micro-batch keeps only the first copy of each file name
 (a name seen in an earlier batch is ignored when it arrives again; a
 ``_resent`` name is a new file), parses the lines exactly as the batch
 parser does, and writes the batch's rows into per-batch delta tables (see
@@ -32,7 +32,7 @@ QUARANTINE_DDL = "file_name string, received_at timestamp_ntz, line_no int, line
 
 
 def line_stream(spark: SparkSession, landing_path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landing table as a stream of lines, ``files_per_trigger`` file copies per batch."""
+    """The landing table as a stream of lines, ``files_per_trigger`` landing files per batch."""
     return (
         spark.readStream.schema(FEED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -50,18 +50,14 @@ class FileLedger:
         self.path = path.rstrip("/")
 
     def first_copies(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        """Lines of this batch's first copy of every file name not taken before."""
-        spark = lines.sparkSession
-        taken = read_deltas(spark, self.path, self.DDL, before=batch_id).select(
-            F.col("file_name").alias("__taken")
-        )
-        first = lines.groupBy("file_name").agg(F.min("received_at").alias("__first")).select(
-            F.col("file_name").alias("__f"), "__first"
-        )
-        kept = lines.join(
-            first, (F.col("file_name") == F.col("__f")) & (F.col("received_at") == F.col("__first")), "left_semi"
-        )
-        kept = kept.join(taken, F.col("file_name") == F.col("__taken"), "left_anti")
+        """Lines of this batch's first copy of every file name not taken before.
+
+        Names are compared with the ledger before lines are, so only this batch's names are broadcast.
+        """
+        taken = read_deltas(lines.sparkSession, self.path, self.DDL, before=batch_id).select(F.col("file_name").alias("__f"))
+        first = lines.groupBy(F.col("file_name").alias("__f")).agg(F.min("received_at").alias("__first"))
+        fresh = first.join(taken.hint("merge"), "__f", "left_anti")
+        kept = lines.join(fresh, (F.col("file_name") == F.col("__f")) & (F.col("received_at") == F.col("__first")), "left_semi")
         return kept.dropDuplicates(["file_name", "line_no", "received_at"])
 
     def record(self, kept: DataFrame, batch_id: int) -> None:
