@@ -27,9 +27,16 @@ def null_profile(flat: DataFrame, columns: tuple[str, ...] = FLAT_COLUMNS) -> Da
 
 
 def duplicate_rows(flat: DataFrame, columns: tuple[str, ...] = FLAT_COLUMNS) -> DataFrame:
-    """Whole rows that occur more than once (NULLs equal), with their copy count."""
+    """Whole rows that occur more than once (NULLs equal), with their copy count.
+
+    Rows are counted by a hash first, which takes far less memory than
+    counting whole rows. Only rows that share a hash are compared.
+    """
+    hashed = flat.select(*columns, F.xxhash64(*columns).alias("__hash"))
+    shared = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
     return (
-        flat.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+        hashed.join(shared, "__hash", "left_semi")
+        .groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select(*columns, F.col("copies").cast("bigint"))
     )

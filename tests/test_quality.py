@@ -9,6 +9,7 @@ import pytest
 
 from table_checks import data_root
 from starmart.operators.dimensions import project_declared
+from starmart.operators.quality import duplicate_rows
 from starmart.plans import quality as qq
 from starmart.sources.tables import read_transactions
 
@@ -32,3 +33,11 @@ def test_projection_skips_absent_attributes_and_needs_the_key(spark):
     assert project_declared(flat.drop("age"), ("pid", "pname", "age", "gender")).columns == ["pid", "pname", "gender"]
     with pytest.raises(ValueError):
         project_declared(flat.drop("pid"), ("pid", "pname", "age", "gender"))
+
+
+def test_rows_that_share_a_hash_are_no_copies(spark):
+    """Hashes skip NULLs, so these rows differ only in where the NULL stands; a negative zero equals zero."""
+    rows = [("a", None, 1.0), (None, "a", 1.0), ("b", "b", 0.0), ("b", "b", -0.0), (None, None, None), (None, None, None)]
+    flat = spark.createDataFrame(rows, "x string, y string, z double")
+    found = {tuple(r) for r in duplicate_rows(flat, ("x", "y", "z")).collect()}
+    assert found == {("b", "b", 0.0, 2), (None, None, None, 2)}
