@@ -19,6 +19,9 @@ from starmart.schema import CARD_TRIPLE, TID_ORDER
 
 log = logging.getLogger(__name__)
 
+#: Parts that the records of one key are dealt in when its latest is looked for.
+KEY_PARTS = 64
+
 
 class DimensionConflictError(ValueError):
     """A dimension key carries several attribute rows under the strict option."""
@@ -85,12 +88,15 @@ def latest_order(extra_first: list[Column] | None = None) -> Column:
 def latest_by_key(flat: DataFrame, key: str, attributes: tuple[str, ...] | list[str]) -> DataFrame:
     """One row per key value (NULL included) with attributes of its latest record.
 
-    ``max`` over a struct is a combinable aggregate, so Spark reduces each
-    key map-side before the shuffle.
+    Comparing whole records makes Spark sort them, so they are dealt out first:
+    a task then sorts its share and not all rows of an input file. A
+    key's records are dealt in parts, so a hot key is spread over many tasks.
     """
-    latest = F.max(latest_order()).alias("__latest")
-    return flat.groupBy(key).agg(latest).select(
-        key, *[F.col(f"__latest.{a}").alias(a) for a in attributes]
+    part = F.pmod(F.xxhash64("tdate"), F.lit(KEY_PARTS)).alias("__part")
+    records = flat.select(F.col(key).alias("__key"), part, latest_order().alias("__latest")).repartition("__key", "__part")
+    latest = F.max("__latest").alias("__latest")
+    return records.groupBy("__key", "__part").agg(latest).groupBy("__key").agg(latest).select(
+        F.col("__key").alias(key), *[F.col(f"__latest.{a}").alias(a) for a in attributes]
     )
 
 
