@@ -17,3 +17,8 @@ def test_records_are_dealt_out_before_they_are_sorted(spark):
     latest = latest_by_key(_flat(spark), "pid", ["pname"])
     assert "RepartitionByExpression" in latest._jdf.queryExecution().optimizedPlan().toString()
     assert {tuple(r) for r in latest.collect()} == {(0, "n495"), (1, "n496"), (2, "n497"), (3, "n498"), (4, "n499")}
+
+
+def test_a_merchant_with_half_of_the_records_gets_one_row(spark):
+    latest = latest_by_key(_flat(spark), "mcc", ["merchant_city"])
+    assert {tuple(r) for r in latest.collect()} == {(None, "c498"), (7, "c499")}
