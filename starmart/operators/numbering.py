@@ -61,6 +61,7 @@ def number_rows(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = 4096,
     n_rows: int | None = None,
+    keep: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows start, start+1, ... in ``order``.
 
@@ -71,9 +72,10 @@ def number_rows(
     search for large groups of copies. The id column is placed first.
 
     ``n_rows`` may pass a known row count (or an upper bound) of ``df`` to
-    save counting it; it only sizes the partitions.
+    save counting it; it only sizes the partitions. ``keep`` names the columns
+    to return, so that those needed for the order alone are not stored.
     """
-    keys, cols = _as_keys(order), list(df.columns)
+    keys, cols = _as_keys(order), list(keep or df.columns)
     if n_rows is None:
         n_rows = df.count()
     buckets = min(max_buckets, -(-n_rows // rows_per_bucket))

@@ -25,6 +25,10 @@ from starmart.operators.skew import TASK_ROWS, HotKeys, frequent_keys_by_column_
 from starmart.schema import CARD_TRIPLE, FACT_COLUMNS, FLAT_COLUMNS, TID_ORDER
 
 
+#: Columns of the flat records that the fact is made of.
+FACT_INPUT = ("pid", *CARD_TRIPLE, "tdate", "amount", "ttc", "mcc")
+
+
 def number_records(flat: DataFrame, **numbering) -> DataFrame:
     """Give every record a dense ``tid`` 1..N in time order, as first column.
 
@@ -123,7 +127,7 @@ def build_star(flat: DataFrame, on_conflict: str | None = None, null_safe: bool
     numbering.setdefault("n_rows", flat.count())
     hot = hot_keys(flat, numbering["n_rows"])
     cards = card_dimension(flat, **numbering)
-    numbered = number_records(flat, **numbering)
+    numbered = number_records(flat, keep=FACT_INPUT, **numbering)
     return Star(
         hot=hot,
         fact=build_fact(numbered, cards, null_safe, hot["triple"]).select(*FACT_COLUMNS),

@@ -100,7 +100,7 @@ def build_and_store(
     run_together({name: (lambda n=name, d=df: store.write_table(d, folder, n, fmt)) for name, df in dims.items()})
     cards = store.read_table(spark, folder, "DimCards", fmt)
     hot = st.hot_keys(flat, numbering["n_rows"])["triple"]
-    fact = st.build_fact(st.number_records(flat, **numbering), cards, hot_triples=hot).select(*FACT_COLUMNS)
+    fact = st.build_fact(st.number_records(flat, keep=st.FACT_INPUT, **numbering), cards, hot_triples=hot).select(*FACT_COLUMNS)
     store.write_table(fact, folder, "Fact", fmt)
     return store.stored_counts(spark, folder, fmt)
 

@@ -80,3 +80,11 @@ def test_plan_has_no_single_partition_window_over_rows(spark):
     flat = read_transactions(spark, str(data_root() / "sf0.001"))
     plan = number_records(flat)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_columns_of_the_order_alone_are_not_kept(spark):
+    df = spark.range(100).selectExpr("id % 10 AS a", "id AS b", "id * 2 AS c")
+    for rows_per_bucket in (1000, 20):
+        got = number_rows(df, ["a", "b"], "n", keep=("c",), rows_per_bucket=rows_per_bucket)
+        assert got.columns == ["n", "c"]
+        assert [r.c for r in got.orderBy("n").collect()] == [2 * b for b in sorted(range(100), key=lambda b: (b % 10, b))]
