@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import calendar as cal
-from starmart.model import CUSTOMERS, MERCHANTS, NATURAL_DIMENSIONS, TRANS_TYPES
+from starmart.model import CUSTOMERS, MERCHANTS, NATURAL_DIMENSIONS, TRANS_TYPES, Dimension
 from starmart.operators.dimensions import (
     card_dimension,
     check_conflicts,
@@ -23,6 +23,7 @@ from starmart.operators.dimensions import (
 from starmart.operators.numbering import number_rows
 from starmart.operators.skew import TASK_ROWS, HotKeys, frequent_keys_by_column_set, salted_join, translate_keys
 from starmart.schema import CARD_TRIPLE, FACT_COLUMNS, FLAT_COLUMNS, TID_ORDER
+from starmart.session import stored_once
 
 
 #: Columns of the flat records that the fact is made of.
@@ -145,23 +146,27 @@ def join_back(star: Star) -> DataFrame:
     NULL keys match nothing and give NULL attributes; a key with k rows
     repeats the fact row k times. On conflict-free, NULL-free input this
     returns the flat records plus tid. Keys found hot when the star was
-    built are spread by salted joins.
+    built are spread by salted joins. A key's rows are joined as one list and
+    unfolded at the end, so that no join shuffles the repeated fact rows.
     """
     hot = star.hot or {}
     f = star.fact.select(*FACT_COLUMNS)
-    cu = star.customers.select("pid", "pname", "age", "gender")
     ca = star.cards.select("cid", *CARD_TRIPLE)
-    tt = star.trans_types.select("ttc", "trans_type")
-    me = star.merchants.select("mcc", "merchant_city")
     hot_cids = translate_keys(ca, list(CARD_TRIPLE), hot.get("triple", {}), "cid")
-    j = salted_join(f, cu, ["pid"], "left", "tid", hot.get("pid", {}))
-    j = salted_join(j, ca, ["cid"], "left", "tid", hot_cids)
-    j = salted_join(j, tt, ["ttc"], "left", "tid", hot.get("ttc", {}))
-    j = salted_join(j, me, ["mcc"], "left", "tid", hot.get("mcc", {}))
-    return j.select(
-        "tid", "pid", "pname", "age", "gender", "cardno", "card_brand", "card_type",
-        "tdate", "amount", "ttc", "trans_type", "mcc", "merchant_city",
-    )
+    j = salted_join(f, ca, ["cid"], "left", "tid", hot_cids)
+    tables = {TRANS_TYPES: star.trans_types, MERCHANTS: star.merchants, CUSTOMERS: star.customers}
+    for dim, table in tables.items():
+        j = salted_join(j, _rows_by_key(table, dim), [dim.key], "left", "tid", hot.get(dim.key, {})).drop(f"__r_{dim.key}")
+    for dim in tables:
+        j = j.withColumn(dim.table, F.explode_outer(dim.table))
+    attributes = {a: F.col(f"{dim.table}.{a}").alias(a) for dim in tables for a in dim.attributes}
+    return j.select(*[attributes.get(c, c) for c in ("tid", *FLAT_COLUMNS)])
+
+
+def _rows_by_key(table: DataFrame, dim: Dimension) -> DataFrame:
+    """The attribute rows of each key as one list, named like the table. Stored, so that Spark knows which tables are small."""
+    rows = F.collect_list(F.struct(*dim.attributes)).alias(dim.table)
+    return stored_once(table.where(F.col(dim.key).isNotNull()).groupBy(dim.key).agg(rows), "rows-by-key")
 
 
 def dimension_counts(flat: DataFrame) -> DataFrame:
