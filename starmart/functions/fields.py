@@ -27,7 +27,7 @@ TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 def strip_line_break(line: Column) -> Column:
     """The line without a trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(F.endswith(line, F.lit("\r")), F.regexp_replace(line, r"\r\z", "")).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
@@ -43,7 +43,7 @@ def split_fields(line: Column) -> Column:
 def field(fields: Column, position: int) -> Column:
     """Field at 1-based ``position`` with quotes removed; NULL if empty or absent."""
     raw = F.try_element_at(fields, F.lit(position))
-    return F.nullif(F.regexp_replace(raw, '"', ""), F.lit(""))
+    return F.nullif(F.replace(raw, F.lit('"'), F.lit("")), F.lit(""))
 
 
 def parse_int(text: Column) -> Column:

@@ -10,6 +10,9 @@ of files and lines, and a large file is just many rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from pyspark.sql import types as T
 
 _CLEAN = "__clean"
 _FIELDS = "__fields"
+_COUNT = "__n_fields"
+_TEXT = "__text_"
 
 INT_COLUMNS = ("pid", "age", "ttc", "mcc")
 EXPECTED_FIELDS = len(FLAT_FIELDS)
@@ -30,24 +35,14 @@ def record_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn(_CLEAN, clean).where((F.col("line_no") != 1) & (F.col(_CLEAN) != ""))
 
 
-def _typed_fields(fields: Column) -> tuple[list[Column], Column]:
-    """The 13 typed columns of a split line, and whether any field is bad."""
-    cols, bad = [], F.lit(False)
-    for i, (name, dtype) in enumerate(FLAT_FIELDS, start=1):
-        text = fx.field(fields, i)
-        if name in INT_COLUMNS:
-            value = fx.parse_int(text)
-            bad = bad | fx.is_bad(text, value)
-        elif name == "amount":
-            value = fx.parse_amount(text)
-            bad = bad | fx.is_bad(text, value)
-        elif isinstance(dtype, T.TimestampNTZType):
-            value = fx.parse_time(text)
-            bad = bad | fx.is_bad(text, value)
-        else:
-            value = text
-        cols.append(value.cast(dtype).alias(name))
-    return cols, bad
+def _typed(name: str, dtype: T.DataType) -> Column:
+    """A field's text as a value of the column's type; NULL if it is bad."""
+    text = F.col(_TEXT + name)
+    if name in INT_COLUMNS:
+        return fx.parse_int(text)
+    if name == "amount":
+        return fx.parse_amount(text)
+    return fx.parse_time(text) if isinstance(dtype, T.TimestampNTZType) else text
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -55,17 +50,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The reason is ``field_count`` when a line has other than 13 fields,
     else ``bad_value`` when a non-empty number or time field does not parse.
+    Texts, values and reason are taken one after the other, so that no line is
+    split and no field parsed again for each use.
     """
-    recs = record_lines(lines).withColumn(_FIELDS, fx.split_fields(F.col(_CLEAN)))
-    typed, bad = _typed_fields(F.col(_FIELDS))
-    reason = (
-        F.when(F.size(_FIELDS) != EXPECTED_FIELDS, F.lit("field_count"))
-        .when(bad, F.lit("bad_value"))
-    )
-    return recs.select(
-        "file_name", "line_no", "received_at", *typed,
-        reason.alias("__reason"), F.col(_CLEAN).alias("__line"),
-    )
+    source = ("file_name", "line_no", "received_at", _CLEAN)
+    fields = record_lines(lines).select(*source, fx.split_fields(F.col(_CLEAN)).alias(_FIELDS))
+    texts = fields.select(*source, F.size(_FIELDS).alias(_COUNT), *[
+        fx.field(F.col(_FIELDS), i).alias(_TEXT + name) for i, (name, _) in enumerate(FLAT_FIELDS, start=1)])
+    typed = texts.select("*", *[_typed(name, dtype).cast(dtype).alias(name) for name, dtype in FLAT_FIELDS])
+    bad = reduce(or_, [fx.is_bad(F.col(_TEXT + name), F.col(name)) for name, dtype in FLAT_FIELDS if not isinstance(dtype, T.StringType)])
+    reason = F.when(F.col(_COUNT) != EXPECTED_FIELDS, F.lit("field_count")).when(bad, F.lit("bad_value"))
+    return typed.select(*FEED_RECORD_COLUMNS, reason.alias("__reason"), F.col(_CLEAN).alias("__line"))
 
 
 def ingest(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from table_checks import data_root, rows_equal
 from starmart.plans import feed as fq
 from starmart.schema import FEED_HEADER, FLAT_COLUMNS
+from starmart.sources.feed import parse_lines
 
 INTS = {"pid", "age", "ttc", "mcc"}
 
@@ -133,3 +134,10 @@ def test_late_arrivals_add_up(spark, folder):
 
 def test_header_constant_is_the_column_list():
     assert FEED_HEADER.split("|") == list(FLAT_COLUMNS)
+
+
+def test_each_field_of_a_line_is_taken_once(spark):
+    lines = spark.range(1).selectExpr(
+        "'f' AS file_name", "cast(id + 2 AS int) AS line_no", "cast(id AS string) AS line", "timestamp_ntz'2022-01-01' AS received_at")
+    plan = parse_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("element_at(") == len(FLAT_COLUMNS)
