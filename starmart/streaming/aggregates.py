@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions import calendar as cal
 from starmart.functions import money
 from starmart.sources.feed import ingest
-from starmart.streaming.feed_stream import FileLedger, _run
+from starmart.streaming.feed_stream import COPY, FileLedger, _run, by_key, is_own
 from starmart.streaming.state import committed, maybe_snapshot, read_deltas, write_delta
 
 SUMS = "__n bigint, __s decimal(38,4), __nn bigint"
@@ -127,7 +127,8 @@ def start_daily_city_totals(
         kept = ledger.first_copies(batch, batch_id).persist()
         recs = ingest(kept).persist()
         seen = read_deltas(spark, f"{state}/progress", progress_ddl, before=batch_id).agg(F.max("max_tdate")).first()[0]
-        judged = recs.join(F.broadcast(_watermarks(recs, seen, delay)), ["received_at", "file_name"])
+        judged = recs.join(by_key(_watermarks(recs, seen, delay)), F.xxhash64(*COPY) == F.col("__key"), "left").withColumn(
+            "watermark", F.get(F.filter("__copies", is_own), F.lit(0))["watermark"])
         on_time = F.col("tdate").isNotNull() & (F.col("watermark").isNull() | (F.col("tdate") >= F.col("watermark")))
         part = _partials(judged.where(on_time), [F.to_date("tdate").alias("day"), "merchant_city"])
         write_delta(part, f"{state}/sums", batch_id)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +30,9 @@ RECORD_DDL = (
 )
 QUARANTINE_DDL = "file_name string, received_at timestamp_ntz, line_no int, line string, reason string"
 
+#: What tells one copy of a file from others.
+COPY = ("received_at", "file_name")
+
 
 def line_stream(spark: SparkSession, landing_path: str, files_per_trigger: int = 1) -> DataFrame:
     """The landing table as a stream of lines, ``files_per_trigger`` landing files per batch."""
@@ -41,6 +44,20 @@ def line_stream(spark: SparkSession, landing_path: str, files_per_trigger: int =
     )
 
 
+def by_key(copies: DataFrame) -> DataFrame:
+    """File copies (received_at, file_name, ...) in lists under one 64-bit ``__key``, to be joined to their lines.
+
+    Spark sends the copies of a batch to every task. Under text keys such a table takes a whole page of
+    memory, up to 64 MB, however small it is; under a 64-bit key it takes what it needs.
+    """
+    return copies.groupBy(F.xxhash64(*COPY).alias("__key")).agg(F.collect_list(F.struct(*copies.columns)).alias("__copies"))
+
+
+def is_own(copy: Column) -> Column:
+    """Whether a listed copy is that of the line; different copies may share a key."""
+    return (copy["received_at"] == F.col("received_at")) & (copy["file_name"] == F.col("file_name"))
+
+
 class FileLedger:
     """File names already taken, one delta per batch: the stream's dedup state."""
 
@@ -57,7 +74,8 @@ class FileLedger:
         taken = read_deltas(lines.sparkSession, self.path, self.DDL, before=batch_id).select(F.col("file_name").alias("__f"))
         first = lines.groupBy(F.col("file_name").alias("__f")).agg(F.min("received_at").alias("__first"))
         fresh = first.join(taken.hint("merge"), "__f", "left_anti")
-        kept = lines.join(fresh, (F.col("file_name") == F.col("__f")) & (F.col("received_at") == F.col("__first")), "left_semi")
+        chosen = by_key(fresh.select(F.col("__first").alias("received_at"), F.col("__f").alias("file_name")))
+        kept = lines.join(chosen, (F.xxhash64(*COPY) == F.col("__key")) & F.exists("__copies", is_own), "left_semi")
         return kept.dropDuplicates(["file_name", "line_no", "received_at"])
 
     def record(self, kept: DataFrame, batch_id: int) -> None:

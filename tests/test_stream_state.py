@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
+from starmart.schema import FEED_SCHEMA
+from starmart.streaming.feed_stream import FileLedger
 from starmart.streaming.state import maybe_snapshot, read_deltas, write_delta
 
 
@@ -19,3 +23,12 @@ def test_snapshots_give_the_same_rows_as_deltas(spark, tmp_path):
         want = sorted((f"k{b}", b, b) for b in range(before)) + sorted((f"x{b}", b * 10, b) for b in range(before))
         assert got == sorted(want), before
     assert read_deltas(spark, path, ddl).count() == 20
+
+
+def test_copies_of_a_batch_are_sent_under_a_64_bit_key(spark, tmp_path):
+    lines = spark.createDataFrame(
+        [(f"f{i % 3}", i, "x", datetime(2022, 1, 1 + i // 6)) for i in range(12)], FEED_SCHEMA)
+    write_delta(spark.createDataFrame([("f2", datetime(2021, 1, 1))], FileLedger.DDL), str(tmp_path / "ledger"), 0)
+    kept = FileLedger(str(tmp_path / "ledger")).first_copies(lines, 1)
+    assert sorted((r.file_name, r.line_no) for r in kept.collect()) == [("f0", 0), ("f0", 3), ("f1", 1), ("f1", 4)]
+    assert "HashedRelationBroadcastMode(List(input[0, bigint" in kept._jdf.queryExecution().executedPlan().toString()
