@@ -16,6 +16,7 @@ from starmart.functions import calendar as cal
 from starmart.model import NATURAL_DIMENSIONS, Dimension
 from starmart.operators.numbering import number_rows
 from starmart.schema import CARD_TRIPLE, TID_ORDER
+from starmart.session import stored_once
 
 log = logging.getLogger(__name__)
 
@@ -88,12 +89,15 @@ def latest_order(extra_first: list[Column] | None = None) -> Column:
 def latest_by_key(flat: DataFrame, key: str, attributes: tuple[str, ...] | list[str]) -> DataFrame:
     """One row per key value (NULL included) with attributes of its latest record.
 
-    Comparing whole records makes Spark sort them, so they are dealt out first:
-    a task then sorts its share and not all rows of an input file. A
-    key's records are dealt in parts, so a hot key is spread over many tasks.
+    Only the records of a key's latest time are compared whole, which takes a
+    sort. They are dealt out first, a key's records in parts, so that a task
+    sorts its share also where very many have the same time. The times are
+    stored, so that Spark knows whether they are few and need no shuffle of the records.
     """
-    part = F.pmod(F.xxhash64("tdate"), F.lit(KEY_PARTS)).alias("__part")
-    records = flat.select(F.col(key).alias("__key"), part, latest_order().alias("__latest")).repartition("__key", "__part")
+    times = stored_once(flat.groupBy(F.col(key).alias("__of")).agg(F.max("tdate").alias("__at")), "latest-times")
+    last = flat.join(times, F.col(key).eqNullSafe(F.col("__of")) & F.col("tdate").eqNullSafe(F.col("__at")), "left_semi")
+    part = F.pmod(F.xxhash64(*TID_ORDER), F.lit(KEY_PARTS)).alias("__part")
+    records = last.select(F.col(key).alias("__key"), part, latest_order().alias("__latest")).repartition("__key", "__part")
     latest = F.max("__latest").alias("__latest")
     return records.groupBy("__key", "__part").agg(latest).groupBy("__key").agg(latest).select(
         F.col("__key").alias(key), *[F.col(f"__latest.{a}").alias(a) for a in attributes]

@@ -22,3 +22,11 @@ def test_records_are_dealt_out_before_they_are_sorted(spark):
 def test_a_merchant_with_half_of_the_records_gets_one_row(spark):
     latest = latest_by_key(_flat(spark), "mcc", ["merchant_city"])
     assert {tuple(r) for r in latest.collect()} == {(None, "c498"), (7, "c499")}
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_records_of_the_latest_time_are_dealt_out(spark):
+    assert "LeftSemi" in _plan(latest_by_key(_flat(spark), "mcc", ["merchant_city"]))
