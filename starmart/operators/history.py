@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.dimensions import latest_order
 from starmart.operators.skew import TASK_ROWS, HotKeys, frequent_keys, with_salts
+from starmart.session import stored_once
 
 SLICE, SLICES = "__slice", "__slices"
 _VALUES = "__values"
@@ -48,6 +49,21 @@ def _changes(rows: DataFrame, *group: str) -> DataFrame:
     return rows.withColumn("__before", before).where(F.col("__before").isNull() | (F.col("__before") != F.col(_VALUES))).drop("__before")
 
 
+def _last_values(flat: DataFrame, key: str, attributes: tuple[str, ...] | list[str]) -> DataFrame:
+    """The attributes of each key and time, of the last record in transaction order.
+
+    That order needs all columns, so it is used only where attributes differ at one time. Stored, as
+    Spark then knows that those are few.
+    """
+    values = F.struct(*[F.col(a) for a in attributes])
+    found = stored_once(flat.groupBy(key, "tdate").agg(F.min(values).alias(_VALUES), F.max(values).alias("__other")), "values-by-time")
+    differ = ~F.col(_VALUES).eqNullSafe(F.col("__other"))
+    unclear = stored_once(found.where(differ).select(F.col(key).alias("__of"), F.col("tdate").alias("__at")), "unclear-times")
+    records = flat.join(unclear, (F.col(key) == F.col("__of")) & F.col("tdate").eqNullSafe(F.col("__at")), "left_semi")
+    last = records.groupBy(key, "tdate").agg(F.max_by(values, latest_order()).alias(_VALUES))
+    return found.where(~differ).drop("__other").unionByName(last)
+
+
 def dated_versions(
     flat: DataFrame, key: str, attributes: tuple[str, ...] | list[str], hot: HotKeys | None = None, undated: bool = False
 ) -> DataFrame:
@@ -58,8 +74,7 @@ def dated_versions(
     back to earlier ones starts a new version. Records without key or time
     give none, but with ``undated`` a key that has no dated records gets one version, without a time.
     """
-    values = F.struct(*[F.col(a) for a in attributes])
-    at_once = flat.where(F.col(key).isNotNull()).groupBy(key, "tdate").agg(F.max_by(values, latest_order()).alias(_VALUES))
+    at_once = _last_values(flat.where(F.col(key).isNotNull()), key, attributes)
     dated = at_once.where(F.col("tdate").isNotNull())
     if hot:
         sliced = in_time_slices(dated, [key], hot, time_span(flat, hot))

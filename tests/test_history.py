@@ -78,3 +78,12 @@ def test_as_of_join_like_brute_force(records, task_rows):
         fits = [(v[3], v[1], v[2]) for v in held if r.tdate is not None and v[0] == r.mcc and v[3] <= r.tdate]
         expected.append((*r, *(max(fits, key=lambda v: v[0])[1:] if fits else (None, None))))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_whole_records_are_compared_only_where_attributes_differ_at_one_time(spark):
+    rows = [(1, "a", 5, 1), (1, "b", 4, 1), (1, "c", 3, 2), (1, "c", 9, 2), (2, None, 1, 1), (2, "d", 0, 1)]
+    known = spark.createDataFrame(rows, "mcc int, merchant_city string, pid int, day int").withColumn("tdate", F.expr("make_timestamp_ntz(2022, 1, day, 0, 0, 0)"))
+    flat = known.select(*[F.col(f.name) if f.name in known.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in FLAT_SCHEMA])
+    versions = dated_versions(flat, "mcc", ["merchant_city"])
+    assert {(r.mcc, r.merchant_city, r.valid_from.day) for r in versions.collect()} == {(1, "a", 1), (1, "c", 2), (2, None, 1)}
+    assert "LeftSemi" in versions._jdf.queryExecution().optimizedPlan().toString()
