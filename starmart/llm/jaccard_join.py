@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
-from starmart.llm.text import hash_words, mix, windows
+from starmart.llm.text import distinct, hash_words, mix, windows
 from starmart.session import fresh_dir
 
 SHINGLE = 5
@@ -39,9 +39,11 @@ STRETCH = 25
 TOLERANCE = 1e-5
 #: Texts of a bucket that one task compares with their leaders, and texts of a cluster in one block of pairs.
 BUCKET, BLOCK = 20_000, 1_000
+#: Texts whose buckets are compared together, and such groups in one task.
+TOGETHER, GROUPS = 1_000, 8
 #: Bits of the broadcast table that tells which documents may be needed again.
 MARKS = 1 << 26
-FACTORS = mix(np.arange(HASHES, dtype=np.uint64), 11) | np.uint64(1)
+FACTORS = (mix(np.arange(HASHES, dtype=np.uint64), 11) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 SKETCH = "doc_id long, text_key long, n_shingles int, sketch binary"
 
 
@@ -71,8 +73,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys, cut = shingles(part["text"])
             full = np.flatnonzero(np.diff(cut))
             if len(full):
-                least = np.stack([np.minimum.reduceat(keys * f, cut[:-1][full]) for f in FACTORS], axis=1)
-                sets = [np.unique(np.sort(keys[cut[i] : cut[i + 1]])) for i in full]
+                half = (keys >> np.uint64(32)).astype(np.uint32)
+                least = np.stack([np.minimum.reduceat(half * f, cut[:-1][full]) for f in FACTORS], axis=1).astype(np.uint64)
+                sets = [distinct(keys[cut[i] : cut[i + 1]])[0] for i in full]
                 yield pa.record_batch({
                     "doc_id": part["doc_id"].take(pa.array(full)),
                     "text_key": _text_keys(sets),
@@ -119,31 +122,35 @@ def believable(a: np.ndarray, b: np.ndarray, similar: float) -> tuple[np.ndarray
     return left, matches
 
 
-def follow_leaders(sketch: np.ndarray, similar: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links (member, leader) that join every pair of similar rows, without comparing all pairs.
+def follow_leaders(sketch: np.ndarray, bucket: np.ndarray, similar: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links (member, leader) that join every pair of similar rows of a bucket, without comparing all pairs.
 
-    The first row leads. Rows that may be within twice the allowed distance of it are
+    Rows of a bucket stand together, and all buckets take their steps at once, as most
+    have few rows. The first row of each leads. Rows that may be within twice the allowed distance of it are
     linked to it. Rows surely within the allowed distance need no more links, as all
     rows similar to them have been linked too. The others choose the next leader.
     """
     wide, sure = 2 * similar - 1, fewest_matches(HASHES, similar, 0.5) + HASHES // 20
     rest, members, leaders = np.arange(len(sketch)), [], []
     while len(rest) > 1:
-        leader, rest = rest[0], rest[1:]
-        near, matches = believable(sketch[rest], np.broadcast_to(sketch[leader], (len(rest), HASHES)), wide)
+        leads = np.diff(bucket[rest], prepend=-1) != 0
+        leader, rest = rest[leads][np.cumsum(leads) - 1][~leads], rest[~leads]
+        near, matches = believable(sketch[rest], sketch[leader], wide)
         members.append(rest[near])
-        leaders.append(np.full(len(near), leader))
+        leaders.append(leader[near])
         rest = np.delete(rest, near[matches >= sure])
     none = np.zeros(0, dtype=np.int64)
     return np.concatenate([none, *members]), np.concatenate([none, *leaders])
 
 
-def _link_bucket(similar: float):
+def _link_buckets(similar: float):
     """One link for each text that is joined to others of its bucket, however many those are."""
 
-    def run(bucket: pa.Table) -> pa.Table:
-        keys = bucket["text_key"].to_numpy()
-        root = _local_roots(len(keys), *follow_leaders(_matrix(bucket["sketch"]), similar))
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("band", "ascending"), ("part", "ascending")])
+        keys, band, part = (group[c].to_numpy() for c in ("text_key", "band", "part"))
+        bucket = np.cumsum((np.diff(band, prepend=band[0]) != 0) | (np.diff(part, prepend=part[0]) != 0))
+        root = _local_roots(len(keys), *follow_leaders(_matrix(group["sketch"]), bucket, similar))
         joined = np.flatnonzero(root != np.arange(len(keys)))
         return pa.table({"u": keys[joined], "v": keys[root[joined]]})
 
@@ -157,7 +164,10 @@ def candidate_links(texts: DataFrame, similar: float) -> DataFrame:
     met = bands.join(shared, "band")
     part = F.pmod(F.xxhash64("text_key"), F.ceil(F.col("n") / BUCKET)).cast("int")
     members = met.select("band", part.alias("part"), "text_key").join(texts.select("text_key", "sketch"), "text_key")
-    links = members.groupBy("band", "part").applyInArrow(_link_bucket(similar), "u long, v long")
+    # The work follows the number of buckets and not their bytes, so the number of tasks is set here.
+    groups = texts.count() // TOGETHER + 1
+    dealt = members.withColumn("group", F.pmod(F.xxhash64("band", "part"), F.lit(groups))).repartition(groups // GROUPS + 1, "group")
+    links = dealt.groupBy("group").applyInArrow(_link_buckets(similar), "u long, v long")
     across = met.where(F.col("n") > BUCKET).where("text_key <> first").select(F.col("text_key").alias("u"), F.col("first").alias("v"))
     return links.unionAll(across).distinct()
 
@@ -253,7 +263,7 @@ def _shingle_sets(marked: Broadcast):
             wanted = batch.filter(pa.array(marked.value[mark >> 6] >> (mark & 63) & 1 == 1))
             for at in range(0, wanted.num_rows, 500):
                 keys, cut = shingles(wanted["text"].slice(at, 500))
-                sets = [np.unique(np.sort(keys[a:b])) for a, b in zip(cut[:-1], cut[1:]) if b > a]
+                sets = [distinct(keys[a:b])[0] for a, b in zip(cut[:-1], cut[1:]) if b > a]
                 yield pa.record_batch({"text_key": _text_keys(sets), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
     return run

@@ -115,3 +115,17 @@ def test_pruning_keeps_similar_pairs():
     assert jaccard_join.fewest_matches(25, 0.8) < jaccard_join.fewest_matches(125, 0.8) < 100
     same = np.zeros((1, jaccard_join.HASHES), dtype=np.uint16)
     assert len(jaccard_join.believable(same, same, 0.8)[0]) == 1 and len(jaccard_join.believable(same, same + 1, 0.8)[0]) == 0
+
+
+def test_buckets_compared_together_give_the_links_of_each_alone():
+    rng = np.random.default_rng(5)
+    sizes = [1, 2, 40, 1, 7, 2, 3]
+    base = rng.integers(0, 1 << 16, (3, jaccard_join.HASHES), dtype=np.uint16)
+    sketch = base[rng.integers(0, 3, sum(sizes))]
+    changed = rng.random(sketch.shape) < rng.choice([0, 0.05, 0.3], (len(sketch), 1))
+    sketch[changed] = rng.integers(0, 1 << 16, changed.sum())
+    bucket = np.repeat(np.arange(len(sizes)), sizes)
+    links = lambda rows, own: {(int(rows[a]), int(rows[b])) for a, b in zip(*jaccard_join.follow_leaders(sketch[rows], own, 0.8))}
+    together = links(np.arange(len(sketch)), bucket)
+    alone = [links(np.flatnonzero(bucket == b), np.zeros(n, dtype=int)) for b, n in enumerate(sizes)]
+    assert together == set().union(*alone) and len(together) > 20
