@@ -18,7 +18,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model import CUSTOMERS, MERCHANTS, TRANS_TYPES
+from starmart.model import CUSTOMERS, MERCHANTS, NATURAL_DIMENSIONS, TRANS_TYPES
 from starmart.operators import star as st
 from starmart.operators.dimensions import card_dimension, check_conflicts, date_dimension, natural_dimension
 from starmart.operators.numbering import asc, number_rows
@@ -76,9 +76,9 @@ def build_and_store(
 ) -> DataFrame:
     """Split flat records into the star, write its six tables, and count them back.
 
-    Keys with several attribute rows are looked for before anything is written
-    (``on_conflict``: "keep" warns, "error" stops and leaves an earlier star as it
-    was, "latest" keeps each key's latest attributes, None skips the check).
+    ``on_conflict`` says what happens to keys with several attribute rows: "keep"
+    warns, "error" stops before anything is written and leaves an earlier star as it
+    was, "latest" keeps each key's latest attributes, None skips the check.
     Earlier incremental loads are forgotten, so their files can be loaded again.
     Dimensions are written first. The fact then looks its card
     keys up in the stored card dimension, so fact and dimension keys agree
@@ -86,7 +86,7 @@ def build_and_store(
     needs from the (columnar) input.
     """
     numbering.setdefault("n_rows", flat.count())
-    if on_conflict in ("keep", "error"):
+    if on_conflict == "error":
         check_conflicts(flat, on_conflict)
     if fmt == "parquet":
         store.forget_loads(spark, folder)
@@ -98,6 +98,8 @@ def build_and_store(
         "DimMerchants": natural_dimension(flat, MERCHANTS, on_conflict),
     }
     run_together({name: (lambda n=name, d=df: store.write_table(d, folder, n, fmt)) for name, df in dims.items()})
+    if on_conflict == "keep":
+        check_conflicts(flat, on_conflict, {d: store.read_table(spark, folder, d.table, fmt) for d in NATURAL_DIMENSIONS})
     cards = store.read_table(spark, folder, "DimCards", fmt)
     hot = st.hot_keys(flat, numbering["n_rows"])["triple"]
     fact = st.build_fact(st.number_records(flat, keep=st.FACT_INPUT, **numbering), cards, hot_triples=hot).select(*FACT_COLUMNS)
@@ -191,7 +193,8 @@ def incremental_load(spark: SparkSession, star_folder: str, records: DataFrame,
     folder = star_folder.rstrip("/")
     star = store.load_star(spark, folder, "parquet")
     attempt = f"load-{uuid.uuid4().hex}"
-    fresh = records.join(store.loaded_lines(spark, folder), ["file_name", "line_no"], "left_anti")
+    # Stored, as they are counted before they are numbered.
+    fresh = stored_once(records.join(store.loaded_lines(spark, folder), ["file_name", "line_no"], "left_anti"), "fresh-records")
 
     start_tid = max_key(star.fact, "tid") + 1
     # Stored, as every table below is written from these records.

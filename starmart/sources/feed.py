@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import fields as fx
 from starmart.schema import FEED_HEADER, FEED_RECORD_COLUMNS, FLAT_FIELDS
+from starmart.session import stored_once
 from pyspark.sql import types as T
 
 _CLEAN = "__clean"
@@ -123,16 +124,17 @@ def first_copies(lines: DataFrame) -> DataFrame:
     """Lines of the earliest copy of each file identity, double landings dropped.
 
     ``file_name`` becomes the identity. Lines of one copy are kept as they
-    are: equal lines at different line numbers stay two lines.
+    are: equal lines at different line numbers stay two lines. The list of
+    chosen copies is stored, so that Spark knows that it is small and shuffles no lines to join it.
     """
     ident = lines.withColumn("__ident", file_identity(F.col("file_name")))
-    chosen = ident.groupBy("__ident").agg(
+    chosen = stored_once(ident.groupBy("__ident").agg(
         F.min(F.struct("received_at", "file_name")).alias("__first")
     ).select(
         F.col("__ident").alias("__c_ident"),
         F.col("__first.received_at").alias("__c_received"),
         F.col("__first.file_name").alias("__c_file"),
-    )
+    ), "first-copies")
     kept = ident.join(
         chosen,
         (F.col("__ident") == F.col("__c_ident"))

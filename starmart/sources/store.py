@@ -103,7 +103,8 @@ def loaded_lines(spark: SparkSession, folder: str) -> DataFrame:
     try:
         lines = spark.read.parquet(f"{folder.rstrip('/')}/{LOADED_LINES}")
     except AnalysisException:
-        return spark.createDataFrame([], "file_name string, line_no int")
+        # Spark knows that this is empty, and shuffles nothing to compare records with it.
+        return spark.range(0).selectExpr("cast(NULL AS string) AS file_name", "cast(NULL AS int) AS line_no")
     return lines.where(F.col(LOAD_ID).isin(committed_loads(spark, folder))).select("file_name", "line_no")
 
 

@@ -10,7 +10,8 @@ import pytest
 
 from table_checks import data_root, rows_equal
 from starmart.plans import feed as fq
-from starmart.schema import FEED_HEADER, FLAT_COLUMNS
+from starmart.schema import FEED_HEADER, FEED_SCHEMA, FLAT_COLUMNS
+from starmart.sources import feed, store
 from starmart.sources.feed import parse_lines
 
 INTS = {"pid", "age", "ttc", "mcc"}
@@ -141,3 +142,15 @@ def test_each_field_of_a_line_is_taken_once(spark):
         "'f' AS file_name", "cast(id + 2 AS int) AS line_no", "cast(id AS string) AS line", "timestamp_ntz'2022-01-01' AS received_at")
     plan = parse_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("element_at(") == len(FLAT_COLUMNS)
+
+
+def test_lines_are_shuffled_once_to_drop_copies(spark):
+    lines = spark.createDataFrame([("incoming/a.psv", i, "x", datetime(2022, 1, 1)) for i in range(3)], FEED_SCHEMA)
+    plan = feed.first_copies(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_nothing_is_shuffled_to_leave_out_lines_of_no_load(spark, tmp_path):
+    records = spark.createDataFrame([("incoming/a.psv", 1)], "file_name string, line_no int")
+    left = records.join(store.loaded_lines(spark, str(tmp_path)), ["file_name", "line_no"], "left_anti")
+    assert "Exchange" not in left._jdf.queryExecution().executedPlan().toString() and left.count() == 1
