@@ -22,10 +22,6 @@ from starmart.plans import reports as rep
 from starmart.sources.tables import read_transactions
 
 
-def _view(spark: SparkSession, data_dir: str) -> StarView:
-    return StarView.from_flat(read_transactions(spark, data_dir))
-
-
 # Dimensional model -----------------------------------------------------------
 
 def transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,122 +115,122 @@ def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total value per merchant city."""
-    return rep.total_by_city(_view(spark, data_dir))
+    return rep.total_by_city(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def total_by_year_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total value per year and customer gender."""
-    return rep.total_by_year_gender(_view(spark, data_dir))
+    return rep.total_by_year_gender(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def total_by_card_brand_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and value per card brand and card type."""
-    return rep.total_by_card_brand_type(_view(spark, data_dir))
+    return rep.total_by_card_brand_type(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def quarterly_by_trans_type(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
     """Value per quarter and transaction type for one year (2019 by default)."""
-    return rep.quarterly_by_trans_type(_view(spark, data_dir), year)
+    return rep.quarterly_by_trans_type(StarView.from_flat(read_transactions(spark, data_dir)), year)
 
 
 def transaction_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts for all eight groupings of year, card brand and gender."""
-    return rep.transaction_cube(_view(spark, data_dir))
+    return rep.transaction_cube(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def transaction_cube_grouping_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction cube with a grouping marker."""
-    return rep.transaction_cube(_view(spark, data_dir), with_grouping_id=True)
+    return rep.transaction_cube(StarView.from_flat(read_transactions(spark, data_dir)), with_grouping_id=True)
 
 
 def value_cube_year_brand_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and value for all groupings of year, card brand and gender, with a marker."""
-    return rep.value_cube_year_brand_gender(_view(spark, data_dir))
+    return rep.value_cube_year_brand_gender(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total and mean value per calendar month."""
-    return rep.monthly_trends(_view(spark, data_dir))
+    return rep.monthly_trends(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def monthly_trends_by_card_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total and mean value per month and card brand."""
-    return rep.monthly_trends_by_card_brand(_view(spark, data_dir))
+    return rep.monthly_trends_by_card_brand(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def total_by_city_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total value per merchant city and year."""
-    return rep.total_by_city_year(_view(spark, data_dir))
+    return rep.total_by_city_year(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def rollup_year_quarter_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and value at grand-total, year, quarter and month levels."""
-    return rep.rollup_year_quarter_month(_view(spark, data_dir))
+    return rep.rollup_year_quarter_month(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and value per customer key, from the records alone."""
-    return rep.customer_totals(_view(spark, data_dir))
+    return rep.customer_totals(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def customer_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers ranked by spend into ten near-equal groups, totalled per group."""
-    return rep.customer_value_deciles(_view(spark, data_dir))
+    return rep.customer_value_deciles(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def customer_value_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spend decile's share of all value."""
-    return rep.customer_value_share(_view(spark, data_dir))
+    return rep.customer_value_share(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def customer_decile_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: count, value and spend decile."""
-    return rep.customer_decile_membership(_view(spark, data_dir))
+    return rep.customer_decile_membership(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def customer_value_deciles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend deciles computed within each year."""
-    return rep.customer_value_deciles_by_year(_view(spark, data_dir))
+    return rep.customer_value_deciles_by_year(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def city_value_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant city's share of the value of all cities."""
-    return rep.city_value_share(_view(spark, data_dir))
+    return rep.city_value_share(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def year_over_year_city_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and year: value, previous year's value and growth."""
-    return rep.year_over_year_city_growth(_view(spark, data_dir))
+    return rep.year_over_year_city_growth(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def card_type_share_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within each card brand, each card type's share of transactions."""
-    return rep.card_type_share_by_brand(_view(spark, data_dir))
+    return rep.card_type_share_by_brand(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def refunds_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund count and value per month against gross positive value."""
-    return rep.refunds_by_month(_view(spark, data_dir))
+    return rep.refunds_by_month(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def trans_type_mix_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value per quarter spread over the listed transaction types."""
-    return rep.trans_type_mix_by_quarter(_view(spark, data_dir))
+    return rep.trans_type_mix_by_quarter(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def monthly_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal index per calendar month over complete years."""
-    return rep.monthly_seasonal_index(_view(spark, data_dir))
+    return rep.monthly_seasonal_index(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def top_merchants_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten merchants with the highest value in each year."""
-    return rep.top_merchants_per_year(_view(spark, data_dir))
+    return rep.top_merchants_per_year(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def merchant_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants ranked by yearly value into ten groups per year."""
-    return rep.merchant_value_deciles(_view(spark, data_dir))
+    return rep.merchant_value_deciles(StarView.from_flat(read_transactions(spark, data_dir)))
 
 
 def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +240,7 @@ def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven standard reports reconciled with the records they are about."""
-    view = _view(spark, data_dir)
+    view = StarView.from_flat(read_transactions(spark, data_dir))
     return rep.control_totals(view.records, rep.standard_reports(view))
 
 
