@@ -54,7 +54,8 @@ def card_dimension(flat: DataFrame, **numbering) -> DataFrame:
     cid follows the triple's order (NULLs first, text by UTF-8 bytes), so it
     is the same whatever the partitioning.
     """
-    triples = flat.select(*CARD_TRIPLE).distinct()
+    # Stored, as they are counted before they are numbered.
+    triples = stored_once(flat.select(*CARD_TRIPLE).distinct(), "card-triples")
     numbering["n_rows"] = triples.count()
     return number_rows(triples, list(CARD_TRIPLE), "cid", collapse_duplicates=False, **numbering)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from table_checks import data_root, duck, rows_equal
+from starmart.operators.dimensions import card_dimension
 from starmart.operators.numbering import asc, desc_nulls_last, number_rows, number_within, tile_of_rank
 from starmart.operators.star import number_records
 from starmart.plans.sql import reference_sql
@@ -88,3 +89,10 @@ def test_columns_of_the_order_alone_are_not_kept(spark):
         got = number_rows(df, ["a", "b"], "n", keep=("c",), rows_per_bucket=rows_per_bucket)
         assert got.columns == ["n", "c"]
         assert [r.c for r in got.orderBy("n").collect()] == [2 * b for b in sorted(range(100), key=lambda b: (b % 10, b))]
+
+
+def test_card_triples_are_looked_for_once(spark):
+    flat = spark.createDataFrame([("1", "a", "x"), ("1", "a", "x"), ("2", None, "x")], "cardno string, card_brand string, card_type string")
+    cards = card_dimension(flat)
+    assert "Aggregate" not in cards._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, cards.collect())) == [(1, "1", "a", "x"), (2, "2", None, "x")]
