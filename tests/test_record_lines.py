@@ -54,6 +54,33 @@ def test_one_file_is_read_by_many_tasks(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_one_file_is_written_by_many_tasks(spark):
+    path = fresh_dir(spark, "test-lines")
+    flat = read_transactions(spark, str(data_root() / "sf0.001"))
+    spark.sparkContext.setJobGroup(path, "one text file")
+    try:
+        write_records(flat, path, block_bytes=10_000)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(path) for s in tracker.getJobInfo(j).stageIds]
+    size = only_file(path).stat().st_size
+    assert max(s.numTasks for s in stages) == -(-size // 10_000) > 10
+    assert content(read_input(spark, path, "lines")) == content(flat)
+    assert not [p.name for p in only_file(path).parent.parent.glob(f".{Path(path).name}*")]
+
+
+def test_storage_that_is_not_mounted(spark):
+    path = fresh_dir(spark, "test-lines")
+    folder = Path(path.removeprefix("file:"))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.text.link./out", folder.parent.as_uri())
+    flat = read_transactions(spark, str(data_root() / "sf0.001"))
+    folder.parent.mkdir(parents=True, exist_ok=True)
+    write_records(flat, f"viewfs://text/out/{folder.name}")
+    assert only_file(path).read_text().startswith(f"{FEED_HEADER}\n")
+    assert content(read_input(spark, path, "lines")) == content(flat)
+
+
 @pytest.mark.parametrize("folder", ["odd"])
 def test_query(spark, folder):
     data_dir = str(data_root() / folder)
